@@ -2,11 +2,9 @@
 
 import json
 from datetime import date
-from itertools import islice
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +12,11 @@ from rollbook.functions.text import fold, text_equals
 from rollbook.operators.joins import lookup_join
 from rollbook.scratch import materialize_with_totals
 
-_FEATURES = ["code", "type", "month", "years_to_graduation", "level", "school"]
-# Codes are typed by hand and have no fixed list. Hashing them into slots fixes the model's size.
-_SLOTS_PER_FEATURE = 2048
+# Codes are typed by hand and have no fixed list. Only the commonest traits get a weight of their
+# own, which fixes the model's size; the others count as average.
+_MAX_TRAITS = 500
 # The precision of the prior on each weight, which keeps rare codes and small schools near zero.
-_SHRINKAGE = 10.0
+_SHRINKAGE = 20.0
 
 
 def score_no_shows(
@@ -33,21 +31,23 @@ def score_no_shows(
     examples = _examples(enrollment, student, school)
     earlier = examples.where((F.col("enr_date") < cutoff) & F.col("label").isNotNull())
     counted, totals = materialize_with_totals(
-        earlier.groupBy(*_FEATURES, "label").count(),
+        earlier.groupBy("traits", "label").count(),
         "examples",
         examples=F.zeroifnull(F.sum("count")),
         no_shows=F.zeroifnull(F.sum(F.col("count") * F.col("label"))),
     )
+    share = (totals["no_shows"] + 1) / (totals["examples"] + 2)
     if totals["no_shows"] in (0, totals["examples"]):
-        chance = F.lit((totals["no_shows"] + 1) / (totals["examples"] + 2))
+        chance = F.lit(share)
     else:
-        chance = 1 / (1 + F.exp(-_fit_log_odds(counted, totals["examples"])))
+        penalty = _SHRINKAGE / (totals["examples"] * share * (1 - share))
+        chance = 1 / (1 + F.exp(-_fit_log_odds(counted, penalty)))
     current = examples.where(F.col("enr_date") >= cutoff)
     return current.select("enr_oid", "label", F.round(chance, 6).alias("p_no_show"))
 
 
 def _examples(enrollment: DataFrame, student: DataFrame, school: DataFrame) -> DataFrame:
-    """One row per enrollment, with the slot of each feature. Null is a category like any other.
+    """One row per enrollment, with its `traits`, such as `code=re-entry`. Null is a value too.
 
     The student's present status is left out on purpose: it would give the answer away.
     """
@@ -69,24 +69,23 @@ def _examples(enrollment: DataFrame, student: DataFrame, school: DataFrame) -> D
         "level": fold("skl_level_code"),
         "school": F.col("enr_skl_oid"),
     }
-    slots = [F.pmod(F.hash(features[name]), _SLOTS_PER_FEATURE).alias(name) for name in _FEATURES]
-    return events.select("enr_oid", "enr_date", "label", *slots)
+    traits = [F.concat_ws("=", F.lit(name), value) for name, value in features.items()]
+    return events.select("enr_oid", "enr_date", "label", F.array(*traits).alias("traits"))
 
 
-def _fit_log_odds(counted: DataFrame, n_examples: int) -> Column:
-    """The fitted model as an expression, so that scoring is a few array lookups in the scan."""
-    encoded = [f"{name}_encoded" for name in _FEATURES]
-    stages = [
-        OneHotEncoder(inputCols=_FEATURES, outputCols=encoded, dropLast=False),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-        LogisticRegression(
-            weightCol="count", regParam=_SHRINKAGE / n_examples, standardization=False, tol=1e-4
-        ),
-    ]
-    encoder, _, regression = Pipeline(stages=stages).fit(counted).stages
-    coefficients = iter(regression.coefficients.toArray().tolist())
-    log_odds = F.lit(regression.intercept)
-    for name, n_slots in zip(_FEATURES, encoder.categorySizes):
-        weights = F.from_json(F.lit(json.dumps(list(islice(coefficients, n_slots)))), "array<double>")
-        log_odds += F.zeroifnull(F.get(weights, name))
-    return log_odds
+def _fit_log_odds(counted: DataFrame, penalty: float) -> Column:
+    """The fitted model, as an expression over `traits`."""
+    frequencies = counted.withColumn("trait", F.explode("traits")).groupBy("trait").sum("count")
+    commonest = frequencies.orderBy(F.desc("sum(count)"), "trait").take(_MAX_TRAITS)
+    traits = [row.trait for row in commonest]
+    encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=penalty, tol=1e-3
+    )
+    model = regression.fit(encoder.transform(counted))
+    weights = F.from_json(
+        F.lit(json.dumps(dict(zip(traits, model.coefficients.toArray())))), "map<string, double>"
+    )
+    return F.aggregate(
+        "traits", F.lit(model.intercept), lambda total, trait: total + F.zeroifnull(weights[trait])
+    )

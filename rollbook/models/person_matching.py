@@ -9,6 +9,7 @@ frequency, so sharing a rare name says much and sharing a filler email says litt
 import math
 from collections import Counter
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from rollbook.functions.text import exact
 from rollbook.operators.graphs import edges_by_shared_value
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.shape import filled_cells
-from rollbook.scratch import materialize_with_totals
+from rollbook.scratch import materialize, materialize_with_totals
 
 _COLUMNS = {
     "first_name": "psn_name_first",
@@ -34,7 +35,7 @@ _NAMES = ("first_name", "last_name")
 _DETAILS = ("birth_date", "email", "phone")
 _FIELDS = (*_NAMES, *_DETAILS, "gender")
 _LEVELS = ("equal", "typo", "different")
-_PADDING = " \t\r\n "
+_PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 _STRANGER_PAIRS = 10_000
 
 
@@ -78,40 +79,43 @@ def _normalized(person: DataFrame) -> DataFrame:
 def _candidate_pairs(records: DataFrame) -> DataFrame:
     """Keys `a`, `b` of records that share a signature.
 
-    Records do if they agree on a birth date, email or phone and on one name, with the other name
-    at most a typo apart; or on one of those details and both legal names; or on two details and
-    the first name. Everyone with a signature is paired with its least key. That joins up any
-    number of look-alikes in as many pairs, and leaves none out.
+    To do so they must agree on a birth date, email or phone, and on one name. Then the other name
+    must be at most a typo apart, or else both legal names or a second detail must agree. Everyone
+    with a signature is paired with its least key. That joins up any number of look-alikes in as
+    many pairs, and leaves none out.
     """
-    first, last = _NAMES
 
     def agreeing(*fields: str) -> Column:
-        complete = F.concat(*fields).isNotNull()
-        return F.when(complete, F.xxhash64(F.lit(" ".join(fields)), *fields))
-
-    def block(fields: tuple[str, ...], loose: Column) -> Column:
-        return F.struct(agreeing(*fields).alias("block"), loose.alias("loose_name"))
-
-    blocks = []
-    for detail, next_detail in zip(_DETAILS, _DETAILS[1:] + _DETAILS[:1]):
-        blocks += [
-            block((detail, first), F.col(last)),
-            block((detail, last), F.col(first)),
-            block((detail, f"legal_{first}", f"legal_{last}"), F.lit("")),
-            block((detail, next_detail, first), F.lit("")),
-        ]
-    members = records.select("psn_oid", F.inline(F.array(*blocks))).dropna()
+        return F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(" ".join(fields)), *fields))
+
+    blocks = [
+        F.struct(
+            agreeing(detail, name).alias("block"),
+            F.col(other_name).alias("other_name"),
+            agreeing(other_detail).alias("other_detail"),
+        )
+        for detail, other_detail in zip(_DETAILS, _DETAILS[1:] + _DETAILS[:1])
+        for name, other_name in permutations(_NAMES)
+    ]
+    legal_names = agreeing(*(f"legal_{name}" for name in _NAMES)).alias("legal_names")
+    members = records.select("psn_oid", legal_names, F.inline(F.array(*blocks))).dropna(subset="block")
     # Most blocks hold one record, and need not be spelled out into signatures.
-    shared = members.groupBy("block").count().where(F.col("count") > 1)
+    shared = materialize(members.groupBy("block").count().where(F.col("count") > 1), "blocks")
+    spellings = F.transform(
+        F.sequence(F.lit(1), F.zeroifnull(F.length("other_name")) + 1),
+        lambda position: _without_letter("other_name", position),
+    )
+    others = F.array("legal_names", "other_detail").cast("array<string>")
     signatures = (
-        lookup_join(members, shared, ["block"], "left_semi")
-        .withColumn("left_out", F.explode(F.sequence(F.lit(1), F.length("loose_name") + 1)))
-        .select("psn_oid", F.xxhash64("block", _without_letter("loose_name", "left_out")).alias("signature"))
+        members.join(shared, "block", "left_semi")
+        .select("psn_oid", "block", F.explode(F.array_union(spellings, others)).alias("mark"))
+        .dropna()
+        .select("psn_oid", F.xxhash64("block", "mark").alias("signature"))
     )
     return edges_by_shared_value(signatures, "psn_oid", "signature").distinct()
 
 
-def _without_letter(name: str, position: str) -> Column:
+def _without_letter(name: str, position: Column) -> Column:
     """Names one typo apart become equal when each loses the right letter, or none."""
     return F.overlay(name, F.lit(""), position, 1)
 

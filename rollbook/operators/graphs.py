@@ -5,6 +5,11 @@ works only on what is still unsettled. No group or chain is ever gathered in one
 is written to shared scratch space, so a lost executor costs at most that pass.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge `a`, `b` to another: its `component` (least node) and `size`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Every node merges into the first of its neighbours, or itself, in an order
+    analysis", 2020). Every node merges into the first node nearby, which may be itself, in an order
     that is shuffled for each pass. That shrinks the graph by a constant share whatever its shape.
     """
     edges, n_edges = _simplified(edges)
@@ -43,8 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     while merges:
-        roots = _follow(merges.pop(), "leader", roots)
-    roots = materialize(roots, "roots")
+        roots = materialize(_follow(merges.pop(), "leader", roots), "roots")
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -108,15 +112,38 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        # The first pass takes the nodes' own order, which folds each hub's spokes in at once.
-        rank = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
+    """For each node, the lowest-ranked node that any one batch of edges connects it to.
 
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
+    That is at least as good as its best neighbour. Following whole chains inside each Arrow batch
+    acts like a map-side combine, and spares the many passes that the last few edges would take.
+    """
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.Table.from_struct_array(pa.concat_arrays(batch.columns))
+            nodes = ends.group_by(["rank", "node"]).aggregate([])
+            nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
+            a, b = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
+            best = np.arange(len(nodes))
+            while (best[a] != best[b]).any():
+                np.minimum.at(best, np.maximum(best[a], best[b]), np.minimum(best[a], best[b]))
+                while (best != best[best]).any():
+                    best = best[best]
+            offer = nodes.take(best).to_struct_array()
+            yield from pa.table({"node": nodes["node"], "offer": offer}).to_batches()
+
+    def ranked(end: str) -> Column:
+        # The first pass takes the nodes' own order, which folds each hub's spokes in at once.
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0).cast("long")
+        return F.struct(rank.alias("rank"), F.col(end).alias("node")).alias(end)
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.select(ranked("a"), ranked("b"))
+        .mapInArrow(offers, f"node {node_type}, offer struct<rank: bigint, node: {node_type}>")
+        .groupBy("node")
+        .agg(F.min("offer")["node"].alias("leader"))
     )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

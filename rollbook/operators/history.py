@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rollbook.frames import pick
 from rollbook.functions.names import as_column, quote
@@ -23,7 +24,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     """
     others = ", ".join(map(quote, df.drop(*keys).columns))
     latest = F.max_by(F.expr(f"struct({others})"), F.struct(*map(as_column, order_by)))
-    grouped = df.groupBy(*map(as_column, keys)).agg(latest.alias("_latest"))
+    grouped = df.groupBy(*_sortable(df, keys)).agg(latest.alias("_latest"))
     return pick(grouped.select("*", "_latest.*"), df.columns)
 
 
@@ -41,24 +42,20 @@ def as_of_join(
     `tiebreak` wins. Null keys and times match nothing. Rows and events are laid on one timeline
     and the last event is carried forward, so the work is their sum and not their product.
     """
-    keys = [f"_key_{i}" for i in range(len(on))]
-
-    def place(key_columns, time: str) -> list:
-        names = [*key_columns, time]
-        return [as_column(name).alias(alias) for name, alias in zip(names, [*keys, "_time"])]
-
-    usable = events.dropna(subset=[quote(name) for name in (*on.values(), event_time)])
-    timeline = rows.select(*place(on.keys(), row_time), F.struct("*").alias("_row")).unionByName(
-        usable.select(*place(on.values(), event_time), F.struct("*").alias("event")),
-        allowMissingColumns=True,
-    )
-    events_first = ["_time", F.col("event").isNull(), F.col("event")[tiebreak]]
+    places = {**on, row_time: event_time}
+    details = F.struct(*map(as_column, events.drop(*on.values()).columns))
+    placed = events.select(
+        *(as_column(own).alias(name) for name, own in places.items()), details.alias("_event")
+    ).dropna()
+    timeline = rows.unionByName(placed, allowMissingColumns=True)
+    is_row = F.col("_event").isNull()
+    events_first = [row_time, is_row, F.col("_event")[tiebreak]]
     return (
-        OrderedGroups.of(timeline, keys, events_first, distinct=True)
-        .with_columns(in_force=last_filled("event"))
+        OrderedGroups.of(timeline, list(on), events_first, distinct=True)
+        .with_columns(event=last_filled("_event"))
         .rows()
-        .where(F.col("_row").isNotNull())
-        .select("_row.*", F.col("in_force").alias("event"))
+        .where(is_row)
+        .drop("_event")
     )
 
 
@@ -86,3 +83,13 @@ def state_periods(
         .where(as_column(state).isNotNull())
         .drop("_previous")
     )
+
+
+def _sortable(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys behind a hash of those that are exact text.
+
+    Spark sorts to aggregate structs, and sorts fast only where the first bytes of the keys differ.
+    Opaque keys mostly begin alike, but their hashes do not.
+    """
+    opaque = [as_column(f.name) for f in pick(df, keys).schema if f.dataType == StringType()]
+    return [F.xxhash64(F.lit(0), *opaque).alias("_hash"), *map(as_column, keys)]

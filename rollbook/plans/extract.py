@@ -48,8 +48,8 @@ def trial_loader(spark: SparkSession, folder: str, **options) -> Loader:
     return Loader(source, trial_store(spark), read_dictionary(spark, folder), **options)
 
 
-def registered_loader(spark: SparkSession, folder: str) -> Loader:
+def registered_loader(spark: SparkSession, folder: str, **options) -> Loader:
     """A `trial_loader` whose store is set up with the extract's registry."""
-    loader = trial_loader(spark, folder)
+    loader = trial_loader(spark, folder, **options)
     init_store(spark, loader.store.folder.location, read_table(spark, folder, REGISTRY_TABLE))
     return loader

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ SET_UP_STORE_SQL = "SELECT id, table_name, half, hourly, daily FROM replication_
 
 def load_full(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate every registered table, and report the size of each replica."""
-    report = registered_loader(spark, folder).load("FULL")
+    report = registered_loader(spark, folder, count_values=True).load("FULL")
     return report.select("table_name", "status", "n_rows", "n_columns", "n_values")
 
 
@@ -97,7 +98,7 @@ def load_top_ten(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_named_tables(spark: SparkSession, folder: str, tables: str = TABLE_LIST) -> DataFrame:
     """Replicate the tables of a comma-separated list, and report those that the source lacks."""
-    report = trial_loader(spark, folder).load(tables)
+    report = trial_loader(spark, folder, count_values=True).load(tables)
     return report.select("table_name", "status", "n_rows", "n_columns", "n_values")
 
 
@@ -113,7 +114,7 @@ def load_table_group(spark: SparkSession, folder: str) -> DataFrame:
     """Load the tables that the reporting jobs need, and total every stored column."""
     loader = trial_loader(spark, folder, groups=GROUPS)
     loader.load("Reporting")
-    totals = per_table(read_replicas(loader.store), column_totals)
+    totals = per_table(read_replicas(loader.store), partial(column_totals, with_lengths=True))
     return totals.drop("position").withColumnRenamed("column_name", "source_column")
 
 

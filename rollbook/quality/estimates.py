@@ -17,7 +17,7 @@ from rollbook.operators.shape import filled_cells
 from rollbook.quality.profiles import Tables, list_columns, per_table
 from rollbook.scratch import materialize_with_totals
 
-_MERGE_GROUPS = 512
+_MERGE_GROUP = "spark_partition_id() % 512 AS merge_group"
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many of a group's rows.
@@ -31,18 +31,22 @@ def estimate_cardinality(tables: Tables) -> DataFrame:
 
     def sketch(df: DataFrame) -> DataFrame:
         loose = {name for name in text_columns(df) if not is_key_name(name)}
-        rows = []
-        for name in df.columns:
-            text = f"cast({quote(name)} AS string)"
-            compared = f"lower(rtrim({text}))" if name in loose else quote(name)
+        hashes, totals = [], []
+        for i, name in enumerate(df.columns):
+            value = quote(name)
+            compared = f"lower(rtrim(string({value})))" if name in loose else value
             # The sketch takes few types and skips empty strings, so it is given hashes.
-            item = f"if({quote(name)} IS NULL, NULL, xxhash64({compared}))"
-            rows.append(
-                f"struct({string_literal(name)} AS column_name, count({quote(name)}) AS n_filled,"
-                f" hll_sketch_agg({item}, {_REGISTER_BITS}) AS sketch)"
+            hashes.append(f"if({value} IS NULL, NULL, xxhash64({compared})) AS hash_{i}")
+            totals.append(
+                f"struct({string_literal(name)} AS column_name, count(hash_{i}) AS n_filled,"
+                f" hll_sketch_agg(hash_{i}, {_REGISTER_BITS}) AS sketch)"
             )
-        columns = F.expr(f"array({', '.join(rows)})").alias("columns")
-        return df.groupBy(_merge_group()).agg(columns).select(F.inline("columns"))
+        return (
+            df.selectExpr(_MERGE_GROUP, *hashes)
+            .groupBy("merge_group")
+            .agg(F.expr(f"array({', '.join(totals)}) AS totals"))
+            .select(F.inline("totals"))
+        )
 
     column = ["table_name", "column_name"]
     estimates = (
@@ -90,7 +94,7 @@ def find_frequent_values(
     )
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
-        cells.groupBy("table_name", "column_name", _merge_group())
+        cells.groupBy("table_name", "column_name", F.expr(_MERGE_GROUP))
         .agg(
             F.count("*").alias("n_total"),
             F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
@@ -140,7 +144,3 @@ def _range_number(key: Column, starts: Sequence, first: int = 1) -> Column:
     lower = _range_number(key, starts[:middle], first)
     upper = _range_number(key, starts[middle:], first + middle)
     return F.when(key < starts[middle], lower).otherwise(upper)
-
-
-def _merge_group() -> Column:
-    return (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group")

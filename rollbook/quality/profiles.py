@@ -38,21 +38,25 @@ def list_columns(tables: Tables) -> DataFrame:
     return local_frame(spark, rows, "table_name string, column_name string, ignores_case boolean")
 
 
-def column_totals(df: DataFrame) -> DataFrame:
-    """One row per column: `position` from 1, `column_name`, `n_rows`, `n_filled` and `n_chars`.
+def column_totals(df: DataFrame, with_lengths: bool = False) -> DataFrame:
+    """One row per column: `position` from 1, `column_name`, `n_rows` and its non-null `n_filled`.
 
-    `n_filled` counts non-null values. `n_chars` is the total length of a text column.
+    `with_lengths` adds `n_chars`, the total length of a text column.
     """
-    text = set(text_columns(df))
-    totals, rows = ["count(*) AS n_rows"], []
-    for position, name in enumerate(df.columns, start=1):
-        length = f"coalesce(sum(length({quote(name)})), 0)" if name in text else "bigint(NULL)"
-        totals += [f"count({quote(name)}) AS filled_{position}", f"{length} AS chars_{position}"]
-        rows.append(
-            f"struct({position} AS position, {string_literal(name)} AS column_name, n_rows,"
-            f" filled_{position} AS n_filled, chars_{position} AS n_chars)"
-        )
-    return df.selectExpr(*totals).selectExpr(f"inline(array({', '.join(rows)}))")
+    totals = {"n_filled": [f"count({quote(name)})" for name in df.columns]}
+    if with_lengths:
+        text = set(text_columns(df))
+        totals["n_chars"] = [
+            f"coalesce(sum(length({quote(name)})), 0)" if name in text else "bigint(NULL)"
+            for name in df.columns
+        ]
+    arrays = [f"array({', '.join(parts)}) AS {name}" for name, parts in totals.items()]
+    names = ", ".join(map(string_literal, df.columns))
+    return (
+        df.selectExpr("count(*) AS n_rows", *arrays)
+        .selectExpr("*", f"posexplode(array({names})) AS (i, column_name)")
+        .selectExpr("i + 1 AS position", "column_name", "n_rows", *(f"{n}[i] AS {n}" for n in totals))
+    )
 
 
 def profile_text(tables: Tables) -> DataFrame:

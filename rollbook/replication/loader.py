@@ -44,9 +44,10 @@ class Loader:
     names sets of tables. `keep` lists, by table, columns to copy whatever the dictionary says.
     `views` gives, by table, a projection to copy in place of the table's active columns.
 
-    Every load returns a report with one row per table, in name order: its `status`, and the rows,
-    columns and non-null values of its replica. The status is `loaded`, `missing` if the source
-    lacks the table, or `kept` if the stored replica needed no reloading.
+    Every load returns a report with one row per table, in name order: its `status`, and the rows
+    and columns of its replica. The status is `loaded`, `missing` if the source lacks the table, or
+    `kept` if the stored replica needed no reloading. `count_values` adds the number of non-null
+    values, which makes loading a wide table about a third slower.
 
     A load that is given a `run_id` can be repeated after a crash. It then keeps the replicas that
     the run has already published, and `attempt` tells which try wrote each.
@@ -58,6 +59,7 @@ class Loader:
     groups: Mapping[str, Sequence[str]] = field(default_factory=dict)
     keep: Mapping[str, Sequence[str]] = field(default_factory=dict)
     views: Mapping[str, Transform] = field(default_factory=dict)
+    count_values: bool = False
     tables_at_once: int = DEFAULT_TABLES_AT_ONCE
 
     def load(self, request: str, run_id: str | None = None) -> DataFrame:
@@ -153,14 +155,13 @@ class Loader:
         return shape_replica(rows, rules, keep=_entry(self.keep, table) or ())
 
     def _write(self, table: str, rows: DataFrame, notes: dict[str, Any]) -> Snapshot:
+        filled = [f"count({quote(name)})" for name in rows.columns] if self.count_values else []
         counts = Observation()
-        filled = ", ".join(f"count({quote(name)})" for name in rows.columns)
-        counted = rows.observe(
-            counts, F.count("*").alias("n_rows"), F.expr(f"array({filled})").alias("filled")
-        )
+        counted = rows.observe(counts, F.expr(f"array({', '.join(['count(*)', *filled])}) AS counts"))
         staged = self.store.stage(table, counted)
-        totals = {"n_rows": counts.get["n_rows"], "n_values": sum(counts.get["filled"])}
-        _log.info("%s: %d rows", table, totals["n_rows"])
+        n_rows, *n_filled = counts.get["counts"]
+        totals = {"n_rows": n_rows, "n_values": sum(n_filled) if self.count_values else None}
+        _log.info("%s: %d rows", table, n_rows)
         return self.store.publish(staged.with_notes(notes | totals))
 
     def _report(self, outcomes: Mapping[str, _Outcome]) -> DataFrame:

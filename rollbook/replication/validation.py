@@ -8,13 +8,19 @@ from pyspark.sql.types import StructType
 
 from rollbook.concurrency import for_each_table
 from rollbook.frames import text_columns, union_all
-from rollbook.functions.names import as_column, canonical_name
+from rollbook.functions.names import canonical_name, quote
 from rollbook.functions.text import exact
 from rollbook.replication.dictionary import DataDictionary, TableRules, collect_rules, rule_for
 from rollbook.sources import Source
 from rollbook.sources.delimited import RAW_RECORD, read_delimited
 from rollbook.store import Store
-from rollbook.store.quarantine import REASONS, failed_rules, quarantine_table, write_with_quarantine
+from rollbook.store.quarantine import (
+    REASONS,
+    Check,
+    quarantine_table,
+    with_reasons,
+    write_with_quarantine,
+)
 
 
 def check_rows(df: DataFrame, rules: TableRules) -> DataFrame:
@@ -26,13 +32,13 @@ def check_rows(df: DataFrame, rules: TableRules) -> DataFrame:
     text = set(text_columns(df))
     checks = []
     for name in df.columns:
-        rule = rule_for(name, rules)
+        rule, value = rule_for(name, rules), quote(name)
         if rule.required:
-            value = F.nullif(F.rtrim(exact(name)), F.lit("")) if name in text else as_column(name)
-            checks.append((name, "required", value.isNull()))
+            filled = f"nullif(length(rtrim({value})), 0)" if name in text else value
+            checks.append(Check(name, "required", F.expr(f"{filled} IS NULL")))
         if rule.max_length is not None and name in text:
-            checks.append((name, "too_long", F.length(as_column(name)) > rule.max_length))
-    return df.withColumn(REASONS, failed_rules(checks))
+            checks.append(Check(name, "too_long", F.expr(f"length({value}) > {rule.max_length:d}")))
+    return with_reasons(df, checks)
 
 
 def validate_tables(

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.names import as_column
 from rollbook.functions.parsing import parse_strictly
-from rollbook.store.quarantine import REASONS, failed_rules
+from rollbook.store.quarantine import REASONS, Check, with_reasons
 
 RAW_RECORD = "raw_record"
 _MALFORMED = "malformed_text"
@@ -53,13 +53,13 @@ def read_delimited(
     )
     typed = {field.name: parse_strictly(as_column(field.name), field.dataType) for field in schema}
     checks = [
-        (name, "unreadable", as_column(name).isNotNull() & value.isNull())
+        Check(name, "unreadable", as_column(name).isNotNull() & value.isNull())
         for name, value in typed.items()
         if not isinstance(schema[name].dataType, StringType)
     ]
-    checks.append((None, "wrong_field_count", F.col(_MALFORMED).isNotNull()))
+    checks.append(Check(None, "wrong_field_count", F.col(_MALFORMED).isNotNull()))
     raw = F.struct(*map(as_column, as_text.names))
-    return records.withColumn(REASONS, failed_rules(checks)).select(
+    return with_reasons(records, checks).select(
         *(value.alias(name) for name, value in typed.items()),
         F.when(F.col(REASONS).isNotNull(), raw).alias(RAW_RECORD),
         REASONS,

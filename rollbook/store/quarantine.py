@@ -1,14 +1,15 @@
 """Setting aside the rows that fail a check, with the reasons."""
 
-import operator
+import json
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.names import canonical_name
 from rollbook.store.tables import Store
 
 REASONS = "quarantine_reasons"
@@ -16,22 +17,29 @@ _REASONS_TYPE = "array<struct<source_column: string, rule: string>>"
 _ROUTE = "is_quarantined"
 
 
+class Check(NamedTuple):
+    """A rule about one column, or about the whole row if that is None. Null counts as passing."""
+
+    source_column: str | None
+    rule: str
+    fails: Column
+
+
 def quarantine_table(table: str) -> str:
     """The name under which a table's failing rows are stored."""
-    return f"{table.rstrip(' ')}_quarantine"
+    return f"{canonical_name(table)}_QUARANTINE"
 
 
-def failed_rules(checks: Sequence[tuple[str | None, str, Column]]) -> Column:
-    """A value for `REASONS` from (column, rule, fails) checks: the failed ones, or null if none."""
-    if not checks:
-        return F.lit(None).cast(_REASONS_TYPE)
-    reasons = [
-        F.when(fails, F.struct(F.lit(column).cast("string").alias("column"), F.lit(rule)))
-        for column, rule, fails in checks
-    ]
-    # Most rows pass, and for them no array is built.
-    fails_any = reduce(operator.or_, (fails for _, _, fails in checks))
-    return F.when(fails_any, F.array_compact(F.array(*reasons))).cast(_REASONS_TYPE)
+def with_reasons(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add `REASONS`: the column and rule of each check that a row fails, or null if none."""
+    described = [{"source_column": check.source_column, "rule": check.rule} for check in checks]
+    reasons = F.from_json(F.lit(json.dumps(described)), _REASONS_TYPE)
+    failed = F.filter(reasons, lambda _, i: F.col("_fails")[i])
+    return (
+        df.withColumn("_fails", F.array(*(check.fails for check in checks)).cast("array<boolean>"))
+        .withColumn(REASONS, F.when(F.array_contains("_fails", True), failed))
+        .drop("_fails")
+    )
 
 
 def write_with_quarantine(
@@ -49,7 +57,7 @@ def write_with_quarantine(
     routed = checked.withColumn(_ROUTE, F.col(REASONS).isNotNull())
     staged = store.stage(table, routed, partition_by=_ROUTE)
     for name, route, columns in (
-        (quarantine_table(staged.table).upper(), "true", [*quarantined_columns, REASONS]),
+        (quarantine_table(table), "true", [*quarantined_columns, REASONS]),
         (staged.table, "false", accepted_columns),
     ):
         store.publish(

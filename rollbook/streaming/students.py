@@ -21,22 +21,23 @@ from rollbook.students.tables import PERSON_CHANGES
 def follow_person_changes(
     feed: Feed, store: Store, table: str, student: DataFrame, person: DataFrame, school: DataFrame
 ) -> StreamingQuery:
-    """Keep stored students' personal details current from the log of person changes.
+    """Keep a table of students' keys and personal details current from the log of person changes.
 
-    The first start stores `student` with details from `person`. Each batch then writes just the
-    students whose person changed, with that change as `last_seq`. Deletes are ignored, because a
-    student who loses their person keeps the old details.
+    The first start fills it from `person`. Each batch then writes just the students whose person
+    changed, with that change as `last_seq`. Deletes are ignored, because a student who loses their
+    person keeps the old details.
     """
     log = PERSON_CHANGES
+    blank = student.select("std_oid", "std_psn_oid", "std_skl_oid").withColumn(
+        "last_seq", F.lit(None).cast("long")
+    )
     students = KeyedTable(store, table)
     if not students.exists():
-        initial = update_details(student, person, school)
-        students.create(initial.withColumn("last_seq", F.lit(None).cast("long")), "std_oid", ["last_seq"])
+        students.create(update_details(blank, person, school), "std_oid", ["last_seq"])
 
     def update(changes: DataFrame, _: int) -> None:
         latest = log.latest(changes.where(~log.is_delete()), list(PERSON_DETAILS.values()))
-        affected = lookup_join(students.read(), latest, {"std_psn_oid": log.key}, "left_semi")
-        updated = update_details(affected, latest, school, {"last_seq": log.sequence})
+        updated = update_details(blank, latest, school, PERSON_DETAILS | {"last_seq": log.sequence})
         students.merge(updated.where(F.col("last_seq").isNotNull()))
 
     return start_updating(feed.read(store.spark), feed, store, table, update)

@@ -83,24 +83,29 @@ def update_details(
     student: DataFrame,
     person: DataFrame,
     school: DataFrame,
-    also_from_person: Mapping[str, str] | None = None,
+    details: Mapping[str, str] = PERSON_DETAILS,
     constants: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Copy personal details and the school code to students who have both a person and a school.
 
-    `also_from_person` and `constants` set further existing columns of the same students.
+    `details` maps the student columns to fill to the person's. `constants` sets further columns
+    of the same students.
     """
-    from_person = {**PERSON_DETAILS, **(also_from_person or {})}
     return update_from_lookups(
-        _with_columns(student, [*PERSON_DETAILS, *SCHOOL_DETAILS]),
+        _with_columns(student, [*details, *SCHOOL_DETAILS]),
         [
             Lookup(school, {"std_skl_oid": "skl_oid"}, SCHOOL_DETAILS),
-            Lookup(person, {"std_psn_oid": "psn_oid"}, from_person),
+            Lookup(person, {"std_psn_oid": "psn_oid"}, details),
         ],
         constants,
     )
 
 
+def some_details(*names: str) -> dict[str, str]:
+    """A part of `PERSON_DETAILS`, for jobs that need not shuffle all of them."""
+    return {name: PERSON_DETAILS[name] for name in names}
+
+
 def flag_online_members(
     student: DataFrame, student_school: DataFrame, school: DataFrame, settings: EnrichmentSettings
 ) -> DataFrame:

@@ -10,7 +10,12 @@ from rollbook.operators.ordering import number_rows
 from rollbook.scratch import materialize
 from rollbook.session import shuffle_partitions
 from rollbook.store import Snapshot, Store
-from rollbook.students.enrichment import ONLINE_FLAG, flag_online_members, update_details
+from rollbook.students.enrichment import (
+    ONLINE_FLAG,
+    flag_online_members,
+    some_details,
+    update_details,
+)
 from rollbook.students.rules import EnrichmentSettings, is_active_student
 
 ROSTER_TABLE = "school_rosters"
@@ -21,8 +26,9 @@ STUDENTS_PER_FILE = 1_000_000
 def build_rosters(student: DataFrame, person: DataFrame, school: DataFrame) -> DataFrame:
     """Each school's active students who have a person record, numbered by legal name."""
     active = _active_students(student).withColumn("matched", F.lit(False))
+    legal_names = some_details("Legal_Surname", "Legal_Firstname")
     listed = (
-        update_details(active, person, school, constants={"matched": True})
+        update_details(active, person, school, legal_names, constants={"matched": True})
         .where("matched")
         .select(
             F.col("std_skl_oid").alias("skl_oid"),
@@ -64,7 +70,7 @@ def count_students(
     per_grade = (
         _active_students(student)
         .transform(flag_online_members, student_school, school, settings)
-        .transform(update_details, person, school)
+        .transform(update_details, person, school, some_details("Catholic?"))
         .groupBy("std_skl_oid", F.upper(F.rtrim(exact("std_grade_level"))).alias("grade"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
