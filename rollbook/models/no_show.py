@@ -53,13 +53,15 @@ def _examples(enrollment: DataFrame, student: DataFrame, school: DataFrame) -> D
     """
     status = "enr_arrival_status"
     label = F.when(text_equals(status, "No Show"), 1).when(text_equals(status, "Arrived"), 0)
+    columns = ["enr_oid", "enr_std_oid", "enr_skl_oid", "enr_date", "enr_code", "enr_type"]
+    schools = school.select("skl_oid", "skl_level_code")
+    students = student.select("std_oid", "std_yog")
     events = (
-        enrollment.withColumn("label", label)
-        .select("enr_oid", "enr_std_oid", "enr_skl_oid", "enr_date", "enr_code", "enr_type", "label")
+        enrollment.select(*columns, label.alias("label"))
         .distinct()
+        .transform(lookup_join, schools, {"enr_skl_oid": "skl_oid"})
+        .transform(lookup_join, students, {"enr_std_oid": "std_oid"})
     )
-    events = lookup_join(events, school.select("skl_oid", "skl_level_code"), {"enr_skl_oid": "skl_oid"})
-    events = lookup_join(events, student.select("std_oid", "std_yog"), {"enr_std_oid": "std_oid"})
     school_year_end = F.year(F.add_months("enr_date", 6))
     features = {
         "code": fold("enr_code"),

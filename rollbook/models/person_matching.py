@@ -3,13 +3,14 @@
 Pairs are scored as in Fellegi and Sunter, "A theory for record linkage" (1969). Each field of a
 pair is equal, one typo apart or different. The evidence in that is how much more often it happens
 among merged records than among strangers. For equal values the latter is the value's own
-frequency, so sharing a rare name says much and sharing a filler email says little.
+frequency, so sharing a rare name says much and sharing a common one little. Fillers, which clerks
+type when they lack a detail, say nothing.
 """
 
 import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,19 @@ _FIELDS = (*_NAMES, *_DETAILS, "gender")
 _LEVELS = ("equal", "typo", "different")
 _PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 _STRANGER_PAIRS = 10_000
+# A detail is a filler if it has this many times the bearers that the field's values average.
+_FILLER_FACTOR = 10
 
 
 @dataclass(frozen=True)
-class _Weights:
-    """The log odds that two random records are one person, and what each (field, level) adds."""
+class _Model:
+    """The log odds that two random records are one person, and what the fields add to them.
+
+    `evidence` has the `weight` of each `field` and `level`, and the `max_bearers` of a real value.
+    """
 
     prior: float
-    evidence: dict[tuple[str, str], float]
+    evidence: DataFrame
 
 
 def propose_duplicates(person: DataFrame, min_probability: float = 0.5) -> DataFrame:
@@ -58,11 +64,12 @@ def propose_duplicates(person: DataFrame, min_probability: float = 0.5) -> DataF
         persons=F.count("*"),
         merges=F.count("merged_into"),
         **{field: F.count(field) for field in _FIELDS},
+        **{f"distinct_{field}": F.approx_count_distinct(field) for field in _DETAILS},
     )
-    weights = _learn_weights(records, totals)
+    model = _learn(records, totals)
     live = records.where(F.col("merged_into").isNull())
     candidates = _with_records(_candidate_pairs(live), live)
-    return _score(candidates, records, weights).where(F.col("probability") >= min_probability)
+    return _score(candidates, records, model).where(F.col("probability") >= min_probability)
 
 
 def _normalized(person: DataFrame) -> DataFrame:
@@ -98,7 +105,8 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         for name, other_name in permutations(_NAMES)
     ]
     legal_names = agreeing(*(f"legal_{name}" for name in _NAMES)).alias("legal_names")
-    members = records.select("psn_oid", legal_names, F.inline(F.array(*blocks))).dropna(subset="block")
+    members = records.select("psn_oid", legal_names, F.inline(F.array(*blocks)))
+    members = members.where(F.col("block").isNotNull())
     # Most blocks hold one record, and need not be spelled out into signatures.
     shared = materialize(members.groupBy("block").count().where(F.col("count") > 1), "blocks")
     spellings = F.transform(
@@ -149,7 +157,7 @@ def _compare_fields(pairs: DataFrame) -> DataFrame:
     return compared.where(F.col("level").isNotNull())
 
 
-def _learn_weights(records: DataFrame, totals: dict[str, int]) -> _Weights:
+def _learn(records: DataFrame, totals: dict[str, int]) -> _Model:
     merges = records.select(F.col("psn_oid").alias("a"), F.col("merged_into").alias("b"))
     merged = _with_records(merges.where(F.col("a") != F.col("b")), records)
     examples = merged.withColumn("same", F.lit(True)).unionByName(
@@ -162,15 +170,17 @@ def _learn_weights(records: DataFrame, totals: dict[str, int]) -> _Weights:
         compared = sum(counts[same, field, other] for other in _LEVELS)
         return (counts[same, field, level] + 1) / (compared + len(_LEVELS))
 
-    evidence = {}
-    for field in _FIELDS:
-        for level in _LEVELS:
-            # Equality is weighed as if the value were unique; scoring corrects for its frequency.
-            chance = 1 / (totals[field] + 1) if level == "equal" else share(False, field, level)
-            evidence[field, level] = math.log(share(True, field, level) / chance)
+    evidence = []
+    for field, level in product(_FIELDS, _LEVELS):
+        # Equality is weighed as if the value were unique; scoring corrects for its frequency.
+        chance = 1 / (totals[field] + 1) if level == "equal" else share(False, field, level)
+        n_values = totals.get(f"distinct_{field}")
+        max_bearers = _FILLER_FACTOR * totals[field] / n_values if n_values else None
+        evidence.append((field, level, math.log(share(True, field, level) / chance), max_bearers))
+    schema = "field string, level string, weight double, max_bearers double"
     # As many duplicates are taken to be waiting as have been merged so far.
-    all_pairs = max(math.comb(totals["persons"], 2), 1)
-    return _Weights(math.log((totals["merges"] + 1) / all_pairs), evidence)
+    prior = math.log((totals["merges"] + 1) / max(math.comb(totals["persons"], 2), 1))
+    return _Model(prior, local_frame(records.sparkSession, evidence, schema))
 
 
 def _stranger_pairs(records: DataFrame) -> DataFrame:
@@ -181,12 +191,7 @@ def _stranger_pairs(records: DataFrame) -> DataFrame:
     return pairs.where(F.col("a.psn_oid") != F.col("b.psn_oid")).select("a", "b")
 
 
-def _score(pairs: DataFrame, records: DataFrame, weights: _Weights) -> DataFrame:
-    evidence = local_frame(
-        pairs.sparkSession,
-        [(*key, weight) for key, weight in weights.evidence.items()],
-        "field string, level string, weight double",
-    )
+def _score(pairs: DataFrame, records: DataFrame, model: _Model) -> DataFrame:
     # The pair itself accounts for two bearers of a shared value.
     bearers = filled_cells(records, _FIELDS).groupBy("column_name", "value").count()
     common = bearers.where(F.col("count") > 2)
@@ -201,10 +206,12 @@ def _score(pairs: DataFrame, records: DataFrame, weights: _Weights) -> DataFrame
         "level",
         "value",
     )
-    log_odds = weights.prior + F.sum(F.col("weight") - F.zeroifnull(F.ln(F.col("count") - 1)))
+    weight = F.col("weight") - F.zeroifnull(F.ln(F.col("count") - 1))
+    is_filler = F.col("count") > F.col("max_bearers")
+    log_odds = model.prior + F.sum(F.when(is_filler, 0.0).otherwise(weight))
     return (
         lookup_join(fields, common, {"field": "column_name", "value": "value"})
-        .join(evidence, ["field", "level"])
+        .join(model.evidence, ["field", "level"])
         .groupBy("psn_oid_a", "psn_oid_b", "name_a", "name_b", "differences")
         .agg(F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.frames import pick, text_columns
 from rollbook.functions.names import as_column
+from rollbook.functions.structs import differing_fields
 from rollbook.functions.text import exact
 from rollbook.operators.history import latest_per_key, state_periods
 
@@ -47,7 +48,7 @@ def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Compare two states of a table exactly, key by key. Rows with one key count as copies.
 
     The result has the key, the structs `old` and `new`, `change` (`added`, `removed`, `changed`
-    or `same`) and, for keys on both sides, the array `changed_columns` in the table's order.
+    or `same`) and, for a changed row, `changed_columns`: their names, joined by commas.
     """
     columns = old.drop(key).columns
 
@@ -57,7 +58,7 @@ def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         return df.groupBy(as_column(key)).agg(F.first(F.struct(*values)).alias(name))
 
     before, after = F.col("old"), F.col("new")
-    differing = [F.when(~before[c].eqNullSafe(after[c]), c) for c in columns]
+    differing = differing_fields(before, after, columns)
     change = (
         F.when(before.isNull(), "added")
         .when(after.isNull(), "removed")
@@ -68,10 +69,7 @@ def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         side(old, "old")
         .join(side(new, "new"), key, "full")
         .withColumn("change", change)
-        .withColumn(
-            "changed_columns",
-            F.when(F.col("change") == "changed", F.array_compact(F.array(*differing))),
-        )
+        .withColumn("changed_columns", F.when(F.col("change") == "changed", differing))
     )
 
 

@@ -155,9 +155,10 @@ def _sort_into_slices(hot: DataFrame, order: Sequence[Column]) -> DataFrame:
     Ties are broken by the partition that a row came from, which lets even a flood of identical
     rows spread out. The labels are written down because a second sort might cut elsewhere.
     """
-    ordered = hot.withColumn("_origin", F.spark_partition_id()).orderBy(HOT_GROUP, *order, "_origin")
+    marked = hot.withColumn("_origin", F.spark_partition_id())
+    ordered = marked.orderBy(HOT_GROUP, *order, "_origin").drop("_origin")
     labels = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return materialize(ordered.drop("_origin").withColumns(labels), "slices")
+    return materialize(ordered.withColumns(labels), "slices")
 
 
 def _number_sliced(sliced: DataFrame, name: str) -> DataFrame:

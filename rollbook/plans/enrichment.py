@@ -1,7 +1,5 @@
 """Enriching students, and checking on the result."""
 
-from datetime import datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +9,25 @@ from rollbook.operators.shape import EXACT, normalize_collation
 from rollbook.plans import sql_parts as sql
 from rollbook.plans.extract import (
     EXTRACT_DAY,
+    EXTRACT_TIME,
     SETTINGS,
     read_student_tables,
+    read_table,
     read_tables,
     trial_loader,
     trial_store,
 )
 from rollbook.replication.replica import read_with_source_names
-from rollbook.students.audit import find_enrichment_gaps, online_flag_history
+from rollbook.students.audit import (
+    find_enrichment_gaps,
+    find_home_school_conflicts,
+    online_flag_history,
+)
 from rollbook.students.enrichment import ENRICHED_TABLE, enrich_students, update_details
 from rollbook.students.nightly import build_student_store
 from rollbook.students.rules import EnrichmentSettings
 from rollbook.students.tables import PERSON_CHANGES
-from rollbook.students.view import EXTRACTED_AT
+from rollbook.students.view import COPIED_COLUMNS, EXTRACTED_AT, student_view
 
 # The stored columns whose names in a report differ by more than case.
 _STORED_AS = {
@@ -41,6 +45,23 @@ def student_report(students: DataFrame, columns: str) -> DataFrame:
     return normalize_collation(chosen.toDF(*names), EXACT)
 
 
+def student_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Students in the store's fixed layout: copied columns, placeholders and extraction time."""
+    return student_view(read_table(spark, folder, "student"), EXTRACT_TIME)
+
+
+STUDENT_LAYOUT_SQL = f"""
+SELECT {", ".join(COPIED_COLUMNS)},
+       NULL::VARCHAR AS Legal_Surname, NULL::VARCHAR AS Legal_Firstname,
+       NULL::VARCHAR AS psn_email_01, NULL::VARCHAR AS psn_gender_code, NULL::DATE AS psn_dob,
+       NULL::BOOLEAN AS "Catholic?", NULL::VARCHAR AS "Status in Canada",
+       NULL::VARCHAR AS CurrentSchool, NULL::VARCHAR AS Arrival_Status, NULL::VARCHAR AS Surname,
+       NULL::VARCHAR AS Firstname, NULL::INT AS Isidore, TIMESTAMP '2021-06-01' AS "timestamp",
+       NULL::VARCHAR AS "Delivery Model", NULL::VARCHAR AS Extended
+FROM student
+"""
+
+
 def enriched_students(
     spark: SparkSession, folder: str, settings: EnrichmentSettings = SETTINGS
 ) -> DataFrame:
@@ -70,7 +91,7 @@ LEFT JOIN arrivals USING (std_oid)
 def nightly_student_store(spark: SparkSession, folder: str) -> DataFrame:
     """Do the whole nightly run, and show the students that it publishes."""
     loader = trial_loader(spark, folder)
-    build_student_store(loader, SETTINGS, extracted_at=datetime.combine(EXTRACT_DAY, time.min))
+    build_student_store(loader, SETTINGS, EXTRACT_TIME)
     return student_report(
         read_with_source_names(loader.store, ENRICHED_TABLE),
         "legal_surname legal_firstname catholic current_school isidore arrival_status extracted_at",
@@ -162,3 +183,26 @@ SELECT std_oid, 'open_ended_membership' FROM student
 WHERE EXISTS (FROM begun WHERE ssk_std_oid = std_oid AND ssk_end_date IS NULL)
   AND NOT EXISTS (FROM begun WHERE ssk_std_oid = std_oid AND ssk_end_date >= DATE '2021-06-01')
 """
+
+
+def home_school_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The active students whom enrollments or memberships do not place at their home school."""
+    tables = read_tables(spark, folder, ["student", "student_school", "student_enrollment"])
+    return find_home_school_conflicts(*tables.values(), EXTRACT_DAY)
+
+
+HOME_SCHOOL_CONFLICTS_SQL = f"""
+FROM (
+    SELECT std_oid, std_skl_oid,
+           coalesce((SELECT arg_max(lower(rtrim(enr_type, ' ')), (enr_date, enr_oid)) = 'e'
+                     FROM student_enrollment
+                     WHERE enr_std_oid = std_oid AND enr_skl_oid = std_skl_oid
+                       AND enr_date <= DATE '2021-06-01'
+                       AND lower(rtrim(enr_type, ' ')) IN ('e', 'w')), false) AS enrolled,
+           EXISTS (FROM student_school
+                   WHERE ssk_std_oid = std_oid AND ssk_skl_oid = std_skl_oid
+                     AND ssk_start_date <= DATE '2021-06-01'
+                     AND coalesce(ssk_end_date >= DATE '2021-06-01', true)) AS member
+    FROM student WHERE {sql.IS_ACTIVE})
+WHERE NOT (enrolled AND member)
+"""

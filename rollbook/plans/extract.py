@@ -1,7 +1,7 @@
 """What the plans share: the layout of an extract folder, and the day on which it was taken."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,8 @@ from rollbook.store import Store
 from rollbook.students.rules import EnrichmentSettings
 from rollbook.students.tables import SOURCE_TABLES, StudentTables
 
-EXTRACT_DAY = date(2021, 6, 1)
+EXTRACT_TIME = datetime(2021, 6, 1)
+EXTRACT_DAY = EXTRACT_TIME.date()
 SETTINGS = EnrichmentSettings(as_of=EXTRACT_DAY)
 
 

@@ -85,7 +85,8 @@ def load_top_ten(spark: SparkSession, folder: str) -> DataFrame:
     loader.load("TOP10")
     replicas = read_replicas(loader.store)
     if not replicas:
-        return local_frame(spark, [], "table_name string, row_no int, row_key string, n_columns int")
+        schema = "table_name string, row_no int, row_key string, n_columns int"
+        return local_frame(spark, [], schema)
     stored = per_table(
         replicas,
         lambda df: df.select(

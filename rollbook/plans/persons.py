@@ -1,7 +1,6 @@
 """Person records: how they change, and which of them are one human being."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.models.person_matching import propose_duplicates
 from rollbook.operators.changes import net_changes, version_history
@@ -16,9 +15,8 @@ TRACKED_COLUMNS = ("psn_legal_last", "psn_email_01", "psn_status_canada")
 def person_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The persons whom the change log adds, removes or changes, and in which columns."""
     person, changes = read_tables(spark, folder, ["person", "person_change"]).values()
-    return net_changes(person, changes, PERSON_CHANGES).select(
-        "psn_oid", "change", F.array_join("changed_columns", ",").alias("changed_columns")
-    )
+    differences = net_changes(person, changes, PERSON_CHANGES)
+    return differences.select("psn_oid", "change", "changed_columns")
 
 
 PERSON_REFRESH_DIFF_SQL = f"""

@@ -21,7 +21,13 @@ from rollbook.students.custom_fields import read_custom_fields
 from rollbook.students.sample import sample_coverage, sample_students, store_tables
 from rollbook.students.tables import SOURCE_TABLES, StudentTables
 
-VALIDATED_TABLES = ("person", "student", "student_school", "student_enrollment", "student_attendance")
+VALIDATED_TABLES = (
+    "person",
+    "student",
+    "student_school",
+    "student_enrollment",
+    "student_attendance",
+)
 
 
 def dictionary_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import sql_parts as sql
 from rollbook.plans.extract import EXTRACT_DAY, SETTINGS, read_table, read_tables, trial_store
-from rollbook.students.attendance import absences_by_month
+from rollbook.students.attendance import CORRECTABLE_COLUMNS, absences_by_month, find_corrections
 from rollbook.students.contacts import build_contact_lists, find_households
 from rollbook.students.enrollment import build_spells, enrollment_in_force
 from rollbook.students.memberships import find_double_memberships, members_per_day
@@ -127,8 +127,8 @@ QUALIFY row_number() OVER (PARTITION BY att_oid ORDER BY enr_date DESC, enr_oid
 
 def monthly_absence_by_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly absences by home school, apart for days of online-school membership."""
-    tables = read_tables(spark, folder, ["student_attendance", "student", "student_school", "school"])
-    return absences_by_month(*tables.values(), SETTINGS.school_pattern)
+    names = ["student_attendance", "student", "student_school", "school"]
+    return absences_by_month(*read_tables(spark, folder, names).values(), SETTINGS.school_pattern)
 
 
 MONTHLY_ABSENCE_BY_MEMBERSHIP_SQL = f"""
@@ -150,9 +150,34 @@ FROM absences JOIN student ON std_oid = att_std_oid GROUP BY ALL
 """
 
 
+def attendance_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The student days whose attendance was entered again, and what the correction changed."""
+    return find_corrections(read_table(spark, folder, "student_attendance"))
+
+
+_CORRECTED_COLUMNS = ", ".join(
+    f"if(original.{name} IS DISTINCT FROM final.{name}, '{name}', NULL)"
+    for name in CORRECTABLE_COLUMNS
+)
+ATTENDANCE_CORRECTIONS_SQL = f"""
+WITH records AS (
+    SELECT *, count(*) OVER same_day AS n_records,
+           row_number() OVER (same_day ORDER BY att_last_modified NULLS FIRST, att_oid) AS entry_no
+    FROM (SELECT DISTINCT * FROM student_attendance)
+    WINDOW same_day AS (PARTITION BY att_std_oid, att_date)
+)
+SELECT att_std_oid, att_date, original.att_oid AS first_att_oid, final.att_oid AS last_att_oid,
+       final.att_last_modified AS corrected_at,
+       concat_ws(',', {_CORRECTED_COLUMNS}) AS changed_columns
+FROM (FROM records WHERE entry_no = 1 AND n_records > 1) original
+JOIN (FROM records WHERE entry_no = n_records) final USING (att_std_oid, att_date)
+"""
+
+
 def student_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's first contact and mailing list."""
-    return build_contact_lists(**read_tables(spark, folder, ["student", "student_contact", "person"]))
+    tables = read_tables(spark, folder, ["student", "student_contact", "person"])
+    return build_contact_lists(**tables)
 
 
 STUDENT_CONTACT_LISTS_SQL = """

@@ -127,7 +127,8 @@ WHERE att_std_oid IS NOT NULL GROUP BY att_std_oid
 def normalize_alert_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Students' hand-typed alert lists in one standard form."""
     alerts = read_table(spark, folder, "student").select("std_oid", "std_alert_view").dropna()
-    return normalize_list(alerts, "std_alert_view").toDF("std_oid", "alerts", "n_alerts", "n_repeats")
+    normalized = normalize_list(alerts, "std_alert_view")
+    return normalized.toDF("std_oid", "alerts", "n_alerts", "n_repeats")
 
 
 NORMALIZE_ALERT_LISTS_SQL = """

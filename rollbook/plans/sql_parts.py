@@ -68,7 +68,8 @@ planned AS (
            position = 1 OR active OR NOT EXISTS (
                SELECT 1 FROM data_table
                WHERE upper(rtrim(tbl_database_name, ' ')) = table_name) AS kept,
-           CASE WHEN position = min(position) OVER (PARTITION BY table_name, lower(rtrim(wish, ' ')))
+           CASE WHEN position = min(position) OVER (
+                         PARTITION BY table_name, lower(rtrim(wish, ' ')))
                 THEN coalesce(wish, source_column) ELSE source_column END AS column_name
     FROM wishes
 ),

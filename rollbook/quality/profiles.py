@@ -52,10 +52,11 @@ def column_totals(df: DataFrame, with_lengths: bool = False) -> DataFrame:
         ]
     arrays = [f"array({', '.join(parts)}) AS {name}" for name, parts in totals.items()]
     names = ", ".join(map(string_literal, df.columns))
+    own_totals = [f"{name}[i] AS {name}" for name in totals]
     return (
         df.selectExpr("count(*) AS n_rows", *arrays)
         .selectExpr("*", f"posexplode(array({names})) AS (i, column_name)")
-        .selectExpr("i + 1 AS position", "column_name", "n_rows", *(f"{n}[i] AS {n}" for n in totals))
+        .selectExpr("i + 1 AS position", "column_name", "n_rows", *own_totals)
     )
 
 

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollbook.functions.names import as_column
+from rollbook.frames import union_all
+from rollbook.functions.names import as_column, quote
 from rollbook.functions.times import local_time, month_of
 from rollbook.operators.changes import ChangeLog
 from rollbook.store import KeyedTable, Snapshot, Store
@@ -51,15 +52,30 @@ def reload_changed_months(
     """Replace each month that has a row modified at or after `since`, and name those months.
 
     The files of other months are not touched. A row that is deleted from a month, or moved out of
-    it, leaves no trace there; it goes with the month's next reload or the next full load.
+    it, leaves no modified time there: `repair_months` finds those.
     """
     dated = _with_month(rows, day)
-    changed = dated.where(as_column(modified) >= local_time(since)).select(MONTH).distinct()
-    months = sorted(row[MONTH] for row in changed.collect())
-    if months:
-        reloaded = _for_month_folders(dated.where(F.col(MONTH).isin(months)))
-        store.publish(store.stage_partitions(store.snapshot(table), reloaded))
-    return months
+    entered = dated.where(as_column(modified) >= local_time(since))
+    return _reload_months(store, table, dated, entered)
+
+
+def repair_months(store: Store, table: str, rows: DataFrame, day: str) -> list[str]:
+    """Replace each month whose stored rows differ in any way from `rows`, and name those months.
+
+    Months are compared by their row count and the sum of their rows' hashes. That reads both
+    tables once, but shuffles neither.
+    """
+    dated = _with_month(rows, day)
+    # The hash function skips nulls, so it is told where they are.
+    parts = ", ".join(f"{quote(name)}, isnull({quote(name)})" for name in rows.columns)
+    row_hash = F.expr(f"xxhash64({parts})").cast("decimal(28,0)")
+    both = union_all(
+        df.select(MONTH, F.lit(sign).alias("sign"), row_hash.alias("hash"))
+        for sign, df in ((1, dated), (-1, store.read(table)))
+    )
+    differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("hash")) != 0)
+    drifted = both.groupBy(MONTH).agg(differs.alias("differs")).where("differs")
+    return _reload_months(store, table, dated, drifted)
 
 
 class ChangeReplica:
@@ -96,6 +112,14 @@ class ChangeReplica:
         return rows if include_deleted else rows.where(~F.col("deleted")).drop("deleted")
 
 
+def _reload_months(store: Store, table: str, dated: DataFrame, changed: DataFrame) -> list[str]:
+    months = sorted(row[MONTH] for row in changed.select(MONTH).distinct().collect())
+    if months:
+        reloaded = _for_month_folders(dated.where(F.col(MONTH).isin(months)))
+        store.publish(store.stage_partitions(store.snapshot(table), reloaded, cleared=months))
+    return months
+
+
 def _with_month(rows: DataFrame, day: str) -> DataFrame:
     if MONTH in map(str.lower, rows.columns):
         raise ValueError(f"The table already has a column {MONTH!r}.")

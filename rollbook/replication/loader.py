@@ -155,11 +155,11 @@ class Loader:
         return shape_replica(rows, rules, keep=_entry(self.keep, table) or ())
 
     def _write(self, table: str, rows: DataFrame, notes: dict[str, Any]) -> Snapshot:
-        filled = [f"count({quote(name)})" for name in rows.columns] if self.count_values else []
-        counts = Observation()
-        counted = rows.observe(counts, F.expr(f"array({', '.join(['count(*)', *filled])}) AS counts"))
-        staged = self.store.stage(table, counted)
-        n_rows, *n_filled = counts.get["counts"]
+        counted = ["*", *map(quote, rows.columns)] if self.count_values else ["*"]
+        counts = F.expr(f"array({', '.join(f'count({what})' for what in counted)}) AS counts")
+        observation = Observation()
+        staged = self.store.stage(table, rows.observe(observation, counts))
+        n_rows, *n_filled = observation.get["counts"]
         totals = {"n_rows": n_rows, "n_values": sum(n_filled) if self.count_values else None}
         _log.info("%s: %d rows", table, n_rows)
         return self.store.publish(staged.with_notes(notes | totals))

@@ -50,7 +50,7 @@ def read_with_source_names(store: Store, table: str | Snapshot) -> DataFrame:
 
 def read_replicas(store: Store) -> dict[str, DataFrame]:
     """All replicas of a store, by table name, under their physical column names."""
-    return {snapshot.table: read_with_source_names(store, snapshot) for snapshot in _replicas(store)}
+    return {replica.table: read_with_source_names(store, replica) for replica in _replicas(store)}
 
 
 def list_stored_columns(store: Store) -> DataFrame:

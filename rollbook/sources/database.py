@@ -55,8 +55,8 @@ class DatabaseSource(Source):
         schema = next(schema for schema, table in self._user_tables if table == name)
         table = f"{_identifier(schema)}.{_identifier(name)}"
         whole = self._spark.read.jdbc(self._url, table, properties=self._options)
-        chosen = self._slice_columns.get(canonical_name(name))
-        column = whole.select(chosen).schema[0] if chosen else whole.schema[0]
+        chosen = self._slice_columns.get(canonical_name(name), whole.columns[0])
+        column = {canonical_name(f.name): f for f in whole.schema}[canonical_name(chosen)]
         cuts = self._find_cuts(table, column)
         if not cuts:
             return whole

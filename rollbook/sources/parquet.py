@@ -12,20 +12,24 @@ _SUFFIX = ".parquet"
 
 
 class ParquetSource(Source):
-    """A folder with a file or subfolder `<table>.parquet` per table, or just the `only` tables."""
+    """A folder with a file or subfolder `<table>.parquet` per table, as it is when it is opened.
+
+    `only` narrows the source to some of those tables.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, only: Iterable[str] | None = None
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._only = None if only is None else set(map(canonical_name, only))
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no folder {self._folder.location}.")
+        names = [n.removesuffix(_SUFFIX) for n in self._folder.names() if n.endswith(_SUFFIX)]
+        wanted = set(map(canonical_name, names if only is None else only))
+        self._names = [name for name in names if canonical_name(name) in wanted]
 
     def table_names(self) -> list[str]:
-        names = [n.removesuffix(_SUFFIX) for n in self._folder.names() if n.endswith(_SUFFIX)]
-        return [name for name in names if self._only is None or canonical_name(name) in self._only]
+        return self._names
 
     def _scan(self, name: str) -> DataFrame:
         return self._spark.read.parquet(self._folder.url(name + _SUFFIX))

@@ -30,6 +30,7 @@ class Snapshot:
     patches: list[str] = field(default_factory=list)
     dropped: bool = False
     version: int = 0
+    published_at: str | None = None
 
     @classmethod
     def empty(cls, table: str, schema: StructType) -> Snapshot:

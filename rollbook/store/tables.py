@@ -13,10 +13,11 @@ import hashlib
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ class Store:
 
     def stage(self, table: str, df: DataFrame, partition_by: str | None = None) -> Snapshot:
         """Write `df` to a new folder. No reader sees it before the result is published."""
-        write_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        write_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{table_folder(table)}/data/{_WRITE_ID}={write_id}"
         df.write.parquet(self.folder.url(path), partitionBy=partition_by)
         folders = self._partitions(path) if partition_by else [path]
@@ -113,13 +114,25 @@ class Store:
         added = self.stage(current.table, conform(df, current), current.partition_by)
         return replace(current, folders=current.folders + added.folders)
 
-    def stage_partitions(self, current: Snapshot, df: DataFrame) -> Snapshot:
-        """Stage `current` with just those partitions replaced for which `df` has rows."""
+    def stage_partitions(
+        self, current: Snapshot, df: DataFrame, cleared: Collection[str] = ()
+    ) -> Snapshot:
+        """Stage `current` with just those partitions replaced for which `df` has rows.
+
+        The partitions for the values in `cleared` lose their old rows even if `df` has none.
+        """
         if not current.partition_by:
             raise ValueError(f"{current.table} has no partitions.")
-        added = self.stage(current.table, conform(df, current), current.partition_by)
-        by_partition = {path.rpartition("/")[2]: path for path in current.folders + added.folders}
-        return replace(current, folders=list(by_partition.values()))
+        added = self.stage(current.table, conform(df, current), current.partition_by).folders
+        replaced = {*cleared, *map(_partition_value, added)}
+        kept = [path for path in current.folders if _partition_value(path) not in replaced]
+        return replace(current, folders=kept + added)
+
+    def stage_compacted(self, current: Snapshot, n_folders: int) -> Snapshot:
+        """Stage the same rows, with the last `n_folders` folders rewritten as well-sized files."""
+        older, recent = current.folders[:-n_folders], current.folders[-n_folders:]
+        rows = self._scan(current, recent).hint("rebalance")
+        return self.stage_append(replace(current, folders=older), rows)
 
     def publish(self, snapshot: Snapshot) -> Snapshot:
         """Make a snapshot the table's current state, in one step.
@@ -129,7 +142,8 @@ class Store:
         """
         folder = table_folder(snapshot.table)
         version = (snapshot.version or self._last_version(folder)) + 1
-        published = replace(snapshot, version=version)
+        now = datetime.now(UTC).isoformat(timespec="seconds")
+        published = replace(snapshot, version=version, published_at=now)
         try:
             self.folder.create_text(_log_file(folder, version), published.to_json())
         except FileExistsError as error:
@@ -211,7 +225,8 @@ def apply_patches(
     """
     patched = pick(patches, [key])
     contenders = rows.join(patched, key, "left_semi").unionByName(patches)
-    best_first = Window.partitionBy(as_column(key)).orderBy(*(as_column(c).desc() for c in order_by))
+    descending = [as_column(name).desc() for name in order_by]
+    best_first = Window.partitionBy(as_column(key)).orderBy(descending)
     ranked = contenders.withColumn("_rank", F.row_number().over(best_first))
     winners = ranked.where(F.col("_rank") == 1).drop("_rank")
     return pick(rows.join(patched, key, "left_anti").unionByName(winners), rows.columns)
@@ -219,3 +234,7 @@ def apply_patches(
 
 def _log_file(folder: str, version: int) -> str:
     return f"{folder}/log/{version:010}.json"
+
+
+def _partition_value(path: str) -> str:
+    return unquote(path.rpartition("=")[2])

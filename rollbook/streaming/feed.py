@@ -31,13 +31,15 @@ class Feed:
 
     With an `interval`, such as "5 minutes", a job on the feed runs until it is stopped. Without
     one, it takes the files that are there and ends, which suits a scheduler. Either way a restart
-    goes on where the job left off. `files_per_batch` bounds the work of one batch.
+    goes on where the job left off. `files_per_batch` bounds the work of one batch. A job that
+    appends gathers its small files after every `batches_per_compaction` batches.
     """
 
     location: str
     schema: StructType
     files_per_batch: int = 1000
     interval: str | None = None
+    batches_per_compaction: int = 100
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema)
@@ -82,10 +84,13 @@ def start_appending(
         current = store.snapshot(table)
         if _LAST_BATCH not in current.notes:
             raise ConcurrentWriteError(f"{current.table} was replaced while the stream ran.")
-        if batch_id > current.notes[_LAST_BATCH]:
-            store.publish(store.stage_append(current, batch).with_notes({_LAST_BATCH: batch_id}))
-        else:
+        if batch_id <= current.notes[_LAST_BATCH]:
             # The rows are stored already, but the batch has to run for its state to be saved.
             batch.write.format("noop").mode("append").save()
+            return
+        staged = store.stage_append(current, batch)
+        if (batch_id + 1) % feed.batches_per_compaction == 0:
+            staged = store.stage_compacted(staged, feed.batches_per_compaction)
+        store.publish(staged.with_notes({_LAST_BATCH: batch_id}))
 
     return start_updating(rows, feed, store, table, append)

@@ -26,9 +26,9 @@ def replicate_new_rows(
 ) -> StreamingQuery:
     """Append arriving rows to a replica shaped as the loader would, each key exactly once."""
     rules = collect_rules(dictionary, [table]).get(canonical_name(table))
-    replica = shape_replica(feed.read(store.spark), rules, keep)
-    unseen = replica.rows.dropDuplicates(replica.rows.columns[:1])
-    return start_appending(unseen, feed, store, table, {SOURCE_COLUMNS: replica.source_columns})
+    unseen = feed.read(store.spark).dropDuplicates(feed.schema.names[:1])
+    rows, source_columns = shape_replica(unseen, rules, keep)
+    return start_appending(rows, feed, store, table, {SOURCE_COLUMNS: source_columns})
 
 
 def replicate_changes(feed: Feed, replica: ChangeReplica) -> StreamingQuery:

@@ -59,7 +59,8 @@ def follow_arrival_status(
         )
     )
     statuses = KeyedTable(store, table)
-    statuses.create_if_missing(events.drop("std_skl_oid").schema, "std_oid", ["enr_date", "enr_oid"])
+    schema = events.drop("std_skl_oid").schema
+    statuses.create_if_missing(schema, key="std_oid", order_by=["enr_date", "enr_oid"])
     active = student.where(is_active_student())
 
     def update(batch: DataFrame, _: int) -> None:

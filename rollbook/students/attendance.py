@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.structs import differing_fields
 from rollbook.functions.times import month_of
 from rollbook.operators.date_ranges import mark_covered
 from rollbook.operators.history import latest_per_key
 from rollbook.students.rules import as_ranges, online_memberships
 
+CORRECTABLE_COLUMNS = (
+    "att_absent_ind",
+    "att_tardy_ind",
+    "att_excused_ind",
+    "att_portion_absent",
+    "att_reason_code",
+)
+
 
 def confirmed_absences(attendance: DataFrame) -> DataFrame:
     """One row per student and day whose last-entered record is an absence.
@@ -26,6 +35,29 @@ def confirmed_absences(attendance: DataFrame) -> DataFrame:
     )
 
 
+def find_corrections(attendance: DataFrame) -> DataFrame:
+    """The student days that have several records: the first and the last entered, and what changed.
+
+    A report that reads the replica as it is counts each of these days more than once.
+    """
+    student_day = ["att_std_oid", "att_date"]
+    record = F.struct("att_last_modified", "att_oid", *CORRECTABLE_COLUMNS).alias("record")
+    days = (
+        attendance.dropna(subset=student_day)
+        .select(*student_day, record)
+        .groupBy(student_day)
+        .agg(F.min("record").alias("first"), F.max("record").alias("last"))
+    )
+    first, last = F.col("first"), F.col("last")
+    return days.where(first["att_oid"] != last["att_oid"]).select(
+        *student_day,
+        first["att_oid"].alias("first_att_oid"),
+        last["att_oid"].alias("last_att_oid"),
+        last["att_last_modified"].alias("corrected_at"),
+        differing_fields(first, last, CORRECTABLE_COLUMNS).alias("changed_columns"),
+    )
+
+
 def absences_by_month(
     attendance: DataFrame,
     student: DataFrame,
@@ -37,9 +69,11 @@ def absences_by_month(
     online = as_ranges(online_memberships(student_school, school, school_pattern)).select(
         F.col("ssk_std_oid").alias("std_oid"), "start", "end"
     )
-    absences = mark_covered(confirmed_absences(attendance), online, ["std_oid"], "att_date", "isidore")
-    per_student = absences.groupBy("std_oid", month_of("att_date").alias("month"), "isidore").agg(
-        F.count("*").alias("n_absences"), F.sum("att_portion_absent").alias("days_absent")
+    per_student = (
+        confirmed_absences(attendance)
+        .transform(mark_covered, online, keys=["std_oid"], day="att_date", name="isidore")
+        .groupBy("std_oid", month_of("att_date").alias("month"), "isidore")
+        .agg(F.count("*").alias("n_absences"), F.sum("att_portion_absent").alias("days_absent"))
     )
     return (
         per_student.join(student.select("std_oid", "std_skl_oid"), "std_oid")

@@ -10,6 +10,7 @@ from rollbook.operators.date_ranges import clip_ranges
 from rollbook.operators.filters import day_or_today
 from rollbook.operators.joins import mark_matches
 from rollbook.students.enrichment import ARRIVAL_STATUS
+from rollbook.students.enrollment import build_spells
 from rollbook.students.rules import (
     EnrichmentSettings,
     as_ranges,
@@ -116,3 +117,30 @@ def online_flag_history(
         )
     )
     return student.select("std_oid").join(qualified, "std_oid", "left").fillna({"stale": False})
+
+
+def find_home_school_conflicts(
+    student: DataFrame, student_school: DataFrame, enrollment: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """The active students whose home school the other two tables do not bear out on a day.
+
+    The three tables are refreshed at different cadences, and enrichment trusts them to agree. A
+    student is listed unless they are both `enrolled` at the home school, by its entries and
+    withdrawals, and a `member` of it. Here a membership with no end date counts as still open.
+    """
+    day = day_or_today(as_of)
+    stays = build_spells(enrollment.where(F.col("enr_date") <= day)).where("exit_date IS NULL")
+    memberships = student_school.where(
+        day.between(F.col("ssk_start_date"), F.coalesce("ssk_end_date", day))
+    )
+
+    def at_home_school(prefix: str) -> dict[str, str]:
+        return {"std_oid": f"{prefix}_std_oid", "std_skl_oid": f"{prefix}_skl_oid"}
+
+    return (
+        student.where(is_active_student())
+        .select("std_oid", "std_skl_oid")
+        .transform(mark_matches, stays, at_home_school("enr"), "enrolled")
+        .transform(mark_matches, memberships, at_home_school("ssk"), "member")
+        .where(~(F.col("enrolled") & F.col("member")))
+    )

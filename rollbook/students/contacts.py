@@ -17,7 +17,8 @@ def build_contact_lists(
     Contacts rank by their best priority, those without one last, and then by key. An address that
     two contacts share is listed once, at its first place.
     """
-    addresses = person.select("psn_oid", fold_or_null(F.ltrim(exact("psn_email_01"))).alias("email"))
+    email = fold_or_null(F.ltrim(exact("psn_email_01")))
+    addresses = person.select("psn_oid", email.alias("email"))
     links = student_contact.groupBy(F.col("ctj_std_oid").alias("std_oid"), "ctj_psn_oid").agg(
         F.min("ctj_priority").alias("priority")
     )
@@ -52,7 +53,8 @@ def find_households(student: DataFrame, student_contact: DataFrame) -> DataFrame
     shared = connected_components(edges_by_shared_value(links, "std_oid", "adult"))
 
     # All students of an adult are in one household, so each adult is counted through just one.
-    adults = links.groupBy("adult").agg(F.min("std_oid").alias("std_oid")).groupBy("std_oid").count()
+    counted_through = links.groupBy("adult").agg(F.min("std_oid").alias("std_oid"))
+    adults = counted_through.groupBy("std_oid").count()
     members = (
         students.join(shared.withColumnRenamed("node", "std_oid"), "std_oid", "left")
         .withColumn("household_id", F.coalesce("component", "std_oid"))

@@ -43,10 +43,10 @@ def read_custom_fields(student: DataFrame, dictionary: DataDictionary) -> DataFr
     }
     value_type = F.col("config.value_type")
     typed = {name: F.when(value_type == kind, value) for kind, (name, value) in readings.items()}
-    valid = F.coalesce(
-        *(F.when(value_type == kind, F.col(name).isNotNull()) for kind, (name, _) in readings.items()),
-        F.lit(True),
-    )
+    verdicts = [
+        F.when(value_type == kind, F.col(name).isNotNull()) for kind, (name, _) in readings.items()
+    ]
+    valid = F.coalesce(*verdicts, F.lit(True))
     return cells.withColumns(typed).select(
         "std_oid",
         F.col("column_name").alias("source_column"),

@@ -23,7 +23,9 @@ def build_spells(enrollment: DataFrame) -> DataFrame:
         .where(is_entry | text_equals("enr_type", WITHDRAWAL))
         .select(*keys, "enr_date", "enr_oid", "enr_code", F.when(is_entry, True).alias("enrolled"))
     )
-    spells = state_periods(events, keys, ["enr_date", "enr_oid"], "enrolled", ["enr_date", "enr_code"])
+    spells = state_periods(
+        events, keys, ["enr_date", "enr_oid"], "enrolled", closing_columns=["enr_date", "enr_code"]
+    )
     return spells.select(
         *keys,
         F.col("period_no").cast("int").alias("spell_no"),

@@ -23,7 +23,8 @@ def members_per_day(
         .select(F.col("ssk_skl_oid").alias("skl_oid"), "ssk_std_oid", "start", "end")
         .dropna()
     )
-    stays = disjoint_ranges(clip_ranges(memberships, first_day, last_day), ["skl_oid", "ssk_std_oid"])
+    in_span = clip_ranges(memberships, first_day, last_day)
+    stays = disjoint_ranges(in_span, ["skl_oid", "ssk_std_oid"])
     counts = count_per_day(stays, school.select("skl_oid"), first_day, last_day)
     return counts.withColumnRenamed("n_ranges", "n_students")
 

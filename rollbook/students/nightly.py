@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.names import canonical_name
 from rollbook.replication.loader import Loader
 from rollbook.replication.replica import SOURCE_COLUMNS, read_with_source_names, source_columns
 from rollbook.sources import MissingTableError
@@ -19,9 +20,11 @@ from rollbook.students.view import student_view
 
 def for_enrichment(loader: Loader, extracted_at: datetime | None = None) -> Loader:
     """A loader that stores students in their fixed layout and keeps all that enrichment reads."""
-    keep = {table: (*columns, *loader.keep.get(table, ())) for table, columns in INPUT_COLUMNS.items()}
-    views = {"student": partial(student_view, extracted_at=extracted_at)}
-    return replace(loader, keep={**loader.keep, **keep}, views={**loader.views, **views})
+    keep = {canonical_name(table): list(columns) for table, columns in loader.keep.items()}
+    for table, columns in INPUT_COLUMNS.items():
+        keep.setdefault(canonical_name(table), []).extend(columns)
+    views = {**loader.views, "student": partial(student_view, extracted_at=extracted_at)}
+    return replace(loader, keep=keep, views=views)
 
 
 def publish_enriched_students(store: Store, settings: EnrichmentSettings) -> Snapshot:
@@ -34,7 +37,8 @@ def publish_enriched_students(store: Store, settings: EnrichmentSettings) -> Sna
     tables = StudentTables.read(lambda table: read_with_source_names(store, replicas[table]))
     enriched = enrich_students(tables, settings)
     labels = dict(zip(source_columns(replicas["student"]), replicas["student"].schema.names))
-    staged = store.stage(ENRICHED_TABLE, enriched.toDF(*(labels.get(c, c) for c in enriched.columns)))
+    labelled = enriched.toDF(*(labels.get(name, name) for name in enriched.columns))
+    staged = store.stage(ENRICHED_TABLE, labelled)
     return store.publish(staged.with_notes({SOURCE_COLUMNS: enriched.columns}))
 
 

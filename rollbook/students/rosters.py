@@ -76,7 +76,11 @@ def count_students(
     )
     # A rollup of no rows has no grand total, so a row that counts nobody is added to ensure one.
     nobody = local_frame(student.sparkSession, [(0,)], "n_students bigint")
-    level = F.array(F.lit("grade"), F.lit("school"), F.lit("district"))[F.bit_count(F.grouping_id())]
+    level = (
+        F.when(F.grouping("std_skl_oid") == 1, "district")
+        .when(F.grouping("grade") == 1, "school")
+        .otherwise("grade")
+    )
     return (
         per_grade.unionByName(nobody, allowMissingColumns=True)
         .rollup("std_skl_oid", "grade")
