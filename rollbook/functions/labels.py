@@ -3,14 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.names import KEY_MARKER, as_column, canonical_names
+from rollbook.functions.names import KEY_MARKER, as_column
+from rollbook.functions.text import fold
 
 # A label that asks a question names a yes/no column.
 QUESTION_PREFIX = "IS_"
 # Custom fields that nobody has named carry labels such as "FieldA 004".
-GENERIC_LABEL_PREFIX = "FIELD"
+GENERIC_LABEL_PREFIX = "field"
 # Labels that say less than the physical name does.
-UNINFORMATIVE_LABELS = ("", "ID")
+UNINFORMATIVE_LABELS = ("", "id")
 
 
 def clean_label(label: Column | str) -> Column:
@@ -26,7 +27,7 @@ def clean_label(label: Column | str) -> Column:
 
 def is_descriptive(label: Column | str) -> Column:
     """Whether a label is worth renaming a column for. Keys keep their names. Never null."""
-    name = canonical_names(label)
+    name = fold(label)
     unfit = (
         name.isin(*UNINFORMATIVE_LABELS)
         | name.startswith(GENERIC_LABEL_PREFIX)

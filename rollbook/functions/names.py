@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The source system marks its opaque keys ("object ids") with these letters in the name.
-KEY_MARKER = "OID"
+KEY_MARKER = "oid"
 
 
 def canonical_name(name: str) -> str:
@@ -19,7 +19,7 @@ def canonical_names(names: Column | str) -> Column:
 
 def is_key_name(name: str, marker: str = KEY_MARKER) -> bool:
     """Whether a column counts as a key. The marker may stand anywhere, even inside a word."""
-    return marker.upper() in name.upper()
+    return marker.lower() in name.lower()
 
 
 def quote(name: str) -> str:

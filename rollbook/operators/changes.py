@@ -11,6 +11,7 @@ from rollbook.functions.names import as_column
 from rollbook.functions.structs import differing_fields
 from rollbook.functions.text import exact
 from rollbook.operators.history import latest_per_key, state_periods
+from rollbook.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class ChangeLog:
 
 def apply_changes(table: DataFrame, changes: DataFrame, log: ChangeLog) -> DataFrame:
     """The table after all changes. Rows of keys that have no change stay as they are."""
-    untouched = table.join(pick(changes, [log.key]).distinct(), log.key, "left_anti")
+    untouched = lookup_join(table, pick(changes, [log.key]).distinct(), [log.key], "left_anti")
     written = log.latest(changes, table.columns).where(~log.is_delete())
     return pick(written, table.columns).unionByName(untouched)
 
@@ -78,7 +79,7 @@ def net_changes(table: DataFrame, changes: DataFrame, log: ChangeLog) -> DataFra
 
     Only keys in the log can differ, so only their rows are compared.
     """
-    touched = table.join(pick(changes, [log.key]).distinct(), log.key, "left_semi")
+    touched = lookup_join(table, pick(changes, [log.key]).distinct(), [log.key], "left_semi")
     written = log.latest(changes, table.columns).where(~log.is_delete())
     return compare_rows(touched, written, log.key).where(F.col("change") != "same")
 

@@ -49,8 +49,8 @@ def replicate_person(spark: SparkSession, folder: str) -> DataFrame:
     loader = trial_loader(spark, folder)
     loader.load("person")
     replica = loader.store.read("person")
-    key, *others = replica.columns
-    return filled_cells(replica, others, [key]).toDF("psn_oid", "column_name", "value")
+    others = replica.columns[1:]
+    return filled_cells(replica.toDF("psn_oid", *others), others, keys=["psn_oid"])
 
 
 REPLICATE_PERSON_SQL = f"""

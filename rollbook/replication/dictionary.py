@@ -108,13 +108,17 @@ def rename_from_dictionary(
     A column keeps its physical name if the new one is taken: by another column, by an earlier
     column's new name, or by one of `reserved`, such as the columns that a replica leaves out.
     """
-    taken = {canonical_name(name) for name in (*df.columns, *reserved)}
+
+    def folded(name: str) -> str:
+        return name.rstrip(" ").lower()
+
+    taken = {folded(name) for name in (*df.columns, *reserved)}
     names = []
     for column in df.columns:
         name = rule_for(column, rules).new_name or column
-        if canonical_name(name) in taken and canonical_name(name) != canonical_name(column):
+        if folded(name) in taken and folded(name) != folded(column):
             name = column
-        taken.add(canonical_name(name))
+        taken.add(folded(name))
         names.append(name)
     return df.toDF(*names)
 

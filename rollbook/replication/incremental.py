@@ -1,8 +1,9 @@
 """Refreshes that write less than the whole table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.frames import union_all
@@ -56,7 +57,7 @@ def reload_changed_months(
     """
     dated = _with_month(rows, day)
     entered = dated.where(as_column(modified) >= local_time(since))
-    return _reload_months(store, table, dated, entered)
+    return _reload_months(store, table, dated, day, entered)
 
 
 def repair_months(store: Store, table: str, rows: DataFrame, day: str) -> list[str]:
@@ -75,7 +76,7 @@ def repair_months(store: Store, table: str, rows: DataFrame, day: str) -> list[s
     )
     differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("hash")) != 0)
     drifted = both.groupBy(MONTH).agg(differs.alias("differs")).where("differs")
-    return _reload_months(store, table, dated, drifted)
+    return _reload_months(store, table, dated, day, drifted)
 
 
 class ChangeReplica:
@@ -112,14 +113,27 @@ class ChangeReplica:
         return rows if include_deleted else rows.where(~F.col("deleted")).drop("deleted")
 
 
-def _reload_months(store: Store, table: str, dated: DataFrame, changed: DataFrame) -> list[str]:
+def _reload_months(
+    store: Store, table: str, dated: DataFrame, day: str, changed: DataFrame
+) -> list[str]:
     months = sorted(row[MONTH] for row in changed.select(MONTH).distinct().collect())
     if months:
-        reloaded = _for_month_folders(dated.where(F.col(MONTH).isin(months)))
+        reloaded = _for_month_folders(dated.where(_in_months(as_column(day), months)))
         store.publish(store.stage_partitions(store.snapshot(table), reloaded, cleared=months))
     return months
 
 
+def _in_months(day: Column, months: Sequence[str]) -> Column:
+    """A condition made of date ranges, which a source can answer from its index or statistics."""
+    if len(months) > 1:
+        middle = len(months) // 2
+        return _in_months(day, months[:middle]) | _in_months(day, months[middle:])
+    if months[0] == NO_MONTH:
+        return day.isNull()
+    first_day = F.lit(f"{months[0]}-01").cast("date")
+    return day.between(first_day, F.last_day(first_day))
+
+
 def _with_month(rows: DataFrame, day: str) -> DataFrame:
     if MONTH in map(str.lower, rows.columns):
         raise ValueError(f"The table already has a column {MONTH!r}.")

@@ -134,7 +134,7 @@ class Loader:
             stored = self.store.find(table) if only_changed_columns else None
             if stored and set(source_columns(stored)) == set(replica.source_columns):
                 return _Outcome("kept", stored)
-            rows = replica.rows if limit is None else replica.rows.limit(limit)
+            rows = replica.rows if limit is None else _any_rows(replica.rows, limit)
             notes = {SOURCE_COLUMNS: replica.source_columns, "run_id": run_id, "attempt": attempt}
             return _Outcome("loaded", self._write(table, rows, notes))
 
@@ -173,6 +173,11 @@ class Loader:
         return local_frame(self.store.spark, rows, REPORT_SCHEMA)
 
 
+def _any_rows(df: DataFrame, n: int) -> DataFrame:
+    """Read partitions in turn and stop after `n` rows. A plain limit would open all of them."""
+    return df.coalesce(1).limit(n)
+
+
 def _entry(mapping: Mapping[str, Any], name: str) -> Any:
     """The value for a name that may differ from its key in case or trailing spaces."""
     return {canonical_name(key): value for key, value in mapping.items()}.get(canonical_name(name))

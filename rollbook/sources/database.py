@@ -29,7 +29,10 @@ class DatabaseSource(Source):
     A table is read over `slices` connections, each taking a range of its first column, or of the
     text or integer column that `slice_columns` names for it. That should be an indexed key. The
     database picks the cuts itself, so slices are even and follow its own collation. `options` go
-    to Spark's JDBC reader: `user`, `password`, `driver` and so on.
+    to Spark's JDBC reader: `user`, `password` and so on.
+
+    Each slice is a transaction of its own. For a consistent copy of a table that is being edited,
+    read from a snapshot of the database.
     """
 
     def __init__(

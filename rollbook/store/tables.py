@@ -124,8 +124,8 @@ class Store:
         if not current.partition_by:
             raise ValueError(f"{current.table} has no partitions.")
         added = self.stage(current.table, conform(df, current), current.partition_by).folders
-        replaced = {*cleared, *map(_partition_value, added)}
-        kept = [path for path in current.folders if _partition_value(path) not in replaced]
+        replaced = {*cleared, *map(partition_value, added)}
+        kept = [path for path in current.folders if partition_value(path) not in replaced]
         return replace(current, folders=kept + added)
 
     def stage_compacted(self, current: Snapshot, n_folders: int) -> Snapshot:
@@ -170,6 +170,8 @@ class Store:
         return [self.folder.url(path) for path in folders if path not in used]
 
     def _scan(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().to(snapshot.schema.toNullable())
         reader = self.spark.read.schema(snapshot.schema)
         urls = [self.folder.url(path) for path in folders]
         if not snapshot.partition_by:
@@ -206,6 +208,11 @@ def table_folder(table: str) -> str:
     return f"{readable}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
+def partition_value(folder: str) -> str:
+    """The value for which a partitioned table's folder holds the rows."""
+    return unquote(folder.rpartition("=")[2])
+
+
 def conform(df: DataFrame, snapshot: Snapshot) -> DataFrame:
     """`df` in the column order of a stored table, whose columns and types it must have."""
     given = {field.name: field.dataType.simpleString() for field in df.schema}
@@ -234,7 +241,3 @@ def apply_patches(
 
 def _log_file(folder: str, version: int) -> str:
     return f"{folder}/log/{version:010}.json"
-
-
-def _partition_value(path: str) -> str:
-    return unquote(path.rpartition("=")[2])

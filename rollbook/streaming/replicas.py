@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +14,7 @@ from rollbook.replication.incremental import ChangeReplica
 from rollbook.replication.replica import SOURCE_COLUMNS, shape_replica
 from rollbook.store import KeyedTable, Store
 from rollbook.streaming.feed import Feed, start_appending, start_updating
+from rollbook.streaming.repeats import first_per_key
 
 
 def replicate_new_rows(
@@ -26,7 +26,7 @@ def replicate_new_rows(
 ) -> StreamingQuery:
     """Append arriving rows to a replica shaped as the loader would, each key exactly once."""
     rules = collect_rules(dictionary, [table]).get(canonical_name(table))
-    unseen = feed.read(store.spark).dropDuplicates(feed.schema.names[:1])
+    unseen = first_per_key(feed.read(store.spark), feed.schema.names[0])
     rows, source_columns = shape_replica(unseen, rules, keep)
     return start_appending(rows, feed, store, table, {SOURCE_COLUMNS: source_columns})
 
@@ -46,9 +46,9 @@ def count_changes_by_hour(feed: Feed, store: Store, table: str, log: ChangeLog)
     an hour afterwards.
     """
     changed, received = as_column(log.changed_at), as_column(log.received_at)
-    hours: DataFrame = (
-        pick(feed.read(store.spark), [log.sequence, log.operation, log.changed_at, log.received_at])
-        .dropDuplicates([log.sequence])
+    needed = [log.sequence, log.operation, log.changed_at, log.received_at]
+    hours = (
+        first_per_key(pick(feed.read(store.spark), needed), log.sequence)
         .groupBy(hour_start(changed).alias("hour_start"))
         .agg(
             F.count("*").alias("n_changes"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.history import latest_per_key
 from rollbook.store import KeyedTable, Store
 from rollbook.streaming.feed import Feed, start_appending, start_updating
+from rollbook.streaming.repeats import first_per_key
 from rollbook.students.enrichment import PERSON_DETAILS, update_details
 from rollbook.students.rules import (
     EnrichmentSettings,
@@ -59,12 +60,12 @@ def follow_arrival_status(
         )
     )
     statuses = KeyedTable(store, table)
-    schema = events.drop("std_skl_oid").schema
-    statuses.create_if_missing(schema, key="std_oid", order_by=["enr_date", "enr_oid"])
+    keys, order = ["std_oid", "std_skl_oid"], ["enr_date", "enr_oid"]
+    statuses.create_if_missing(events.drop("std_skl_oid").schema, "std_oid", order)
     active = student.where(is_active_student())
 
     def update(batch: DataFrame, _: int) -> None:
-        at_home_school = lookup_join(batch, active, ["std_oid", "std_skl_oid"], "left_semi")
+        at_home_school = latest_per_key(batch, keys, order).join(active, keys, "left_semi")
         statuses.merge(at_home_school.drop("std_skl_oid"))
 
     return start_updating(events, feed, store, table, update)
@@ -82,8 +83,8 @@ def announce_online_members(
     newly_flagged = (
         current_online_memberships(feed.read(store.spark), school, settings)
         .select(F.col("ssk_std_oid").alias("std_oid"))
+        .transform(first_per_key, "std_oid")
         .join(student.select("std_oid", "std_skl_oid"), "std_oid")
-        .dropDuplicates(["std_oid"])
         .withColumn("isidore", F.lit(1))
     )
     return start_appending(newly_flagged, feed, store, table)
