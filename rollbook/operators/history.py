@@ -28,6 +28,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return pick(grouped.select("*", "_latest.*"), df.columns)
 
 
+def merge_latest(
+    rows: DataFrame, updates: DataFrame, key: str, order_by: Sequence[str]
+) -> DataFrame:
+    """`latest_per_key` over both inputs, where `rows` is large and holds each key once.
+
+    `rows` is not aggregated. It only loses the rows that an update beats, and if the updates are
+    small enough to broadcast, it is not shuffled either.
+    """
+    order = F.struct(*map(as_column, order_by))
+    same_key = as_column(key) == F.col("_rival_key")
+
+    def rivals(df: DataFrame) -> DataFrame:
+        return df.select(as_column(key).alias("_rival_key"), order.alias("_rival"))
+
+    contested = rivals(rows).join(updates, same_key, "left_semi")
+    kept = rows.join(rivals(updates), same_key & (F.col("_rival") > order), "left_anti")
+    newer = updates.join(contested, same_key & (F.col("_rival") >= order), "left_anti")
+    return kept.unionByName(latest_per_key(newer, [key], order_by))
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

@@ -20,8 +20,8 @@ from rollbook.scratch import materialize_with_totals
 _MERGE_GROUP = "spark_partition_id() % 512 AS merge_group"
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# Quantiles are off by at most one part in this many of a group's rows.
-_QUANTILE_ACCURACY = 2_000
+# A quantile sketch of this size misses a rank by less than 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 4096
 # With this many sampled keys in each range, its size has a standard error of 1.25%.
 _SAMPLED_PER_RANGE = 6_400
 
@@ -65,18 +65,26 @@ def estimate_lags(
 ) -> DataFrame:
     """For each value of `by`: how many seconds after the start of `day` rows were `entered`."""
     lags = df.select(as_column(by), seconds_since(as_column(day), as_column(entered)).alias("lag"))
-    shares = [percentile / 100 for percentile in percentiles]
     summary = (
         lags.dropna(subset="lag")
-        .groupBy(as_column(by))
+        .groupBy(as_column(by), F.expr(_MERGE_GROUP))
         .agg(
             F.count("*").alias("n_rows"),
             F.max("lag").alias("max_lag"),
-            F.percentile_approx("lag", shares, _QUANTILE_ACCURACY).alias("lags"),
+            F.kll_sketch_agg_bigint("lag", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy(as_column(by))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max("max_lag").alias("max_lag"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    named = {f"lag_p{percentile}": F.col("lags")[i] for i, percentile in enumerate(percentiles)}
-    return summary.withColumns(named).drop("lags")
+    quantiles = {
+        f"lag_p{percentile}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percentile / 100))
+        for percentile in percentiles
+    }
+    return summary.withColumns(quantiles).drop("sketch")
 
 
 def find_frequent_values(

@@ -10,6 +10,7 @@ from rollbook.frames import union_all
 from rollbook.functions.names import as_column, quote
 from rollbook.functions.times import local_time, month_of
 from rollbook.operators.changes import ChangeLog
+from rollbook.replication.replica import SOURCE_COLUMNS, source_columns
 from rollbook.store import KeyedTable, Snapshot, Store
 
 RUN_NO = "run_no"
@@ -83,34 +84,49 @@ class ChangeReplica:
     """A replica that is kept current by merging a change log, in any order and as often as need be.
 
     Each row records `last_seq`, the change that decided it. A deleted key stays behind as a row
-    with `deleted` set and no values, so that an older change cannot bring it back.
+    with `deleted` set and no values, so that an older change cannot bring it back. Readers of the
+    store do not see such rows.
     """
 
     def __init__(self, store: Store, table: str, log: ChangeLog) -> None:
-        self.stored = KeyedTable(store, table)
+        self.store = store
+        self.table = table
         self._log = log
 
-    def create(self, rows: DataFrame) -> None:
-        """Start from a full extract, which is older than every change."""
+    def create(self, rows: DataFrame, physical_names: Sequence[str] | None = None) -> None:
+        """Start from a full extract, which is older than every change.
+
+        If its columns have been renamed, `physical_names` tells what the log calls them. So this
+        takes the two parts of what `shape_replica` returns.
+        """
+        names = list(physical_names or rows.columns)
+        key = rows.columns[names.index(self._log.key)]
         state = {"deleted": F.lit(False), "last_seq": F.lit(None).cast("long")}
-        initial = rows.dropDuplicates([self._log.key]).withColumns(state)
-        self.stored.create(initial, self._log.key, ["last_seq"])
+        KeyedTable(self.store, self.table).create(
+            rows.dropDuplicates([key]).withColumns(state),
+            key,
+            order_by=["last_seq"],
+            deleted_flag="deleted",
+            notes={SOURCE_COLUMNS: [*names, *state]},
+        )
 
     def merge(self, changes: DataFrame) -> None:
-        log = self._log
-        values = self.stored.read().drop(log.key, "deleted", "last_seq").columns
-        self.stored.merge(
-            changes.select(
-                as_column(log.key),
-                *(F.when(~log.is_delete(), as_column(name)).alias(name) for name in values),
-                log.is_delete().alias("deleted"),
-                as_column(log.sequence).cast("long").alias("last_seq"),
-            )
-        )
+        log, stored = self._log, self.store.snapshot(self.table)
+        always = {
+            log.key: as_column(log.key),
+            "deleted": log.is_delete(),
+            "last_seq": as_column(log.sequence),
+        }
+        values = [
+            always[name] if name in always else F.when(~always["deleted"], as_column(name))
+            for name in source_columns(stored)
+        ]
+        rows = changes.select(values).toDF(*stored.schema.names).to(stored.schema.toNullable())
+        KeyedTable(self.store, self.table).merge(rows)
 
     def read(self, include_deleted: bool = False) -> DataFrame:
-        rows = self.stored.read()
-        return rows if include_deleted else rows.where(~F.col("deleted")).drop("deleted")
+        rows = self.store.read(self.table, include_deleted)
+        return rows if include_deleted else rows.drop("deleted")
 
 
 def _reload_months(

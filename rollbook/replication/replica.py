@@ -1,6 +1,6 @@
 """The shape of a replica: active columns, case-insensitive text and dictionary names."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -66,25 +66,24 @@ def list_stored_columns(store: Store) -> DataFrame:
 
 def rename_stored_columns(store: Store, table: str, dictionary: DataDictionary) -> bool:
     """Give a stored table's columns their current dictionary names. Tells whether any changed."""
-    snapshot = store.snapshot(table)
     rules = collect_rules(dictionary, [table]).get(canonical_name(table))
-    renamed = rename_from_dictionary(read_with_source_names(store, snapshot), rules)
-    return _rewrite_if_changed(store, snapshot, renamed)
+    return _reshape(store, store.snapshot(table), lambda rows: rename_from_dictionary(rows, rules))
 
 
 def convert_stored_collation(store: Store, table: str) -> bool:
     """Make a stored table's non-key text ignore case. Tells whether any column needed it."""
     snapshot = store.snapshot(table)
-    converted = normalize_collation(read_with_source_names(store, snapshot))
-    return _rewrite_if_changed(store, snapshot, converted.toDF(*snapshot.schema.names))
+    names = snapshot.schema.names
+    return _reshape(store, snapshot, lambda rows: normalize_collation(rows).toDF(*names))
 
 
 def _replicas(store: Store) -> list[Snapshot]:
     return [snapshot for snapshot in store.snapshots() if SOURCE_COLUMNS in snapshot.notes]
 
 
-def _rewrite_if_changed(store: Store, snapshot: Snapshot, rows: DataFrame) -> bool:
-    """Store the same rows under other column names or types, keeping the table's layout."""
+def _reshape(store: Store, snapshot: Snapshot, shape: Callable[[DataFrame], DataFrame]) -> bool:
+    """Rewrite a table if `shape`, given it under its physical names, alters any name or type."""
+    rows = shape(store.read(snapshot, include_deleted=True).toDF(*source_columns(snapshot)))
     if rows.schema.simpleString() == snapshot.schema.simpleString():
         return False
     new_name = dict(zip(snapshot.schema.names, rows.columns)).get
@@ -93,6 +92,7 @@ def _rewrite_if_changed(store: Store, snapshot: Snapshot, rows: DataFrame) -> bo
         notes=snapshot.notes | {SOURCE_COLUMNS: source_columns(snapshot)},
         key=new_name(snapshot.key),
         order_by=[new_name(name) for name in snapshot.order_by],
+        deleted_flag=new_name(snapshot.deleted_flag),
         version=snapshot.version,
     )
     store.publish(rewritten)

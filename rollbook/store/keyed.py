@@ -1,43 +1,52 @@
 """Stored tables that take updates by key."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rollbook.operators.history import latest_per_key
 from rollbook.store.snapshot import Snapshot
-from rollbook.store.tables import Store, apply_patches, conform
+from rollbook.store.tables import Store, conform
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key: of all rows ever merged, the greatest in `order_by`.
 
     That rule gives the same table whatever the order of the batches and however often they are
     replayed. A merge writes only its batch, as a patch that readers apply. The table is rewritten
-    once patches reach `max_patch_share` of its size, so the cost of merging follows the changes
-    and not the table. Short of that, more than `max_patches` patches are folded into one.
+    once patches exceed both `min_patch_bytes` and `max_patch_share` of its size, so the cost of
+    merging follows the changes and not the table. Short of that, more than `max_patches` patches
+    are folded into one.
     """
 
-    def __init__(
-        self, store: Store, table: str, max_patch_share: float = 0.25, max_patches: int = 16
-    ) -> None:
-        self.store = store
-        self.table = table
-        self._max_patch_share = max_patch_share
-        self._max_patches = max_patches
+    store: Store
+    table: str
+    max_patch_share: float = 0.25
+    min_patch_bytes: int = 2**20
+    max_patches: int = 16
 
     def exists(self) -> bool:
         return self.store.find(self.table) is not None
 
-    def read(self) -> DataFrame:
-        return self.store.read(self.table)
+    def create(
+        self,
+        rows: DataFrame,
+        key: str,
+        order_by: Sequence[str],
+        deleted_flag: str | None = None,
+        notes: dict[str, Any] | None = None,
+    ) -> Snapshot:
+        """Start the table afresh from `rows`, which hold each key once.
 
-    def create(self, rows: DataFrame, key: str, order_by: Sequence[str]) -> Snapshot:
-        """Start the table afresh from `rows`, which hold each key once."""
-        staged = self.store.stage(self.table, rows)
-        return self.store.publish(replace(staged, key=key, order_by=list(order_by)))
+        Rows in which the column `deleted_flag` is true take part in merges, but readers skip them.
+        """
+        staged = self.store.stage(self.table, rows).with_notes(notes or {})
+        keyed = replace(staged, key=key, order_by=list(order_by), deleted_flag=deleted_flag)
+        return self.store.publish(keyed)
 
     def create_if_missing(self, schema: StructType, key: str, order_by: Sequence[str]) -> None:
         """Start the table with no rows, unless the store has it already."""
@@ -51,27 +60,19 @@ class KeyedTable:
         if current.key is None:
             raise ValueError(f"{current.table} was not created as a keyed table.")
         rows = conform(rows, current)
-        if self._size(current.patches) > self._max_patch_share * self._size(current.folders):
-            return self._rewrite(current, rows)
         patches = current.patches
-        if len(patches) >= self._max_patches:
+        if len(patches) >= self.max_patches:
             rows, patches = rows.unionByName(self._read(current, patches)), []
         patch = self.store.stage(self.table, latest_per_key(rows, [current.key], current.order_by))
-        return self.store.publish(replace(current, patches=patches + patch.folders))
-
-    def _rewrite(self, current: Snapshot, rows: DataFrame) -> Snapshot:
-        pending = rows.unionByName(self._read(current, current.patches))
-        merged = apply_patches(
-            self._read(current, current.folders),
-            latest_per_key(pending, [current.key], current.order_by),
-            current.key,
-            current.order_by,
-        )
-        folders = self.store.stage(self.table, merged).folders
-        return self.store.publish(replace(current, folders=folders, patches=[]))
+        merged = replace(current, patches=patches + patch.folders)
+        allowed = max(self.max_patch_share * self._size(merged.folders), self.min_patch_bytes)
+        if self._size(merged.patches) > allowed:
+            whole = self.store.stage(self.table, self.store.read(merged, include_deleted=True))
+            merged = replace(merged, folders=whole.folders, patches=[])
+        return self.store.publish(merged)
 
     def _read(self, snapshot: Snapshot, folders: list[str]) -> DataFrame:
-        return self.store.read(replace(snapshot, folders=folders, patches=[]))
+        return self.store.read(replace(snapshot, folders=folders, patches=[]), include_deleted=True)
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(map(self.store.folder.size, folders))

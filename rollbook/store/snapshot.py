@@ -17,7 +17,7 @@ class Snapshot:
 
     `version` counts a table's published states from 1, and is 0 before publication. `notes` belong
     to the job that wrote the table, and are published in the same step as its rows. `key`,
-    `order_by` and `patches` are used by keyed tables only.
+    `order_by`, `deleted_flag` and `patches` are used by keyed tables only.
     """
 
     table: str
@@ -27,6 +27,7 @@ class Snapshot:
     notes: dict[str, Any] = field(default_factory=dict)
     key: str | None = None
     order_by: list[str] = field(default_factory=list)
+    deleted_flag: str | None = None
     patches: list[str] = field(default_factory=list)
     dropped: bool = False
     version: int = 0

@@ -19,13 +19,13 @@ from datetime import UTC, datetime
 from typing import Literal
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.files import Folder
 from rollbook.frames import pick
 from rollbook.functions.names import as_column, canonical_name, quote
+from rollbook.operators.history import merge_latest
 from rollbook.sources.base import MissingTableError
 from rollbook.store.snapshot import Snapshot
 
@@ -66,13 +66,18 @@ class Store:
             return snapshot
         raise MissingTableError(f"The store at {self.folder.location} has no table {table!r}.")
 
-    def read(self, table: str | Snapshot) -> DataFrame:
-        """The rows of a table as it is now, or of a snapshot. Later writes do not affect them."""
+    def read(self, table: str | Snapshot, include_deleted: bool = False) -> DataFrame:
+        """The rows of a table as it is now, or of a snapshot. Later writes do not affect them.
+
+        `include_deleted` also shows the rows by which a keyed table remembers its deleted keys.
+        """
         snapshot = self.snapshot(table) if isinstance(table, str) else table
         rows = self._scan(snapshot, snapshot.folders)
         if snapshot.patches:
             patches = self._scan(snapshot, snapshot.patches)
-            return apply_patches(rows, patches, snapshot.key, snapshot.order_by)
+            rows = merge_latest(rows, patches, snapshot.key, snapshot.order_by)
+        if snapshot.deleted_flag and not include_deleted:
+            rows = rows.where(~as_column(snapshot.deleted_flag))
         return rows
 
     def create_views(self) -> None:
@@ -111,6 +116,8 @@ class Store:
 
     def stage_append(self, current: Snapshot, df: DataFrame) -> Snapshot:
         """Stage `current` plus the rows of `df`."""
+        if current.key:
+            raise ValueError(f"{current.table} has one row per key; merge into it instead.")
         added = self.stage(current.table, conform(df, current), current.partition_by)
         return replace(current, folders=current.folders + added.folders)
 
@@ -223,21 +230,5 @@ def conform(df: DataFrame, snapshot: Snapshot) -> DataFrame:
     return df if df.columns == snapshot.schema.names else pick(df, snapshot.schema.names)
 
 
-def apply_patches(
-    rows: DataFrame, patches: DataFrame, key: str, order_by: Sequence[str]
-) -> DataFrame:
-    """Keep the greatest row of each key. Only rows of patched keys are compared.
-
-    Each write holds a key at most once, so no window here is larger than the number of writes.
-    """
-    patched = pick(patches, [key])
-    contenders = rows.join(patched, key, "left_semi").unionByName(patches)
-    descending = [as_column(name).desc() for name in order_by]
-    best_first = Window.partitionBy(as_column(key)).orderBy(descending)
-    ranked = contenders.withColumn("_rank", F.row_number().over(best_first))
-    winners = ranked.where(F.col("_rank") == 1).drop("_rank")
-    return pick(rows.join(patched, key, "left_anti").unionByName(winners), rows.columns)
-
-
 def _log_file(folder: str, version: int) -> str:
     return f"{folder}/log/{version:010}.json"

@@ -33,9 +33,9 @@ def replicate_new_rows(
 
 def replicate_changes(feed: Feed, replica: ChangeReplica) -> StreamingQuery:
     """Merge an arriving change log into a replica that has been created from a full extract."""
-    store, table = replica.stored.store, replica.stored.table
+    changes = feed.read(replica.store.spark)
     return start_updating(
-        feed.read(store.spark), feed, store, table, lambda changes, _: replica.merge(changes)
+        changes, feed, replica.store, replica.table, lambda batch, _: replica.merge(batch)
     )
 
 

@@ -6,7 +6,10 @@ import pytest
 from rollbook.operators.changes import ChangeLog, apply_changes, net_changes, version_history
 from rollbook.operators.shape import normalize_collation
 from rollbook.quality.drift import reconcile
+from rollbook.replication.dictionary import collect_rules
 from rollbook.replication.incremental import ChangeReplica
+from rollbook.replication.replica import rename_stored_columns, shape_replica
+from tests.extracts import dictionary_of
 from tests.helpers import bag, by_key, rows
 
 LOG = ChangeLog(key="oid")
@@ -92,6 +95,22 @@ def test_a_replica_ends_the_same_in_any_order_and_after_a_replay(store, table, c
     assert ("brief", None, None, True, 8) in rows(replica.read(include_deleted=True))
 
 
+def test_changes_reach_a_replica_under_its_dictionary_names(spark, store, table, changes):
+    def labelled(label: str):
+        fields = {"name": "oid", "label": "Person No."}, {"name": "name", "label": label}
+        return dictionary_of(spark, "people", *fields)
+
+    replica = ChangeReplica(store, "people", LOG)
+    replica.create(*shape_replica(table, collect_rules(labelled("Usual"), ["people"])["PEOPLE"]))
+    replica.merge(changes.where("chg_seq >= 8"))
+    rename_stored_columns(store, "people", labelled("Given name"))
+    replica.merge(changes)
+    assert rows(store.read("people").select("`Person_No.`", "Given_name")) == bag(
+        *(row[:2] for row in AFTER)
+    )
+    assert store.read("people").where("Given_name = 'ann'").count() == 4
+
+
 def test_reconcile_counts_each_key_once_under_the_sources_group(frame):
     schema = "id int, school string, note string"
     equal = (1, "a", None)

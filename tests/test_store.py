@@ -97,9 +97,10 @@ def test_tables_can_be_queried_by_name(store, spark):
 @pytest.mark.parametrize(
     ("limits", "n_patches"),
     [
-        ({"max_patch_share": 100}, 4),
-        ({"max_patch_share": 100, "max_patches": 3}, 1),
-        ({"max_patch_share": 0}, 0),
+        ({"max_patch_share": 0}, 4),
+        ({"max_patch_share": 100, "min_patch_bytes": 0}, 4),
+        ({"max_patches": 3}, 1),
+        ({"max_patch_share": 0, "min_patch_bytes": 0}, 0),
     ],
 )
 def test_compaction_does_not_change_a_keyed_table(store, frame, limits, n_patches):
@@ -108,7 +109,7 @@ def test_compaction_does_not_change_a_keyed_table(store, frame, limits, n_patche
     first = table.create(frame(schema, ("base", "a", None), ("base", "b", 9)), "k", ["version"])
     for row in [("new", "a", 2), ("stale", "a", 1), ("stale", "b", 8), (None, "A", 1)]:
         last = table.merge(frame(schema, row, row))
-    assert rows(table.read()) == bag(("new", "a", 2), ("base", "b", 9), (None, "A", 1))
+    assert rows(store.read("t")) == bag(("new", "a", 2), ("base", "b", 9), (None, "A", 1))
     assert len(last.patches) == n_patches
     assert (last.folders == first.folders) == (n_patches > 0)
 
@@ -118,10 +119,13 @@ def test_a_failed_merge_keeps_the_last_good_table(store, frame):
     table.create(frame("k int, version int", (1, 1)), "k", ["version"])
     with pytest.raises(PySparkException):
         table.merge(failing(frame("k int, version int", (1, 2))))
-    assert rows(table.read()) == bag((1, 1))
+    assert rows(store.read("t")) == bag((1, 1))
 
 
-def test_only_keyed_tables_take_merges(store, spark):
+def test_keyed_tables_take_merges_and_others_appends(store, spark):
     store.write_table("t", spark.range(1))
     with pytest.raises(ValueError, match="keyed"):
         KeyedTable(store, "t").merge(spark.range(1))
+    KeyedTable(store, "t").create(spark.range(1), "id", ["id"])
+    with pytest.raises(ValueError, match="merge"):
+        store.write_table("t", spark.range(1), "append")
