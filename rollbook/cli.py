@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.functions.lists import create_split_function
 from rollbook.replication.dictionary import DataDictionary
 from rollbook.replication.loader import Loader
 from rollbook.replication.registry import (
@@ -95,12 +96,15 @@ def _unused(store: Store, _: argparse.Namespace) -> None:
 def _sql(store: Store, args: argparse.Namespace) -> None:
     """query the stored tables by name, and show the first rows"""
     store.create_views()
+    create_split_function(store.spark)
     _show(store.spark.sql(args.query))
 
 
 def _source(store: Store, args: argparse.Namespace) -> Source:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else None
-    return open_source(store.spark, args.source, options)
+    return open_source(
+        store.spark, args.source, options=options, schema=args.jdbc_schema, slices=args.jdbc_slices
+    )
 
 
 def _loader(store: Store, args: argparse.Namespace) -> Loader:
@@ -126,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="a folder, jdbc:<url> or catalog:<name>")
     source.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
+    source.add_argument("--jdbc-schema", help="look for tables in this schema only")
+    source.add_argument("--jdbc-slices", type=int, default=8, help="connections per table")
 
     loading = argparse.ArgumentParser(add_help=False, parents=[source])
     loading.add_argument("--run-id", help="repeat a run under the same id to resume it")

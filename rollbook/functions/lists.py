@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import exact
@@ -23,6 +23,19 @@ def split_items(text: Column | str, delimiter: str | None = ",") -> Column:
     return F.split(body, re.escape(delimiter))
 
 
+def create_split_function(spark: SparkSession) -> None:
+    """Offer `split_items` to SQL, as the table function `split_list(text, delimiter)`."""
+    spark.sql(r"""
+        CREATE OR REPLACE TEMPORARY FUNCTION split_list(text STRING, delimiter STRING DEFAULT ',')
+        RETURNS TABLE (pos INT, value STRING)
+        RETURN SELECT posexplode(CASE
+            WHEN text IS NULL THEN NULL
+            WHEN coalesce(delimiter, '') = '' THEN array(text)
+            ELSE split(if(endswith(text, delimiter), left(text, len(text) - len(delimiter)), text),
+                       '\\Q' || delimiter || '\\E') END)
+    """)
+
+
 def tidy_items(text: Column | str, delimiter: str = ",") -> Column:
     """The non-empty items of a hand-typed list, trimmed and in upper case, repeats included."""
     items = F.transform(split_items(text, delimiter), lambda item: F.upper(F.trim(item)))

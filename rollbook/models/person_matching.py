@@ -109,23 +109,21 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     members = members.where(F.col("block").isNotNull())
     # Most blocks hold one record, and need not be spelled out into signatures.
     shared = materialize(members.groupBy("block").count().where(F.col("count") > 1), "blocks")
-    spellings = F.transform(
-        F.sequence(F.lit(1), F.zeroifnull(F.length("other_name")) + 1),
-        lambda position: _without_letter("other_name", position),
-    )
-    others = F.array("legal_names", "other_detail").cast("array<string>")
+    marks = F.concat(_near_spellings("other_name"), F.array("legal_names", "other_detail"))
     signatures = (
         members.join(shared, "block", "left_semi")
-        .select("psn_oid", "block", F.explode(F.array_union(spellings, others)).alias("mark"))
+        .select("psn_oid", "block", F.explode(marks).alias("mark"))
         .dropna()
         .select("psn_oid", F.xxhash64("block", "mark").alias("signature"))
     )
     return edges_by_shared_value(signatures, "psn_oid", "signature").distinct()
 
 
-def _without_letter(name: str, position: Column) -> Column:
-    """Names one typo apart become equal when each loses the right letter, or none."""
-    return F.overlay(name, F.lit(""), position, 1)
+def _near_spellings(name: str) -> Column:
+    """Hashes of a name less any one letter, or none. Names one typo apart have one in common."""
+    positions = F.sequence(F.lit(1), F.length(name) + 1)
+    hashes = F.transform(positions, lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
+    return F.coalesce(hashes, F.array())
 
 
 def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.Table.from_struct_array(pa.concat_arrays(batch.columns))
-            nodes = ends.group_by(["rank", "node"]).aggregate([])
+            nodes = ends.group_by(["rank", "node"], use_threads=False).aggregate([])
             nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
             a, b = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
             best = np.arange(len(nodes))

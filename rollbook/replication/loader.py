@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.concurrency import DEFAULT_TABLES_AT_ONCE, for_each_table
 from rollbook.frames import local_frame
-from rollbook.functions.names import canonical_name, quote
+from rollbook.functions.names import as_column, canonical_name, quote
 from rollbook.replication.dictionary import DataDictionary, TableRules, collect_rules
 from rollbook.replication.registry import DEFAULT_CADENCE, REGISTRY_TABLE, registered_tables
 from rollbook.replication.replica import SOURCE_COLUMNS, Replica, shape_replica, source_columns
@@ -83,9 +83,19 @@ class Loader:
         """Store every registered table with its final columns and no rows."""
         return self.load_top_n(0)
 
-    def load_top_n(self, n: int = 10) -> DataFrame:
-        """Store any `n` rows of every registered table, as a trial of the whole load."""
-        return self._run(self._registered(), limit=n)
+    def load_top_n(self, n: int = 10, by_key: bool = False) -> DataFrame:
+        """Store `n` rows of every registered table, as a trial of the whole load.
+
+        `by_key` takes those with the least keys, which is repeatable but reads whole tables.
+        """
+
+        def top(rows: DataFrame) -> DataFrame:
+            if by_key:
+                return rows.orderBy(as_column(rows.columns[0])).limit(n)
+            # This reads partitions in turn until it has enough; a plain limit would open them all.
+            return rows.coalesce(1).limit(n)
+
+        return self._run(self._registered(), choose_rows=top)
 
     def load_group(self, name: str, run_id: str | None = None) -> DataFrame:
         """Load the tables of one of `groups`."""
@@ -115,7 +125,7 @@ class Loader:
         self,
         tables: Iterable[str],
         run_id: str | None = None,
-        limit: int | None = None,
+        choose_rows: Transform = lambda rows: rows,
         only_changed_columns: bool = False,
     ) -> DataFrame:
         names = sorted({canonical_name(table) for table in tables} - {""})
@@ -134,9 +144,8 @@ class Loader:
             stored = self.store.find(table) if only_changed_columns else None
             if stored and set(source_columns(stored)) == set(replica.source_columns):
                 return _Outcome("kept", stored)
-            rows = replica.rows if limit is None else _any_rows(replica.rows, limit)
             notes = {SOURCE_COLUMNS: replica.source_columns, "run_id": run_id, "attempt": attempt}
-            return _Outcome("loaded", self._write(table, rows, notes))
+            return _Outcome("loaded", self._write(table, choose_rows(replica.rows), notes))
 
         outcomes = for_each_table(self.store.spark, names, load_table, self.tables_at_once)
         return self._report(outcomes)
@@ -173,11 +182,6 @@ class Loader:
         return local_frame(self.store.spark, rows, REPORT_SCHEMA)
 
 
-def _any_rows(df: DataFrame, n: int) -> DataFrame:
-    """Read partitions in turn and stop after `n` rows. A plain limit would open all of them."""
-    return df.coalesce(1).limit(n)
-
-
 def _entry(mapping: Mapping[str, Any], name: str) -> Any:
     """The value for a name that may differ from its key in case or trailing spaces."""
     return {canonical_name(key): value for key, value in mapping.items()}.get(canonical_name(name))

@@ -5,14 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Before a query runs, Spark guesses a column's size as an even share of its files. For the keys of
+# a wide, sparse table that is far too little. So it may broadcast only tiny tables on that guess,
+# and others once it has measured them.
+_BROADCAST_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -21,7 +27,11 @@ def build_session(
     builder = SparkSession.builder.appName("rollbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    if all(spark.conf.get(name, None) is None for name in _BROADCAST_LIMITS):
+        for name, value in _BROADCAST_LIMITS.items():
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

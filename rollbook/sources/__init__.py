@@ -1,7 +1,5 @@
 """Where tables are copied from: a database, a folder of parquet extracts or a Spark catalog."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.base import MissingTableError, Source
@@ -20,12 +18,13 @@ __all__ = [
 ]
 
 
-def open_source(
-    spark: SparkSession, address: str, jdbc_options: Mapping[str, str] | None = None
-) -> Source:
-    """The source at `jdbc:<url>`, at `catalog:<database>`, or else in the folder `address`."""
+def open_source(spark: SparkSession, address: str, **database_settings) -> Source:
+    """The source at `jdbc:<url>`, at `catalog:<database>`, or else in the folder `address`.
+
+    `database_settings` are those of `DatabaseSource`, and apply to a JDBC address only.
+    """
     if address.startswith("jdbc:"):
-        return DatabaseSource(spark, address, options=jdbc_options)
+        return DatabaseSource(spark, address, **database_settings)
     if address.startswith("catalog:"):
         return CatalogSource(spark, address.removeprefix("catalog:"))
     return ParquetSource(spark, address)

@@ -14,6 +14,7 @@ from rollbook.operators.hot_groups import MIN_ROWS_SETTING
 AS_IF_LARGE = {
     MIN_ROWS_SETTING: "10",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
 }

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
 from rollbook.functions.labels import clean_label, is_descriptive
-from rollbook.functions.lists import split_items
+from rollbook.functions.lists import create_split_function, split_items
 from rollbook.functions.names import quote, string_literal
 from rollbook.functions.parsing import parse_flag, parse_strictly
 from rollbook.functions.text import text_equals, text_like
 from rollbook.functions.times import hour_start, seconds_since
 from rollbook.session import temporary_settings
+from tests.helpers import rows
 
 
 @pytest.fixture
@@ -90,6 +91,16 @@ def test_split_without_a_delimiter_gives_the_whole_text(check, delimiter):
     check(lambda text: split_items(text, delimiter), {"a,b": ["a,b"], None: None})
 
 
+@pytest.mark.parametrize("delimiter", [",", "\\", "x", "", None])
+def test_sql_splits_as_python_does(spark, frame, delimiter):
+    texts = [None, "", ",", "a,,b,", "a\\b\\", "axbXc"]
+    lists = frame("text string collate UTF8_LCASE", *((text,) for text in texts))
+    lists = lists.withColumn("delimiter", F.lit(delimiter).cast("string"))
+    create_split_function(spark)
+    in_sql = spark.sql("SELECT text, s.* FROM {t}, LATERAL split_list(text, delimiter) s", t=lists)
+    assert rows(in_sql) == rows(lists.select("text", F.posexplode(split_items("text", delimiter))))
+
+
 def test_split_rejects_a_longer_delimiter(spark):
     with pytest.raises(ValueError, match="one character"):
         split_items("list", "::")

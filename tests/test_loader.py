@@ -95,6 +95,12 @@ def test_load_requests(loader, request_text, expected):
     assert stored == {"REPLICATION_REGISTRY": 6} | {t: n for t, n in expected if n is not None}
 
 
+def test_a_repeatable_trial_takes_the_least_keys(spark, loader):
+    descending = FrameSource(alpha=spark.range(12, 0, -1, numPartitions=3))
+    replace(loader, source=descending).load_top_n(2, by_key=True)
+    assert rows(loader.store.read("alpha")) == bag((1,), (2,))
+
+
 def test_a_refresh_reads_the_registry_afresh_and_touches_only_due_tables(loader):
     loader.load("FULL")
     beta = loader.store.snapshot("beta")

@@ -31,6 +31,7 @@ AWKWARD_TEXT = [
     'a "quoted", text',
     '"',
     '""',
+    'zero\0"\0',
     "back\\slash\\",
     "one\ntwo\r\nthree\rfour\n",
     "# no comment",
