@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.lists import create_split_function
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("rollbook").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         args.run(Store(spark or build_session(), args.store), args)
-    except (MissingTableError, StoreExistsError, FileNotFoundError) as error:
+    except (MissingTableError, StoreExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark averages their sizes, and would overlook a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
