@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.lists import create_split_function
+from rollbook.plans.publishing import REPORTS, publish_report
 from rollbook.replication.dictionary import DataDictionary
 from rollbook.replication.loader import Loader
 from rollbook.replication.registry import (
@@ -20,11 +21,16 @@ from rollbook.replication.registry import (
     init_store,
     register_table,
 )
-from rollbook.replication.replica import convert_stored_collation, rename_stored_columns
+from rollbook.replication.replica import (
+    ReplicaSource,
+    convert_stored_collation,
+    rename_stored_columns,
+)
 from rollbook.session import build_session
 from rollbook.sources import MissingTableError, Source, open_source
 from rollbook.store import Store
 from rollbook.students.nightly import build_student_store, for_enrichment, publish_enriched_students
+from rollbook.students.rosters import build_rosters, export_rosters
 from rollbook.students.rules import EnrichmentSettings
 
 _SHOWN_ROWS = 1000
@@ -72,6 +78,19 @@ def _nightly(store: Store, args: argparse.Namespace) -> None:
     _show(build_student_store(_loader(store, args), _settings(args), run_id=args.run_id))
 
 
+def _report(store: Store, args: argparse.Namespace) -> None:
+    """publish a report or check as a table, from the replicas or from --source"""
+    source = _source(store, args) if args.source else ReplicaSource(store)
+    publish_report(args.name, source, store, _settings(args))
+
+
+def _rosters(store: Store, _: argparse.Namespace) -> None:
+    """publish each school's roster from the replicas, and list the folders"""
+    rosters = build_rosters(*map(ReplicaSource(store).read, ("student", "person", "school")))
+    for folder in export_rosters(rosters, store).folders:
+        print(store.folder.url(folder))
+
+
 def _rename(store: Store, args: argparse.Namespace) -> None:
     """give a stored table's columns their dictionary names"""
     rename_stored_columns(store, args.table, DataDictionary.read(_source(store, args)))
@@ -124,16 +143,20 @@ def _show(df: DataFrame) -> None:
     df.show(_SHOWN_ROWS, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    table = argparse.ArgumentParser(add_help=False)
-    table.add_argument("table")
-
+def _source_arguments(required: bool) -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="a folder, jdbc:<url> or catalog:<name>")
+    source.add_argument("--source", required=required, help="folder, jdbc:<url> or catalog:<name>")
     source.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
     source.add_argument("--jdbc-schema", help="look for tables in this schema only")
     source.add_argument("--jdbc-slices", type=int, default=8, help="connections per table")
+    return source
+
 
+def _parser() -> argparse.ArgumentParser:
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("table")
+
+    source = _source_arguments(required=True)
     loading = argparse.ArgumentParser(add_help=False, parents=[source])
     loading.add_argument("--run-id", help="repeat a run under the same id to resume it")
     loading.add_argument("--group", nargs=2, action="append", default=[], metavar=("NAME", "LIST"))
@@ -144,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     defaults = EnrichmentSettings()
     enriching = argparse.ArgumentParser(add_help=False)
-    enriching.add_argument("--as-of", type=date.fromisoformat, help="today by default")
+    enriching.add_argument("--as-of", type=date.fromisoformat, default=defaults.as_of)
     enriching.add_argument("--cutoff", type=date.fromisoformat, default=defaults.cutoff)
     enriching.add_argument("--school-pattern", default=defaults.school_pattern)
 
@@ -172,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("enrich", _enrich, enriching)
     command("nightly", _nightly, loading, enriching)
+    command("report", _report, _source_arguments(required=False), enriching).add_argument(
+        "name", choices=REPORTS, metavar="NAME", help=", ".join(sorted(REPORTS))
+    )
+    command("rosters", _rosters)
     command("rename", _rename, table, source)
     command("collate", _collate, table)
     command("tables", _tables)

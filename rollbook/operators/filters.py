@@ -28,13 +28,10 @@ def filter_text(df: DataFrame, column: Column | str, operator: str, value: str)
     return df.where(text_test(column, operator, value))
 
 
-def day_or_today(day: date | None) -> Column:
-    return F.lit(day) if day else F.current_date()
-
-
 def active_on(df: DataFrame, start: str, end: str, as_of: date | None = None) -> DataFrame:
     """The rows whose dates enclose a day, today by default.
 
     Both ends are included. A null end does not mean "still open": it never matches.
     """
-    return df.where(day_or_today(as_of).between(as_column(start), as_column(end)))
+    day = F.lit(as_of) if as_of else F.current_date()
+    return df.where(day.between(as_column(start), as_column(end)))

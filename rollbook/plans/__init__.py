@@ -1,6 +1,7 @@
-"""Ready-made runs over a folder of district extracts, one function per question.
+"""Ready-made runs over a district's extract, one function per question.
 
-Each takes `(spark, folder)` and returns a DataFrame. Those that write do so in a new store in
-scratch space, so they are safe to try on real extracts. Beside most stands a `_SQL` constant that
-states the same result for DuckDB, against which the tests check it.
+Each takes `(spark, extract)`, where the extract is a folder of parquet tables or any other source,
+and returns a DataFrame. Those that write do so in a new store in scratch space, so they are safe to
+try on real data. Beside most stands a `_SQL` constant that states the same result for DuckDB,
+against which the tests check it.
 """

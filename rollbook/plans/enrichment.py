@@ -8,9 +8,9 @@ from rollbook.operators.changes import apply_changes
 from rollbook.operators.shape import EXACT, normalize_collation
 from rollbook.plans import sql_parts as sql
 from rollbook.plans.extract import (
-    EXTRACT_DAY,
     EXTRACT_TIME,
     SETTINGS,
+    Extract,
     read_student_tables,
     read_table,
     read_tables,
@@ -45,9 +45,9 @@ def student_report(students: DataFrame, columns: str) -> DataFrame:
     return normalize_collation(chosen.toDF(*names), EXACT)
 
 
-def student_layout(spark: SparkSession, folder: str) -> DataFrame:
+def student_layout(spark: SparkSession, extract: Extract) -> DataFrame:
     """Students in the store's fixed layout: copied columns, placeholders and extraction time."""
-    return student_view(read_table(spark, folder, "student"), EXTRACT_TIME)
+    return student_view(read_table(spark, extract, "student"), EXTRACT_TIME)
 
 
 STUDENT_LAYOUT_SQL = f"""
@@ -63,11 +63,11 @@ FROM student
 
 
 def enriched_students(
-    spark: SparkSession, folder: str, settings: EnrichmentSettings = SETTINGS
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
 ) -> DataFrame:
     """Store the whole student table enriched, and show the columns that were filled."""
-    store = trial_store(spark)
-    store.write_table(ENRICHED_TABLE, enrich_students(read_student_tables(spark, folder), settings))
+    tables, store = read_student_tables(spark, extract), trial_store(spark)
+    store.write_table(ENRICHED_TABLE, enrich_students(tables, settings))
     return student_report(
         store.read(ENRICHED_TABLE),
         "legal_surname legal_firstname psn_email_01 psn_gender_code psn_dob catholic"
@@ -88,9 +88,9 @@ LEFT JOIN arrivals USING (std_oid)
 """
 
 
-def nightly_student_store(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_student_store(spark: SparkSession, extract: Extract) -> DataFrame:
     """Do the whole nightly run, and show the students that it publishes."""
-    loader = trial_loader(spark, folder)
+    loader = trial_loader(spark, extract)
     build_student_store(loader, SETTINGS, EXTRACT_TIME)
     return student_report(
         read_with_source_names(loader.store, ENRICHED_TABLE),
@@ -105,13 +105,13 @@ FROM ({ENRICHED_STUDENTS_SQL})
 """
 
 
-def reenrich_after_person_changes(spark: SparkSession, folder: str) -> DataFrame:
+def reenrich_after_person_changes(spark: SparkSession, extract: Extract) -> DataFrame:
     """Update stored students' details before and after the person changes.
 
     `last_update` tells which of the two updates last matched a student, or is 0.
     """
     student, person, changes, school = read_tables(
-        spark, folder, ["student", "person", "person_change", "school"]
+        spark, extract, ["student", "person", "person_change", "school"]
     ).values()
     store = trial_store(spark)
     students = student.withColumn("last_update", F.lit(0))
@@ -139,13 +139,15 @@ FROM student LEFT JOIN matches USING (std_oid)
 """
 
 
-def flag_members_over_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+def flag_members_over_daily_runs(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """The online-school flag as a school year of daily updates leaves it."""
     return online_flag_history(
-        **read_tables(spark, folder, ["student", "student_school", "school"]),
-        first_day=SETTINGS.cutoff,
-        last_day=EXTRACT_DAY,
-        school_pattern=SETTINGS.school_pattern,
+        **read_tables(spark, extract, ["student", "student_school", "school"]),
+        first_day=settings.cutoff,
+        last_day=settings.as_of,
+        school_pattern=settings.school_pattern,
     )
 
 
@@ -162,9 +164,11 @@ FROM student LEFT JOIN qualified USING (std_oid)
 """
 
 
-def enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def enrichment_gaps(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """The students whom enrichment passes over, with the reason."""
-    return find_enrichment_gaps(read_student_tables(spark, folder), SETTINGS)
+    return find_enrichment_gaps(read_student_tables(spark, extract), settings)
 
 
 ENRICHMENT_GAPS_SQL = f"""
@@ -185,10 +189,12 @@ WHERE EXISTS (FROM begun WHERE ssk_std_oid = std_oid AND ssk_end_date IS NULL)
 """
 
 
-def home_school_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def home_school_conflicts(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """The active students whom enrollments or memberships do not place at their home school."""
-    tables = read_tables(spark, folder, ["student", "student_school", "student_enrollment"])
-    return find_home_school_conflicts(*tables.values(), EXTRACT_DAY)
+    tables = read_tables(spark, extract, ["student", "student_school", "student_enrollment"])
+    return find_home_school_conflicts(*tables.values(), settings.as_of)
 
 
 HOME_SCHOOL_CONFLICTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""What the plans share: the layout of an extract folder, and the day on which it was taken."""
+"""What the plans share: how they read an extract, and the day that they take it to be from."""
 
 from collections.abc import Iterable
 from datetime import datetime
@@ -10,7 +10,7 @@ from rollbook.replication.dictionary import DataDictionary
 from rollbook.replication.loader import Loader
 from rollbook.replication.registry import REGISTRY_TABLE, init_store
 from rollbook.scratch import scratch_folder
-from rollbook.sources import ParquetSource
+from rollbook.sources import Source, open_source
 from rollbook.store import Store
 from rollbook.students.rules import EnrichmentSettings
 from rollbook.students.tables import SOURCE_TABLES, StudentTables
@@ -19,23 +19,30 @@ EXTRACT_TIME = datetime(2021, 6, 1)
 EXTRACT_DAY = EXTRACT_TIME.date()
 SETTINGS = EnrichmentSettings(as_of=EXTRACT_DAY)
 
+# Where a plan finds its tables: a source, or the address of one, such as a folder.
+Extract = Source | str
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return ParquetSource(spark, folder).read(table)
+
+def as_source(spark: SparkSession, extract: Extract) -> Source:
+    return extract if isinstance(extract, Source) else open_source(spark, str(extract))
+
+
+def read_table(spark: SparkSession, extract: Extract, table: str) -> DataFrame:
+    return as_source(spark, extract).read(table)
 
 
 def read_tables(
-    spark: SparkSession, folder: str, tables: Iterable[str] = SOURCE_TABLES
+    spark: SparkSession, extract: Extract, tables: Iterable[str] = SOURCE_TABLES
 ) -> dict[str, DataFrame]:
-    return for_each_table(spark, list(tables), ParquetSource(spark, folder).read)
+    return for_each_table(spark, list(tables), as_source(spark, extract).read)
 
 
-def read_student_tables(spark: SparkSession, folder: str) -> StudentTables:
-    return StudentTables(**read_tables(spark, folder, StudentTables._fields))
+def read_student_tables(spark: SparkSession, extract: Extract) -> StudentTables:
+    return StudentTables(**read_tables(spark, extract, StudentTables._fields))
 
 
-def read_dictionary(spark: SparkSession, folder: str) -> DataDictionary:
-    return DataDictionary.read(ParquetSource(spark, folder))
+def read_dictionary(spark: SparkSession, extract: Extract) -> DataDictionary:
+    return DataDictionary.read(as_source(spark, extract))
 
 
 def trial_store(spark: SparkSession) -> Store:
@@ -43,14 +50,15 @@ def trial_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def trial_loader(spark: SparkSession, folder: str, **options) -> Loader:
+def trial_loader(spark: SparkSession, extract: Extract, **options) -> Loader:
     """A loader from the extract's source tables into a `trial_store`."""
-    source = ParquetSource(spark, folder, only=SOURCE_TABLES)
-    return Loader(source, trial_store(spark), read_dictionary(spark, folder), **options)
+    source = as_source(spark, extract)
+    dictionary = DataDictionary.read(source)
+    return Loader(source.only(SOURCE_TABLES), trial_store(spark), dictionary, **options)
 
 
-def registered_loader(spark: SparkSession, folder: str, **options) -> Loader:
+def registered_loader(spark: SparkSession, extract: Extract, **options) -> Loader:
     """A `trial_loader` whose store is set up with the extract's registry."""
-    loader = trial_loader(spark, folder, **options)
-    init_store(spark, loader.store.folder.location, read_table(spark, folder, REGISTRY_TABLE))
+    loader = trial_loader(spark, extract, **options)
+    init_store(spark, loader.store.folder.location, read_table(spark, extract, REGISTRY_TABLE))
     return loader

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.models.absences import forecast_spring_absences
 from rollbook.models.no_show import score_no_shows
-from rollbook.plans.extract import EXTRACT_DAY, SETTINGS, read_tables
+from rollbook.plans.extract import SETTINGS, Extract, read_tables
+from rollbook.students.rules import EnrichmentSettings
 
 
-def predict_no_show(spark: SparkSession, folder: str) -> DataFrame:
+def predict_no_show(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """The chance that each of this school year's enrollments ends as a no-show."""
-    tables = read_tables(spark, folder, ["student_enrollment", "student", "school"])
-    return score_no_shows(*tables.values(), SETTINGS.cutoff)
+    tables = read_tables(spark, extract, ["student_enrollment", "student", "school"])
+    return score_no_shows(*tables.values(), settings.cutoff)
 
 
-def predict_student_absences(spark: SparkSession, folder: str) -> DataFrame:
+def predict_student_absences(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """Each active student's absent days for the spring, forecast from the autumn."""
-    tables = read_tables(spark, folder, ["student", "student_attendance"])
-    return forecast_spring_absences(*tables.values(), EXTRACT_DAY.year)
+    tables = read_tables(spark, extract, ["student", "student_attendance"])
+    return forecast_spring_absences(*tables.values(), year=settings.cutoff.year + 1)

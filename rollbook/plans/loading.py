@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 from rollbook.frames import local_frame
 from rollbook.functions.text import exact
 from rollbook.plans import sql_parts as sql
-from rollbook.plans.extract import read_table, registered_loader, trial_loader
+from rollbook.plans.extract import Extract, read_table, registered_loader, trial_loader
 from rollbook.quality.profiles import column_totals, count_rows, per_table
 from rollbook.replication.registry import REGISTRY_TABLE, init_store, registered_tables, work_lists
 from rollbook.replication.replica import read_replicas
@@ -21,10 +21,10 @@ TABLE_LIST = "school,district_school_year_context,person,,Student_Enrollment,PER
 GROUPS = {"reporting": ["student", "student_school", "student_attendance", "student_contact"]}
 
 
-def set_up_store(spark: SparkSession, folder: str) -> DataFrame:
+def set_up_store(spark: SparkSession, extract: Extract) -> DataFrame:
     """The registry of a store that is set up, refuses a second set-up, and is then replaced."""
     location = scratch_folder(spark, "store")
-    preload = read_table(spark, folder, REGISTRY_TABLE)
+    preload = read_table(spark, extract, REGISTRY_TABLE)
     init_store(spark, location, preload)
     with suppress(FileExistsError):
         init_store(spark, location, preload)
@@ -34,9 +34,9 @@ def set_up_store(spark: SparkSession, folder: str) -> DataFrame:
 SET_UP_STORE_SQL = "SELECT id, table_name, half, hourly, daily FROM replication_registry"
 
 
-def load_full(spark: SparkSession, folder: str) -> DataFrame:
+def load_full(spark: SparkSession, extract: Extract) -> DataFrame:
     """Replicate every registered table, and report the size of each replica."""
-    report = registered_loader(spark, folder, count_values=True).load("FULL")
+    report = registered_loader(spark, extract, count_values=True).load("FULL")
     return report.select("table_name", "status", "n_rows", "n_columns", "n_values")
 
 
@@ -47,9 +47,9 @@ FROM registered LEFT JOIN replicas USING (table_name)
 """
 
 
-def load_schema_only(spark: SparkSession, folder: str) -> DataFrame:
+def load_schema_only(spark: SparkSession, extract: Extract) -> DataFrame:
     """Create every registered table empty, and list the columns that the store then has."""
-    loader = registered_loader(spark, folder)
+    loader = registered_loader(spark, extract)
     loader.load("init")
     replicas = read_replicas(loader.store)
     columns = [
@@ -79,9 +79,9 @@ FROM planned JOIN registered USING (table_name) WHERE kept
 """
 
 
-def load_top_ten(spark: SparkSession, folder: str) -> DataFrame:
+def load_top_ten(spark: SparkSession, extract: Extract) -> DataFrame:
     """Fill every registered table with ten rows, and list the keys that were stored."""
-    loader = registered_loader(spark, folder)
+    loader = registered_loader(spark, extract)
     loader.load("TOP10")
     replicas = read_replicas(loader.store)
     if not replicas:
@@ -97,9 +97,9 @@ def load_top_ten(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("table_name", among_ten.alias("row_no"), "row_key", "n_columns")
 
 
-def load_named_tables(spark: SparkSession, folder: str, tables: str = TABLE_LIST) -> DataFrame:
+def load_named_tables(spark: SparkSession, extract: Extract, tables: str = TABLE_LIST) -> DataFrame:
     """Replicate the tables of a comma-separated list, and report those that the source lacks."""
-    report = trial_loader(spark, folder, count_values=True).load(tables)
+    report = trial_loader(spark, extract, count_values=True).load(tables)
     return report.select("table_name", "status", "n_rows", "n_columns", "n_values")
 
 
@@ -111,9 +111,9 @@ FROM named LEFT JOIN replicas USING (table_name) WHERE table_name <> ''
 """
 
 
-def load_table_group(spark: SparkSession, folder: str) -> DataFrame:
+def load_table_group(spark: SparkSession, extract: Extract) -> DataFrame:
     """Load the tables that the reporting jobs need, and total every stored column."""
-    loader = trial_loader(spark, folder, groups=GROUPS)
+    loader = trial_loader(spark, extract, groups=GROUPS)
     loader.load("Reporting")
     totals = per_table(read_replicas(loader.store), partial(column_totals, with_lengths=True))
     return totals.drop("position").withColumnRenamed("column_name", "source_column")
@@ -126,9 +126,9 @@ FROM planned WHERE kept AND lower(table_name) IN {tuple(GROUPS["reporting"])}
 """
 
 
-def refresh_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_hourly(spark: SparkSession, extract: Extract) -> DataFrame:
     """Refresh a store of empty replicas at the default cadence, and count every table's rows."""
-    loader = registered_loader(spark, folder)
+    loader = registered_loader(spark, extract)
     loader.load("init")
     report = loader.refresh_cadence()
     names = [(name,) for name in registered_tables(loader.store.read(REGISTRY_TABLE))]
@@ -150,9 +150,9 @@ FROM registered LEFT JOIN replicas USING (table_name)
 """
 
 
-def refresh_daily(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_daily(spark: SparkSession, extract: Extract) -> DataFrame:
     """Run the daily refresh twice on one store, as on two days, and report the second run."""
-    loader = registered_loader(spark, folder)
+    loader = registered_loader(spark, extract)
     loader.refresh_cadence("daily")
     report = loader.refresh_cadence("daily")
     return report.select("table_name", "list_no", "status", "n_rows", "n_columns")
@@ -166,9 +166,9 @@ FROM registered LEFT JOIN replicas USING (table_name) WHERE daily
 """
 
 
-def cadence_work_lists(spark: SparkSession, folder: str) -> DataFrame:
+def cadence_work_lists(spark: SparkSession, extract: Extract) -> DataFrame:
     """The table list that each cadence hands to the loader."""
-    return work_lists(read_table(spark, folder, REGISTRY_TABLE))
+    return work_lists(read_table(spark, extract, REGISTRY_TABLE))
 
 
 CADENCE_WORK_LISTS_SQL = """

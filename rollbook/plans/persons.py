@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.models.person_matching import propose_duplicates
 from rollbook.operators.changes import net_changes, version_history
 from rollbook.plans import sql_parts as sql
-from rollbook.plans.extract import read_table, read_tables, trial_store
+from rollbook.plans.extract import Extract, read_table, read_tables, trial_store
 from rollbook.students.persons import cluster_duplicates, find_survivors, match_display_names
 from rollbook.students.tables import PERSON_CHANGES
 
 TRACKED_COLUMNS = ("psn_legal_last", "psn_email_01", "psn_status_canada")
 
 
-def person_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+def person_refresh_diff(spark: SparkSession, extract: Extract) -> DataFrame:
     """The persons whom the change log adds, removes or changes, and in which columns."""
-    person, changes = read_tables(spark, folder, ["person", "person_change"]).values()
+    person, changes = read_tables(spark, extract, ["person", "person_change"]).values()
     differences = net_changes(person, changes, PERSON_CHANGES)
     return differences.select("psn_oid", "change", "changed_columns")
 
@@ -43,9 +43,9 @@ GROUP BY person
 """
 
 
-def person_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def person_version_history(spark: SparkSession, extract: Extract) -> DataFrame:
     """Store dated versions of each person's legal surname, email and residency."""
-    person, changes = read_tables(spark, folder, ["person", "person_change"]).values()
+    person, changes = read_tables(spark, extract, ["person", "person_change"]).values()
     store = trial_store(spark)
     history = version_history(person, changes, PERSON_CHANGES, TRACKED_COLUMNS)
     return store.read(store.write_table("person_history", history))
@@ -73,9 +73,9 @@ FROM turns WHERE state IS NOT NULL
 """
 
 
-def display_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+def display_name_matches(spark: SparkSession, extract: Extract) -> DataFrame:
     """Students' display names matched against all persons' names, without regard to case."""
-    return match_display_names(**read_tables(spark, folder, ["student", "person"]))
+    return match_display_names(**read_tables(spark, extract, ["student", "person"]))
 
 
 DISPLAY_NAME_MATCHES_SQL = """
@@ -87,9 +87,9 @@ GROUP BY ALL
 """
 
 
-def resolve_merged_persons(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_merged_persons(spark: SparkSession, extract: Extract) -> DataFrame:
     """The surviving record of every merged person."""
-    return find_survivors(read_table(spark, folder, "person"))
+    return find_survivors(read_table(spark, extract, "person"))
 
 
 RESOLVE_MERGED_PERSONS_SQL = """
@@ -111,9 +111,9 @@ LEFT JOIN (SELECT DISTINCT psn_oid FROM person) survivor ON survivor.psn_oid = l
 """
 
 
-def duplicate_person_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_person_clusters(spark: SparkSession, extract: Extract) -> DataFrame:
     """The people who are registered more than once."""
-    return cluster_duplicates(read_table(spark, folder, "person"))
+    return cluster_duplicates(read_table(spark, extract, "person"))
 
 
 DUPLICATE_PERSON_CLUSTERS_SQL = """
@@ -137,6 +137,6 @@ FROM reached GROUP BY a HAVING count(*) > 1
 """
 
 
-def match_similar_persons(spark: SparkSession, folder: str) -> DataFrame:
+def match_similar_persons(spark: SparkSession, extract: Extract) -> DataFrame:
     """Likely duplicates among the persons who are not merged yet, for a clerk to review."""
-    return propose_duplicates(read_table(spark, folder, "person"))
+    return propose_duplicates(read_table(spark, extract, "person"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import sql_parts as sql
-from rollbook.plans.extract import read_dictionary, read_table, read_tables
+from rollbook.plans.extract import Extract, read_dictionary, read_table, read_tables
 from rollbook.quality.drift import compare_with_dictionary
 from rollbook.quality.estimates import (
     cut_key_ranges,
@@ -30,9 +30,9 @@ JOIN_COLUMNS = {
 }
 
 
-def dictionary_drift(spark: SparkSession, folder: str) -> DataFrame:
+def dictionary_drift(spark: SparkSession, extract: Extract) -> DataFrame:
     """The source's columns against the dictionary, with the data that a load would leave behind."""
-    return compare_with_dictionary(read_tables(spark, folder), read_dictionary(spark, folder))
+    return compare_with_dictionary(read_tables(spark, extract), read_dictionary(spark, extract))
 
 
 DICTIONARY_DRIFT_SQL = f"""
@@ -48,9 +48,9 @@ FULL JOIN (SELECT table_name, source_column, bool_or(active) AS active
 """
 
 
-def profile_text_columns(spark: SparkSession, folder: str) -> DataFrame:
+def profile_text_columns(spark: SparkSession, extract: Extract) -> DataFrame:
     """Emptiness, stray spaces, non-ASCII content and width of every text column."""
-    return profile_text(read_tables(spark, folder))
+    return profile_text(read_tables(spark, extract))
 
 
 PROFILE_TEXT_COLUMNS_SQL = f"""
@@ -65,9 +65,9 @@ WHERE data_type = 'VARCHAR' GROUP BY table_name, source_column, n_rows
 """
 
 
-def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_references(spark: SparkSession, extract: Extract) -> DataFrame:
     """References to students, schools and persons that do not exist."""
-    return find_orphans(read_tables(spark, folder), REFERENCES)
+    return find_orphans(read_tables(spark, extract), REFERENCES)
 
 
 ORPHAN_REFERENCES_SQL = "UNION ALL".join(
@@ -82,9 +82,9 @@ ORPHAN_REFERENCES_SQL = "UNION ALL".join(
 )
 
 
-def key_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def key_integrity(spark: SparkSession, extract: Extract) -> DataFrame:
     """Each table's repeated keys, and those that would collide if case were ignored."""
-    return check_keys(read_tables(spark, folder))
+    return check_keys(read_tables(spark, extract))
 
 
 KEY_INTEGRITY_SQL = sql.for_tables("""
@@ -98,9 +98,9 @@ FROM (SELECT count(*) AS copies, lower(rtrim(key, ' ')) AS folded,
 """)
 
 
-def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+def spelling_variants(spark: SparkSession, extract: Extract) -> DataFrame:
     """Differently typed values that the store treats as one, with the usual spelling."""
-    tables = read_tables(spark, folder, HAND_TYPED_COLUMNS)
+    tables = read_tables(spark, extract, HAND_TYPED_COLUMNS)
     return find_spelling_variants(tables, HAND_TYPED_COLUMNS)
 
 
@@ -114,23 +114,23 @@ GROUP BY ALL HAVING count(*) > 1
 """
 
 
-def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, extract: Extract) -> DataFrame:
     """About how many distinct values each column of the widest and largest tables has."""
-    tables = read_tables(spark, folder, ["student", "person", "student_attendance"])
+    tables = read_tables(spark, extract, ["student", "person", "student_attendance"])
     return estimate_cardinality(tables)
 
 
-def approx_entry_lag(spark: SparkSession, folder: str) -> DataFrame:
+def approx_entry_lag(spark: SparkSession, extract: Extract) -> DataFrame:
     """How late each school keys in attendance."""
-    attendance = read_table(spark, folder, "student_attendance")
+    attendance = read_table(spark, extract, "student_attendance")
     return estimate_lags(attendance, day="att_date", entered="att_last_modified", by="att_skl_oid")
 
 
-def balanced_key_ranges(spark: SparkSession, folder: str, n_ranges: int = 16) -> DataFrame:
+def balanced_key_ranges(spark: SparkSession, extract: Extract, n_ranges: int = 16) -> DataFrame:
     """Attendance keys cut into ranges of about equal size, for extraction in parts."""
-    return cut_key_ranges(read_table(spark, folder, "student_attendance"), "att_oid", n_ranges)
+    return cut_key_ranges(read_table(spark, extract, "student_attendance"), "att_oid", n_ranges)
 
 
-def frequent_join_values(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_join_values(spark: SparkSession, extract: Extract) -> DataFrame:
     """The values that hold a hundredth or more of a join column."""
-    return find_frequent_values(read_tables(spark, folder, JOIN_COLUMNS), JOIN_COLUMNS)
+    return find_frequent_values(read_tables(spark, extract, JOIN_COLUMNS), JOIN_COLUMNS)

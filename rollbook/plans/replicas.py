@@ -6,6 +6,8 @@ from rollbook.concurrency import for_each_table
 from rollbook.operators.shape import filled_cells
 from rollbook.plans import sql_parts as sql
 from rollbook.plans.extract import (
+    Extract,
+    as_source,
     read_dictionary,
     read_student_tables,
     read_table,
@@ -16,7 +18,6 @@ from rollbook.quality.profiles import column_totals, per_table, profile_collatio
 from rollbook.replication.dictionary import resolve_dictionary
 from rollbook.replication.replica import convert_stored_collation, list_stored_columns
 from rollbook.replication.validation import list_failures, validate_tables
-from rollbook.sources import ParquetSource
 from rollbook.students.custom_fields import read_custom_fields
 from rollbook.students.sample import sample_coverage, sample_students, store_tables
 from rollbook.students.tables import SOURCE_TABLES, StudentTables
@@ -30,9 +31,9 @@ VALIDATED_TABLES = (
 )
 
 
-def dictionary_fields(spark: SparkSession, folder: str) -> DataFrame:
+def dictionary_fields(spark: SparkSession, extract: Extract) -> DataFrame:
     """The dictionary's fields of the source tables, with cleaned labels and load flags."""
-    fields = resolve_dictionary(read_dictionary(spark, folder), SOURCE_TABLES)
+    fields = resolve_dictionary(read_dictionary(spark, extract), SOURCE_TABLES)
     return fields.drop("enabled", "required", "value_type", "max_length")
 
 
@@ -44,9 +45,9 @@ FROM configs WHERE table_name IN ({sql.SOURCE_NAMES})
 """
 
 
-def replicate_person(spark: SparkSession, folder: str) -> DataFrame:
+def replicate_person(spark: SparkSession, extract: Extract) -> DataFrame:
     """Replicate the person table, and list every stored value under its dictionary name."""
-    loader = trial_loader(spark, folder)
+    loader = trial_loader(spark, extract)
     loader.load("person")
     replica = loader.store.read("person")
     others = replica.columns[1:]
@@ -61,10 +62,10 @@ WHERE table_name = 'PERSON' AND kept AND position > 1
 """
 
 
-def rename_replica_columns(spark: SparkSession, folder: str) -> DataFrame:
+def rename_replica_columns(spark: SparkSession, extract: Extract) -> DataFrame:
     """Store the source tables with all columns, renamed, and list each column's two names."""
     unchanged = {table: lambda rows: rows for table in SOURCE_TABLES}
-    loader = trial_loader(spark, folder, views=unchanged)
+    loader = trial_loader(spark, extract, views=unchanged)
     loader.load_tables(SOURCE_TABLES)
     totals = per_table({table: loader.store.read(table) for table in SOURCE_TABLES}, column_totals)
     place = ["table_name", "position"]
@@ -77,12 +78,12 @@ SELECT table_name, position, source_column, column_name, n_filled FROM planned
 """
 
 
-def convert_text_collation(spark: SparkSession, folder: str) -> DataFrame:
+def convert_text_collation(spark: SparkSession, extract: Extract) -> DataFrame:
     """Store two tables as they are, convert them twice, and show how their text then compares."""
     store = trial_store(spark)
 
     def store_and_convert(table: str) -> DataFrame:
-        store.write_table(table, read_table(spark, folder, table))
+        store.write_table(table, read_table(spark, extract, table))
         convert_stored_collation(store, table)
         convert_stored_collation(store, table)
         return store.read(table)
@@ -104,10 +105,10 @@ FROM text_columns LEFT JOIN cells USING (table_name, source_column) GROUP BY ALL
 """
 
 
-def validate_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def validate_and_quarantine(spark: SparkSession, extract: Extract) -> DataFrame:
     """Check five tables against the dictionary, and list why rows were quarantined."""
     store = trial_store(spark)
-    source, dictionary = ParquetSource(spark, folder), read_dictionary(spark, folder)
+    source, dictionary = as_source(spark, extract), read_dictionary(spark, extract)
     validate_tables(source, store, dictionary, VALIDATED_TABLES)
     return list_failures(store, VALIDATED_TABLES)
 
@@ -133,9 +134,10 @@ WHERE data_type = 'VARCHAR' AND length(value) > max_length
 """
 
 
-def typed_custom_fields(spark: SparkSession, folder: str) -> DataFrame:
+def typed_custom_fields(spark: SparkSession, extract: Extract) -> DataFrame:
     """Students' custom fields as labelled, typed values."""
-    return read_custom_fields(read_table(spark, folder, "student"), read_dictionary(spark, folder))
+    student = read_table(spark, extract, "student")
+    return read_custom_fields(student, read_dictionary(spark, extract))
 
 
 TYPED_CUSTOM_FIELDS_SQL = rf"""
@@ -157,8 +159,8 @@ FROM (SELECT *, trim(value, ' ') AS text FROM cells) JOIN custom USING (table_na
 """
 
 
-def load_linked_sample(spark: SparkSession, folder: str, share: float = 0.1) -> DataFrame:
+def load_linked_sample(spark: SparkSession, extract: Extract, share: float = 0.1) -> DataFrame:
     """Fill a test store with a tenth of the students, and count each student's rows in it."""
-    tables, store = read_student_tables(spark, folder), trial_store(spark)
+    tables, store = read_student_tables(spark, extract), trial_store(spark)
     store_tables(sample_students(tables, share), store)
     return sample_coverage(tables.student, StudentTables.read(store.read))

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import sql_parts as sql
-from rollbook.plans.extract import EXTRACT_DAY, SETTINGS, read_table, read_tables, trial_store
+from rollbook.plans.extract import SETTINGS, Extract, read_table, read_tables, trial_store
 from rollbook.students.attendance import CORRECTABLE_COLUMNS, absences_by_month, find_corrections
 from rollbook.students.contacts import build_contact_lists, find_households
 from rollbook.students.enrollment import build_spells, enrollment_in_force
 from rollbook.students.memberships import find_double_memberships, members_per_day
 from rollbook.students.rosters import ROSTER_FOLDER, build_rosters, count_students, export_rosters
+from rollbook.students.rules import EnrichmentSettings
 
 
-def export_school_rosters(spark: SparkSession, folder: str) -> DataFrame:
+def export_school_rosters(spark: SparkSession, extract: Extract) -> DataFrame:
     """Write each school's numbered roster to its own folder, and show what was written."""
-    rosters = build_rosters(**read_tables(spark, folder, ["student", "person", "school"]))
+    rosters = build_rosters(**read_tables(spark, extract, ["student", "person", "school"]))
     destination = trial_store(spark)
     return destination.read(export_rosters(rosters, destination)).drop(ROSTER_FOLDER)
 
@@ -31,10 +32,12 @@ FROM student JOIN details USING (std_oid) WHERE {sql.IS_ACTIVE}
 """
 
 
-def school_headcounts(spark: SparkSession, folder: str) -> DataFrame:
+def school_headcounts(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """Active students by home school and grade, with school and district totals."""
-    tables = read_tables(spark, folder, ["student", "person", "school", "student_school"])
-    return count_students(**tables, settings=SETTINGS)
+    tables = read_tables(spark, extract, ["student", "person", "school", "student_school"])
+    return count_students(**tables, settings=settings)
 
 
 SCHOOL_HEADCOUNTS_SQL = f"""
@@ -49,10 +52,12 @@ GROUP BY ROLLUP (std_skl_oid, grade)
 """
 
 
-def daily_membership_counts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_membership_counts(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """Each school's arrived members on every day of the school year."""
-    tables = read_tables(spark, folder, ["student_school", "school"])
-    return members_per_day(**tables, first_day=SETTINGS.cutoff, last_day=EXTRACT_DAY)
+    tables = read_tables(spark, extract, ["student_school", "school"])
+    return members_per_day(**tables, first_day=settings.cutoff, last_day=settings.as_of)
 
 
 DAILY_MEMBERSHIP_COUNTS_SQL = f"""
@@ -66,9 +71,9 @@ GROUP BY ALL
 """
 
 
-def overlapping_memberships(spark: SparkSession, folder: str) -> DataFrame:
+def overlapping_memberships(spark: SparkSession, extract: Extract) -> DataFrame:
     """The students who are counted at two memberships at once, and for which days."""
-    return find_double_memberships(read_table(spark, folder, "student_school"))
+    return find_double_memberships(read_table(spark, extract, "student_school"))
 
 
 OVERLAPPING_MEMBERSHIPS_SQL = f"""
@@ -86,9 +91,9 @@ WHERE a.ssk_oid < b.ssk_oid AND overlap_start <= overlap_end
 """
 
 
-def enrollment_spells(spark: SparkSession, folder: str) -> DataFrame:
+def enrollment_spells(spark: SparkSession, extract: Extract) -> DataFrame:
     """Enrollment events as dated stays of a student at a school."""
-    return build_spells(read_table(spark, folder, "student_enrollment"))
+    return build_spells(read_table(spark, extract, "student_enrollment"))
 
 
 ENROLLMENT_SPELLS_SQL = """
@@ -110,9 +115,9 @@ LEFT JOIN (FROM turns WHERE kind = 'w') exits USING (enr_std_oid, enr_skl_oid, s
 """
 
 
-def attendance_as_of_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+def attendance_as_of_enrollment(spark: SparkSession, extract: Extract) -> DataFrame:
     """Every attendance record with the enrollment in force on its day."""
-    tables = read_tables(spark, folder, ["student_attendance", "student_enrollment"])
+    tables = read_tables(spark, extract, ["student_attendance", "student_enrollment"])
     return enrollment_in_force(*tables.values())
 
 
@@ -125,10 +130,12 @@ QUALIFY row_number() OVER (PARTITION BY att_oid ORDER BY enr_date DESC, enr_oid
 """
 
 
-def monthly_absence_by_membership(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_absence_by_membership(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
     """Monthly absences by home school, apart for days of online-school membership."""
     names = ["student_attendance", "student", "student_school", "school"]
-    return absences_by_month(*read_tables(spark, folder, names).values(), SETTINGS.school_pattern)
+    return absences_by_month(*read_tables(spark, extract, names).values(), settings.school_pattern)
 
 
 MONTHLY_ABSENCE_BY_MEMBERSHIP_SQL = f"""
@@ -150,9 +157,9 @@ FROM absences JOIN student ON std_oid = att_std_oid GROUP BY ALL
 """
 
 
-def attendance_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def attendance_corrections(spark: SparkSession, extract: Extract) -> DataFrame:
     """The student days whose attendance was entered again, and what the correction changed."""
-    return find_corrections(read_table(spark, folder, "student_attendance"))
+    return find_corrections(read_table(spark, extract, "student_attendance"))
 
 
 _CORRECTED_COLUMNS = ", ".join(
@@ -174,9 +181,9 @@ JOIN (FROM records WHERE entry_no = n_records) final USING (att_std_oid, att_dat
 """
 
 
-def student_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
+def student_contact_lists(spark: SparkSession, extract: Extract) -> DataFrame:
     """Each student's first contact and mailing list."""
-    tables = read_tables(spark, folder, ["student", "student_contact", "person"])
+    tables = read_tables(spark, extract, ["student", "student_contact", "person"])
     return build_contact_lists(**tables)
 
 
@@ -197,9 +204,9 @@ GROUP BY std_oid
 """
 
 
-def contact_households(spark: SparkSession, folder: str) -> DataFrame:
+def contact_households(spark: SparkSession, extract: Extract) -> DataFrame:
     """Students grouped into households through the adults they live with."""
-    return find_households(**read_tables(spark, folder, ["student", "student_contact"]))
+    return find_households(**read_tables(spark, extract, ["student", "student_contact"]))
 
 
 CONTACT_HOUSEHOLDS_SQL = """

@@ -10,7 +10,7 @@ from rollbook.operators.filters import active_on, filter_text
 from rollbook.operators.lists import normalize_list, ordered_list, split_rows
 from rollbook.operators.ordering import number_rows
 from rollbook.plans import sql_parts as sql
-from rollbook.plans.extract import EXTRACT_DAY, read_table
+from rollbook.plans.extract import EXTRACT_DAY, Extract, read_table
 
 TEXT_TESTS = {
     "equal": ("std_enrollment_status", "=", "Active"),
@@ -21,9 +21,9 @@ TEXT_TESTS = {
 }
 
 
-def filter_text_ignore_case(spark: SparkSession, folder: str) -> DataFrame:
+def filter_text_ignore_case(spark: SparkSession, extract: Extract) -> DataFrame:
     """The students who pass each of five case-insensitive tests, with the tested value."""
-    student = read_table(spark, folder, "student")
+    student = read_table(spark, extract, "student")
     return union_all(
         filter_text(student, column, operator, value).select(
             F.lit(test).alias("test"), "std_oid", F.col(column).alias("value")
@@ -48,10 +48,10 @@ WHERE NOT contains(lower(std_alert_view), 'medical')
 
 
 def memberships_active_on(
-    spark: SparkSession, folder: str, day: date | None = EXTRACT_DAY
+    spark: SparkSession, extract: Extract, day: date | None = EXTRACT_DAY
 ) -> DataFrame:
     """The school memberships in force on a day."""
-    memberships = read_table(spark, folder, "student_school")
+    memberships = read_table(spark, extract, "student_school")
     dates = ["ssk_start_date", "ssk_end_date"]
     return active_on(memberships, *dates, day).select(
         "ssk_oid", "ssk_std_oid", "ssk_skl_oid", "ssk_arrival_status", *dates
@@ -64,10 +64,10 @@ FROM student_school WHERE DATE '2021-06-01' BETWEEN ssk_start_date AND ssk_end_d
 """
 
 
-def number_rows_global(spark: SparkSession, folder: str) -> DataFrame:
+def number_rows_global(spark: SparkSession, extract: Extract) -> DataFrame:
     """All attendance rows, numbered by date and key."""
     columns = ["att_oid", "att_std_oid", "att_date"]
-    attendance = read_table(spark, folder, "student_attendance").select(columns)
+    attendance = read_table(spark, extract, "student_attendance").select(columns)
     return number_rows(attendance, ["att_date", "att_oid"]).select("row_no", *columns)
 
 
@@ -78,10 +78,10 @@ FROM student_attendance
 """
 
 
-def number_rows_per_school(spark: SparkSession, folder: str) -> DataFrame:
+def number_rows_per_school(spark: SparkSession, extract: Extract) -> DataFrame:
     """Each school's attendance rows, numbered from the newest entry."""
     columns = ["att_oid", "att_last_modified"]
-    attendance = read_table(spark, folder, "student_attendance").select("att_skl_oid", *columns)
+    attendance = read_table(spark, extract, "student_attendance").select("att_skl_oid", *columns)
     newest_first = [F.desc("att_last_modified"), F.desc("att_oid")]
     numbered = number_rows(attendance, newest_first, partition_by=["att_skl_oid"])
     return numbered.select("att_skl_oid", "row_no", *columns)
@@ -96,9 +96,9 @@ FROM student_attendance
 """
 
 
-def split_code_lists(spark: SparkSession, folder: str) -> DataFrame:
+def split_code_lists(spark: SparkSession, extract: Extract) -> DataFrame:
     """One row per item of each attendance row's list of further codes."""
-    attendance = read_table(spark, folder, "student_attendance")
+    attendance = read_table(spark, extract, "student_attendance")
     return split_rows(attendance.select("att_oid", "att_other_codes"), "att_other_codes")
 
 
@@ -109,9 +109,9 @@ FROM (SELECT att_oid, string_split(regexp_replace(att_other_codes, ',$', ''), ',
 """
 
 
-def ordered_reason_lists(spark: SparkSession, folder: str) -> DataFrame:
+def ordered_reason_lists(spark: SparkSession, extract: Extract) -> DataFrame:
     """Every student's attendance reasons as one sorted list."""
-    attendance = read_table(spark, folder, "student_attendance").dropna(subset="att_std_oid")
+    attendance = read_table(spark, extract, "student_attendance").dropna(subset="att_std_oid")
     lists = ordered_list(attendance, "att_reason_code", by=["att_std_oid"])
     return lists.toDF("att_std_oid", "reasons", "n_reasons")
 
@@ -124,9 +124,9 @@ WHERE att_std_oid IS NOT NULL GROUP BY att_std_oid
 """
 
 
-def normalize_alert_lists(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_alert_lists(spark: SparkSession, extract: Extract) -> DataFrame:
     """Students' hand-typed alert lists in one standard form."""
-    alerts = read_table(spark, folder, "student").select("std_oid", "std_alert_view").dropna()
+    alerts = read_table(spark, extract, "student").select("std_oid", "std_alert_view").dropna()
     normalized = normalize_list(alerts, "std_alert_view")
     return normalized.toDF("std_oid", "alerts", "n_alerts", "n_repeats")
 

@@ -16,6 +16,7 @@ from rollbook.replication.dictionary import (
     rename_from_dictionary,
     select_active_fields,
 )
+from rollbook.sources import Source
 from rollbook.store import Snapshot, Store
 
 # The note under which a replica records the physical names of its columns, in order.
@@ -48,6 +49,23 @@ def read_with_source_names(store: Store, table: str | Snapshot) -> DataFrame:
     return store.read(snapshot).toDF(*source_columns(snapshot))
 
 
+class ReplicaSource(Source):
+    """A store's replicas as they are now, under their physical column names.
+
+    Jobs that were written for the source system can run on this, and spare it the load.
+    """
+
+    def __init__(self, store: Store) -> None:
+        self._store = store
+        self._replicas = {replica.table: replica for replica in _replicas(store)}
+
+    def table_names(self) -> list[str]:
+        return list(self._replicas)
+
+    def _scan(self, name: str) -> DataFrame:
+        return read_with_source_names(self._store, self._replicas[name])
+
+
 def read_replicas(store: Store) -> dict[str, DataFrame]:
     """All replicas of a store, by table name, under their physical column names."""
     return {replica.table: read_with_source_names(store, replica) for replica in _replicas(store)}

@@ -27,6 +27,22 @@ class Source(ABC):
         """All rows of a table, with the schema that the source gives it."""
         return self._scan(find_name(table, self.table_names()))
 
+    def only(self, tables: Iterable[str]) -> "Source":
+        """This source as if it had no other tables than these."""
+        return _Subset(self, set(map(canonical_name, tables)))
+
+
+class _Subset(Source):
+    def __init__(self, source: Source, tables: set[str]) -> None:
+        self._source = source
+        self._tables = tables
+
+    def table_names(self) -> list[str]:
+        return [name for name in self._source.table_names() if canonical_name(name) in self._tables]
+
+    def _scan(self, name: str) -> DataFrame:
+        return self._source.read(name)
+
 
 def find_name(wanted: str, names: Iterable[str]) -> str:
     """The name that matches `wanted`. If several do, only the exact spelling will serve."""

@@ -1,32 +1,22 @@
 """Extracts delivered as parquet."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.files import Folder
-from rollbook.functions.names import canonical_name
 from rollbook.sources.base import Source
 
 _SUFFIX = ".parquet"
 
 
 class ParquetSource(Source):
-    """A folder with a file or subfolder `<table>.parquet` per table, as it is when it is opened.
-
-    `only` narrows the source to some of those tables.
-    """
+    """A folder with a file or subfolder `<table>.parquet` per table, listed when it is opened."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, only: Iterable[str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, location)
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no folder {self._folder.location}.")
-        names = [n.removesuffix(_SUFFIX) for n in self._folder.names() if n.endswith(_SUFFIX)]
-        wanted = set(map(canonical_name, names if only is None else only))
-        self._names = [name for name in names if canonical_name(name) in wanted]
+        self._names = [n.removesuffix(_SUFFIX) for n in self._folder.names() if n.endswith(_SUFFIX)]
 
     def table_names(self) -> list[str]:
         return self._names

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
 from rollbook.operators.date_ranges import clip_ranges
-from rollbook.operators.filters import day_or_today
 from rollbook.operators.joins import mark_matches
 from rollbook.students.enrichment import ARRIVAL_STATUS
 from rollbook.students.enrollment import build_spells
@@ -26,7 +25,7 @@ def find_enrichment_gaps(tables: StudentTables, settings: EnrichmentSettings) ->
     `open_ended_membership` marks a student who would have the online-school flag if only a null
     end date counted as "still open".
     """
-    day = day_or_today(settings.as_of)
+    day = settings.as_of
     end = F.col("ssk_end_date")
     only_open_ended = (
         online_memberships(tables.student_school, tables.school, settings.school_pattern)
@@ -120,7 +119,7 @@ def online_flag_history(
 
 
 def find_home_school_conflicts(
-    student: DataFrame, student_school: DataFrame, enrollment: DataFrame, as_of: date | None = None
+    student: DataFrame, student_school: DataFrame, enrollment: DataFrame, as_of: date
 ) -> DataFrame:
     """The active students whose home school the other two tables do not bear out on a day.
 
@@ -128,7 +127,7 @@ def find_home_school_conflicts(
     student is listed unless they are both `enrolled` at the home school, by its entries and
     withdrawals, and a `member` of it. Here a membership with no end date counts as still open.
     """
-    day = day_or_today(as_of)
+    day = F.lit(as_of)
     stays = build_spells(enrollment.where(F.col("enr_date") <= day)).where("exit_date IS NULL")
     memberships = student_school.where(
         day.between(F.col("ssk_start_date"), F.coalesce("ssk_end_date", day))

@@ -1,6 +1,6 @@
 """The district's definitions, shared by every job so that their numbers agree."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ class EnrichmentSettings:
     `cutoff` on. Online schools are those whose name matches `school_pattern`.
     """
 
-    as_of: date | None = None
+    as_of: date = field(default_factory=date.today)
     cutoff: date = SCHOOL_YEAR_START
     school_pattern: str = ONLINE_SCHOOL_PATTERN
 

@@ -21,6 +21,10 @@ def test_from_an_empty_folder_to_a_query(run, store, small_extract):
     online = "SELECT count_if(Isidore = 1) > 0 FROM student_enriched WHERE EnrStatus = 'ACTIVE'"
     assert "true" in run("sql", online)
 
+    run("report", "school_headcounts", "--as-of", "2021-06-01")
+    assert store.read("school_headcounts").where("level = 'district'").first().n_isidore > 0
+    assert "/school=SKL" in run("rosters")
+
     run("enrich", "--school-pattern", "no such school")
     assert "false" in run("sql", online)
     assert "STUDENT_ENRICHED\tversion 2" in run("tables")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.concurrency import TablesFailedError
 from rollbook.plans.loading import load_top_ten
+from rollbook.replication.effects import effects_by_column, effects_by_month
 from rollbook.replication.incremental import (
     append_new_rows,
     load_by_month,
@@ -151,8 +152,12 @@ def test_only_a_change_of_kept_columns_causes_a_reload(spark, store, frame):
 
     assert reload({"name": "a"}) == "loaded"
     assert reload({"name": "a", "label": "Age"}) == "kept"
+    before = store.snapshots()
     assert reload({"name": "b"}) == "loaded"
     assert rows(store.read("pupil")) == bag(("k", 2))
+    assert rows(effects_by_column(source, store, before).drop("table_name")) == bag(
+        ("oid", True, True, True, 1), ("a", True, False, True, None), ("b", False, True, True, 1)
+    )
 
 
 def test_top_ten_rows_are_source_rows(spark, rough_extract):
@@ -205,9 +210,15 @@ def test_repair_finds_changes_that_left_no_modified_time(store, frame):
     schema = "day date, a string, b string"
     same, edited, repeated, emptied = (date(2021, month, 1) for month in range(1, 5))
     stored = [(same, "x", None), (edited, "x", None), (repeated, "x", "y"), (emptied, "x", "y")]
-    load_by_month(store, "t", frame(schema, *stored), "day")
+    before = load_by_month(store, "t", frame(schema, *stored), "day")
     source = frame(schema, stored[0], (edited, None, "x"), *[stored[2]] * 3)
 
     assert repair_months(store, "t", source, "day") == ["2021-02", "2021-03", "2021-04"]
     assert rows(store.read("t").drop("month")) == rows(source)
     assert repair_months(store, "t", source, "day") == []
+    assert rows(effects_by_month(store, before)) == bag(
+        ("2021-01", False, 1, 1),
+        ("2021-02", True, 1, 1),
+        ("2021-03", True, 1, 3),
+        ("2021-04", True, 1, 0),
+    )

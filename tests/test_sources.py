@@ -69,7 +69,7 @@ def test_names_match_loosely_unless_that_is_ambiguous():
 
 def test_parquet_source(spark, small_extract, tmp_path):
     assert read_source(spark, small_extract, "SCHOOL ").columns[0] == "skl_oid"
-    assert ParquetSource(spark, small_extract, only=["Person", "other"]).table_names() == ["person"]
+    assert ParquetSource(spark, small_extract).only(["Person", "other"]).table_names() == ["person"]
     with pytest.raises(FileNotFoundError):
         ParquetSource(spark, str(tmp_path / "mistyped"))
 

@@ -89,7 +89,7 @@ def test_the_nightly_run_is_repeatable(spark, store, small_extract):
 
 
 def test_nothing_is_enriched_while_a_table_is_missing(spark, store, small_extract):
-    loader = Loader(ParquetSource(spark, small_extract, only=["school"]), store)
+    loader = Loader(ParquetSource(spark, small_extract).only(["school"]), store)
     with pytest.raises(MissingTableError, match="PERSON"):
         build_student_store(loader, SETTINGS)
     assert store.table_names() == ["SCHOOL"]
