@@ -30,7 +30,7 @@ def runs(spark, request):
 
     def run(plan):
         result = plan(spark, folder)
-        return result.columns, helpers.rows(result), helpers.plan_of(result)
+        return result, helpers.rows(result)
 
     with temporary_settings(spark, settings), ThreadPoolExecutor(max_workers=4) as pool:
         yield folder, {plan: pool.submit(run, plan) for plan in PLANS}
@@ -40,10 +40,11 @@ def runs(spark, request):
 @pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
 def test_plan(runs, plan):
     folder, results = runs
-    columns, result, physical_plan = results[plan].result()
+    result, result_rows = results[plan].result()
     with helpers.duck(folder) as connection:
         expected = connection.sql(PLANS[plan])
-        assert columns == expected.columns
-        assert result == Counter(expected.fetchall())
+        assert result.columns == expected.columns
+        assert result_rows == Counter(expected.fetchall())
+    physical_plan = helpers.plan_of(result)
     for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert step not in physical_plan
