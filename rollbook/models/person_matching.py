@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.frames import local_frame
 from rollbook.functions.text import exact
-from rollbook.operators.graphs import edges_by_shared_value
+from rollbook.operators.graphs import drop_lone_values, edges_by_shared_value
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.shape import filled_cells
 from rollbook.scratch import materialize, materialize_with_totals
@@ -106,17 +106,14 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     ]
     legal_names = agreeing(*(f"legal_{name}" for name in _NAMES)).alias("legal_names")
     members = records.select("psn_oid", legal_names, F.inline(F.array(*blocks)))
-    members = members.where(F.col("block").isNotNull())
-    # Most blocks hold one record, and need not be spelled out into signatures.
-    shared = materialize(members.groupBy("block").count().where(F.col("count") > 1), "blocks")
     marks = F.concat(_near_spellings("other_name"), F.array("legal_names", "other_detail"))
     signatures = (
-        members.join(shared, "block", "left_semi")
+        drop_lone_values(members.where(F.col("block").isNotNull()), "block")
         .select("psn_oid", "block", F.explode(marks).alias("mark"))
         .dropna()
         .select("psn_oid", F.xxhash64("block", "mark").alias("signature"))
     )
-    return edges_by_shared_value(signatures, "psn_oid", "signature").distinct()
+    return edges_by_shared_value(materialize(signatures), "psn_oid", "signature").distinct()
 
 
 def _near_spellings(name: str) -> Column:

@@ -18,6 +18,16 @@ from rollbook.operators.joins import lookup_join
 from rollbook.scratch import materialize, materialize_with_totals
 
 
+def drop_lone_values(links: DataFrame, value: str) -> DataFrame:
+    """Leave out nearly all rows whose `value` no other row has, and none of the rest.
+
+    Counting hashes is cheap. Where few values are shared, it spares later steps most of the rows.
+    """
+    hashed = links.withColumn("_hash", F.xxhash64(value))
+    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1), "hashes")
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def edges_by_shared_value(links: DataFrame, node: str, value: str) -> DataFrame:
     """Edges `a`, `b` that connect all nodes with the same non-null value.
 

@@ -1,15 +1,18 @@
 """Tables read straight from the source system's relational database, over JDBC."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
 from rollbook.functions.names import canonical_name
 from rollbook.sources.base import Source
 
+Key = str | int | Decimal
+
 # Queries for the schema and name of each user table. Derby lacks the standard views.
 _STANDARD_USER_TABLES = (
     "SELECT TABLE_SCHEMA, TABLE_NAME FROM INFORMATION_SCHEMA.TABLES"
@@ -27,7 +30,7 @@ class DatabaseSource(Source):
     """The user tables of a database, optionally those of one `schema`.
 
     A table is read over `slices` connections, each taking a range of its first column, or of the
-    text or integer column that `slice_columns` names for it. That should be an indexed key. The
+    text or numeric column that `slice_columns` names for it. That should be an indexed key. The
     database picks the cuts itself, so slices are even and follow its own collation. `options` go
     to Spark's JDBC reader: `user`, `password` and so on.
 
@@ -76,16 +79,16 @@ class DatabaseSource(Source):
             return tables
         return [t for t in tables if canonical_name(t[0]) == canonical_name(self._schema)]
 
-    def _find_cuts(self, table: str, column: StructField) -> list[str | int]:
+    def _find_cuts(self, table: str, column: StructField) -> list[Key]:
         """Values that part the table evenly, found in one walk along the column's index."""
         if self._slices < 2:
             return []
-        if not isinstance(column.dataType, StringType | IntegralType):
-            raise ValueError(f"Name a text or integer column of {table} in slice_columns.")
+        if not isinstance(column.dataType, StringType | IntegralType | DecimalType):
+            raise ValueError(f"Name a text or numeric column of {table} in slice_columns.")
         key = _identifier(column.name)
         [(n_rows,)] = self._ask(f"SELECT SUM(CAST(1 AS BIGINT)) AS N FROM {table}")
         step = max((n_rows or 0) // self._slices, 1)
-        cuts: list[str | int] = []
+        cuts: list[Key] = []
         while len(cuts) < self._slices - 1:
             beyond = f"{key} > {_literal(cuts[-1])}" if cuts else f"{key} IS NOT NULL"
             found = self._ask(
@@ -103,7 +106,7 @@ class DatabaseSource(Source):
         return reader.options(url=self._url, query=query).load().collect()
 
 
-def slice_predicates(key: str, cuts: Sequence[str | int]) -> list[str]:
+def slice_predicates(key: str, cuts: Sequence[Key]) -> list[str]:
     """SQL conditions of which every row meets exactly one, given one or more ascending cuts."""
     bounds = [_literal(cut) for cut in cuts]
     return [
@@ -117,5 +120,5 @@ def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _literal(value: str | int) -> str:
+def _literal(value: Key) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)

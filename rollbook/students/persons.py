@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import exact, fold, fold_or_null
-from rollbook.operators.graphs import connected_components, edges_by_shared_value, follow_pointers
+from rollbook.operators.graphs import (
+    connected_components,
+    drop_lone_values,
+    edges_by_shared_value,
+    follow_pointers,
+)
 from rollbook.operators.joins import join_ignore_case, mark_matches
+from rollbook.scratch import materialize
 
 
 def match_display_names(student: DataFrame, person: DataFrame) -> DataFrame:
@@ -56,5 +62,6 @@ def cluster_duplicates(person: DataFrame) -> DataFrame:
         .dropna()
         .select("psn_oid", F.struct("psn_dob", "identifier").alias("identity"))
     )
-    clusters = connected_components(edges_by_shared_value(links, "psn_oid", "identity"))
+    shared = materialize(drop_lone_values(links, "identity"), "identities")
+    clusters = connected_components(edges_by_shared_value(shared, "psn_oid", "identity"))
     return clusters.toDF("psn_oid", "cluster_id", "n_persons")
