@@ -1,5 +1,7 @@
 """Names of tables and columns."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,16 +24,24 @@ def is_key_name(name: str, marker: str = KEY_MARKER) -> bool:
     return marker.lower() in name.lower()
 
 
-def quote(name: str) -> str:
-    """`name` as a Spark SQL identifier."""
+def backticks(name: str) -> str:
+    """`name` for calls that would otherwise read its dots as separators."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote(name: str) -> str:
+    """`name` as a column in Spark SQL text.
+
+    Spark expands `${...}` in SQL even between backticks, so such a name goes through a string.
+    """
+    return f"IDENTIFIER({string_literal(backticks(name))})" if "${" in name else backticks(name)
+
+
 def string_literal(name: str) -> str:
-    """`name` as a Spark SQL string."""
-    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`name` as a string in Spark SQL text."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", name) + "'"
 
 
 def as_column(column: Column | str) -> Column:
     """The column itself, or the column with this literal name."""
-    return F.col(quote(column)) if isinstance(column, str) else column
+    return F.col(backticks(column)) if isinstance(column, str) else column

@@ -13,7 +13,13 @@ from rollbook.functions.text import exact
 from rollbook.plans import sql_parts as sql
 from rollbook.plans.extract import Extract, read_table, registered_loader, trial_loader
 from rollbook.quality.profiles import column_totals, count_rows, per_table
-from rollbook.replication.registry import REGISTRY_TABLE, init_store, registered_tables, work_lists
+from rollbook.replication.registry import (
+    REGISTRY_TABLE,
+    StoreExistsError,
+    init_store,
+    registered_tables,
+    work_lists,
+)
 from rollbook.replication.replica import read_replicas
 from rollbook.scratch import scratch_folder
 
@@ -26,7 +32,7 @@ def set_up_store(spark: SparkSession, extract: Extract) -> DataFrame:
     location = scratch_folder(spark, "store")
     preload = read_table(spark, extract, REGISTRY_TABLE)
     init_store(spark, location, preload)
-    with suppress(FileExistsError):
+    with suppress(StoreExistsError):
         init_store(spark, location, preload)
     return init_store(spark, location, preload, overwrite=True).read(REGISTRY_TABLE)
 

@@ -100,7 +100,7 @@ class ChangeReplica:
         takes the two parts of what `shape_replica` returns.
         """
         names = list(physical_names or rows.columns)
-        key = rows.columns[names.index(self._log.key)]
+        key = dict(zip(map(str.lower, names), rows.columns))[self._log.key.lower()]
         state = {"deleted": F.lit(False), "last_seq": F.lit(None).cast("long")}
         KeyedTable(self.store, self.table).create(
             rows.dropDuplicates([key]).withColumns(state),
@@ -113,13 +113,13 @@ class ChangeReplica:
     def merge(self, changes: DataFrame) -> None:
         log, stored = self._log, self.store.snapshot(self.table)
         always = {
-            log.key: as_column(log.key),
+            log.key.lower(): as_column(log.key),
             "deleted": log.is_delete(),
             "last_seq": as_column(log.sequence),
         }
         values = [
             always[name] if name in always else F.when(~always["deleted"], as_column(name))
-            for name in source_columns(stored)
+            for name in map(str.lower, source_columns(stored))
         ]
         rows = changes.select(values).toDF(*stored.schema.names).to(stored.schema.toNullable())
         KeyedTable(self.store, self.table).merge(rows)
@@ -147,7 +147,7 @@ def _in_months(day: Column, months: Sequence[str]) -> Column:
     if months[0] == NO_MONTH:
         return day.isNull()
     first_day = F.lit(f"{months[0]}-01").cast("date")
-    return day.between(first_day, F.last_day(first_day))
+    return (day >= first_day) & (day < F.add_months(first_day, 1))
 
 
 def _with_month(rows: DataFrame, day: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.names import quote
+from rollbook.functions.names import backticks
 from rollbook.sources.base import Source
 
 
@@ -18,4 +18,4 @@ class CatalogSource(Source):
         return [t.name for t in tables if not t.isTemporary and t.tableType != "VIEW"]
 
     def _scan(self, name: str) -> DataFrame:
-        return self._spark.table(f"{self._database}.{quote(name)}")
+        return self._spark.table(f"{self._database}.{backticks(name)}")

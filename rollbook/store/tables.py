@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.files import Folder
 from rollbook.frames import pick
-from rollbook.functions.names import as_column, canonical_name, quote
+from rollbook.functions.names import as_column, backticks, canonical_name
 from rollbook.operators.history import merge_latest
 from rollbook.sources.base import MissingTableError
 from rollbook.store.snapshot import Snapshot
@@ -83,7 +83,7 @@ class Store:
     def create_views(self) -> None:
         """Let SQL in this session query every table, as it is now, by its name."""
         for snapshot in self.snapshots():
-            self.read(snapshot).createOrReplaceTempView(quote(snapshot.table))
+            self.read(snapshot).createOrReplaceTempView(backticks(snapshot.table))
 
     def write_table(
         self,

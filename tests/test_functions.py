@@ -140,7 +140,8 @@ def test_local_times_ignore_a_change_of_clocks(spark, check):
         )
 
 
-def test_any_name_survives_quoting(spark):
-    name = "it's a `na.me` \\"
-    result = spark.range(1).selectExpr(f"{string_literal(name)} AS {quote(name)}")
-    assert result.first().asDict() == {name: name}
+@pytest.mark.parametrize("name", ["it's a `na.me` \\", "*", "Fee ${env:HOME}"])
+def test_any_name_survives_quoting(spark, name):
+    table = spark.range(1).toDF(name)
+    result = table.selectExpr(quote(name), f"{string_literal(name)} AS text")
+    assert result.first().asDict() == {name: 0, "text": name}

@@ -1,5 +1,6 @@
 """Reports give the same from relabelled, case-insensitive replicas as from the source."""
 
+import inspect
 from collections import Counter
 
 import pytest
@@ -10,7 +11,6 @@ from rollbook.plans.publishing import REPORTS, publish_report
 from rollbook.replication.replica import ReplicaSource
 from rollbook.students.tables import SOURCE_TABLES
 from tests.helpers import duck, rows
-from tests.test_plans_against_sql import PLANS
 
 # These read the dictionary or the change log, or describe columns that replicas leave out.
 NEED_THE_SOURCE = {
@@ -38,5 +38,5 @@ def published(spark, small_extract):
 def test_report_from_replicas(published, small_extract, name):
     report = rows(published.read(name))
     assert report
-    if sql := PLANS.get(REPORTS[name]):
+    if sql := getattr(inspect.getmodule(REPORTS[name]), f"{name.upper()}_SQL", None):
         assert report == Counter(duck(small_extract).execute(sql).fetchall())
