@@ -8,7 +8,7 @@ however many rows the key has.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
@@ -35,16 +35,19 @@ def disjoint_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return longest.withColumn("start", first_new_day).where(F.col("start") <= F.col("end"))
 
 
-def mark_covered(
-    rows: DataFrame, ranges: DataFrame, keys: Sequence[str], day: str, name: str
-) -> DataFrame:
-    """Add the flag `name`: whether any range of the row's key covers its `day`. Adds no rows."""
-    calendars = disjoint_ranges(ranges, keys).groupBy(*keys).agg(
-        F.collect_list(F.struct("start", "end")).alias("_ranges")
-    )
-    covered = F.exists("_ranges", lambda span: F.col(day).between(span["start"], span["end"]))
-    marked = lookup_join(rows, calendars, keys).withColumn(name, F.coalesce(covered, F.lit(False)))
-    return marked.drop("_ranges")
+def calendars(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with all days that its ranges cover in the column `calendar`.
+
+    Joining this and asking `covers` takes the place of a range join, and never adds rows.
+    """
+    calendar = F.collect_list(F.struct("start", "end")).alias("calendar")
+    return disjoint_ranges(ranges, keys).groupBy(*keys).agg(calendar)
+
+
+def covers(calendar: Column, day: Column) -> Column:
+    """Whether one of `calendars` holds a day; false if either is null."""
+    covered = F.exists(calendar, lambda span: day.between(span["start"], span["end"]))
+    return F.coalesce(covered, F.lit(False))
 
 
 def count_per_day(

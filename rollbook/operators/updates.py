@@ -5,7 +5,7 @@ old value, so a match is told by a marker and never by the copied value.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from rollbook.frames import pick
 from rollbook.functions.names import as_column
-from rollbook.operators.history import latest_per_key
 from rollbook.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to copy from. `on` and `assign` both map target columns to columns of `rows`."""
+    """A table to copy from. `on` and `assign` both map target columns to columns of `rows`.
+
+    Of several rows with one key, the greatest in `order_by` is used. Ties go to the greatest
+    values, so that results are repeatable.
+    """
 
     rows: DataFrame
     on: Mapping[str, str]
     assign: Mapping[str, str]
+    order_by: Sequence[str] = ()
 
 
 def update_from_lookups(
@@ -35,8 +39,7 @@ def update_from_lookups(
 ) -> DataFrame:
     """Copy from all lookups, and set `constants`, in the rows that match every one of them.
 
-    A row that misses one lookup, or fails `where`, gets nothing from the others either. Of several
-    lookup rows with one key, the one with the greatest values is used, so results are repeatable.
+    A row that misses one lookup, or fails `where`, gets nothing from the others either.
     """
     joined = target
     matched = F.lit(True) if where is None else where
@@ -72,11 +75,9 @@ def update_from_history(
 
     Among entries of one date the greatest `tiebreak` wins. Only rows that pass `where` change.
     """
-    keys = list(history.on.values())
-    needed = dict.fromkeys([*keys, date_column, tiebreak, *history.assign.values()])
-    recent = pick(history.rows, needed).where(as_column(date_column) >= cutoff)
-    latest = latest_per_key(recent, keys, [date_column, tiebreak])
-    return update_from_lookups(target, [Lookup(latest, history.on, history.assign)], where=where)
+    recent = history.rows.where(as_column(date_column) >= cutoff)
+    latest = replace(history, rows=recent, order_by=[date_column, tiebreak])
+    return update_from_lookups(target, [latest], where=where)
 
 
 def _one_row_per_key(lookup: Lookup, match: str) -> DataFrame:
@@ -84,5 +85,6 @@ def _one_row_per_key(lookup: Lookup, match: str) -> DataFrame:
     keys = [as_column(name) for name in lookup.on.values()]
     if not lookup.assign:
         return lookup.rows.select(*keys).distinct().withColumn(match, F.lit(True))
-    values = F.struct(*(as_column(source).alias(name) for name, source in lookup.assign.items()))
-    return lookup.rows.groupBy(*keys).agg(F.max(values).alias(match))
+    order = [as_column(name).alias(f"_order_{i}") for i, name in enumerate(lookup.order_by)]
+    values = [as_column(source).alias(name) for name, source in lookup.assign.items()]
+    return lookup.rows.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias(match))

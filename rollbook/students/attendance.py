@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.structs import differing_fields
 from rollbook.functions.times import month_of
-from rollbook.operators.date_ranges import mark_covered
+from rollbook.operators.date_ranges import calendars, covers
 from rollbook.operators.history import latest_per_key
 from rollbook.students.rules import as_ranges, online_memberships
 
@@ -69,14 +69,18 @@ def absences_by_month(
     online = as_ranges(online_memberships(student_school, school, school_pattern)).select(
         F.col("ssk_std_oid").alias("std_oid"), "start", "end"
     )
-    per_student = (
-        confirmed_absences(attendance)
-        .transform(mark_covered, online, keys=["std_oid"], day="att_date", name="isidore")
-        .groupBy("std_oid", month_of("att_date").alias("month"), "isidore")
-        .agg(F.count("*").alias("n_absences"), F.sum("att_portion_absent").alias("days_absent"))
+    students = student.select("std_oid", "std_skl_oid").join(
+        calendars(online, ["std_oid"]), "std_oid", "left"
     )
+    month = month_of("att_date").alias("month")
+    isidore = covers(F.col("calendar"), F.col("att_date")).alias("isidore")
+    # A student has at most one absence a day, so this join has no hot key, and the totals per
+    # student can share its shuffle.
     return (
-        per_student.join(student.select("std_oid", "std_skl_oid"), "std_oid")
+        confirmed_absences(attendance)
+        .join(students, "std_oid")
+        .groupBy("std_oid", "std_skl_oid", month, isidore)
+        .agg(F.count("*").alias("n_absences"), F.sum("att_portion_absent").alias("days_absent"))
         .groupBy("std_skl_oid", "month", "isidore")
         .agg(
             F.count("*").alias("n_students"),

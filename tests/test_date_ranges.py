@@ -8,9 +8,10 @@ from itertools import combinations
 import pytest
 
 from rollbook.operators.date_ranges import (
+    calendars,
     count_per_day,
+    covers,
     disjoint_ranges,
-    mark_covered,
     overlapping_pairs,
 )
 from tests.helpers import bag, rows
@@ -44,11 +45,12 @@ def test_a_range_may_end_on_the_last_day_of_the_calendar(frame):
     assert rows(overlapping_pairs(table, ["k"], "id").select("a.id", "b.id")) == bag((1, 2))
 
 
-def test_mark_covered(frame, ranges):
+def test_calendars_cover_the_days_of_their_ranges(frame, ranges):
     covered = {(key, day) for _, key, *span in ranges for day in days_of(*span)}
     probes = [(key, day) for key in ("a", "A", "z", None) for day in (*CALENDAR, None)]
-    table = frame("k string, day date", *probes)
-    marked = mark_covered(table, frame(SCHEMA, *ranges), ["k"], "day", "covered")
+    by_key = calendars(frame(SCHEMA, *ranges), ["k"])
+    table = frame("k string, day date", *probes).join(by_key, "k", "left")
+    marked = table.select("k", "day", covers(table.calendar, table.day))
     assert rows(marked) == bag(*((*probe, probe in covered) for probe in probes))
 
 
