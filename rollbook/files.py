@@ -49,12 +49,19 @@ class Folder:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(self.url(path))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that lasts until the application ends, and give its address."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(name))
-        self._fs.deleteOnExit(self._path(name))
-        return self.url(name)
-
     def _path(self, path: str):
         return self._new_path(self.url(path))
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder of `parent` with a unique name. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path(""))
+        self._fs.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path(""), True)
+        self._fs.cancelDeleteOnExit(self._path(""))

@@ -103,6 +103,17 @@ def running_count(column: str) -> WindowValue:
     )
 
 
+def running_sum(column: str) -> WindowValue:
+    """The sum of `column` up to and including the row, with nulls as zero."""
+    value = F.coalesce(as_column(column), F.lit(0))
+    return WindowValue(
+        within=lambda window: F.sum(value).over(_up_to(window, 0)),
+        summary=F.sum(value),
+        across=_sum_before,
+        combine=operator.add,
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, each in a given order, to which `WindowValue` columns can be added."""

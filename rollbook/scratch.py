@@ -1,17 +1,28 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rollbook.files import Folder
+from rollbook.files import TemporaryFolder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
+# The folders made so far by the innermost running function that frees its scratch space.
+_folders_to_free: ContextVar[list[TemporaryFolder]] = ContextVar("folders_to_free")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach, removed when the application ends."""
-    return Folder(spark, _scratch_root(spark)).create_temporary(f"rollbook-{purpose}")
+    folder = TemporaryFolder(spark, _scratch_root(spark), f"rollbook-{purpose}")
+    _folders_to_free.get([]).append(folder)
+    return folder.location
 
 
 def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
@@ -34,6 +45,25 @@ def materialize_with_totals(
     return materialize(observed, purpose), observation.get
 
 
+def frees_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a job of many steps: write its result down, then remove what its steps wrote."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        folders: list[TemporaryFolder] = []
+        outer = _folders_to_free.set(folders)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _folders_to_free.reset(outer)
+        written = materialize(result, "result")
+        for folder in folders:
+            folder.remove()
+        return written
+
+    return run
+
+
 def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -15,6 +15,7 @@ from rollbook.operators.ordering import (
     number_rows,
     previous_row,
     running_count,
+    running_sum,
 )
 from tests.helpers import bag, plan_of, rows
 
@@ -132,3 +133,10 @@ def test_latest_per_key_takes_whole_rows(frame):
         "`the.value` string, k string, t int", ("old", "a", 1), (None, "a", 2), ("only", "A", None)
     )
     assert rows(latest_per_key(table, ["k"], ["t"])) == bag((None, "a", 2), ("only", "A", None))
+
+
+def test_a_running_sum_carries_across_slices_and_takes_null_as_zero(frame, as_if_large):
+    values = [None if n % 7 == 0 else n for n in range(100)]
+    ordered = OrderedGroups.of(frame("n int, v int", *enumerate(values)), [], ["n"])
+    sums = ordered.with_columns(total=running_sum("v")).rows().select("n", "total")
+    assert dict(sums.collect()) == {n: sum(filter(None, values[: n + 1])) for n in range(100)}

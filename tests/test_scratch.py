@@ -3,7 +3,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.scratch import _scratch_root, materialize_with_totals, scratch_folder
+from rollbook.files import Folder
+from rollbook.scratch import (
+    _scratch_root,
+    frees_scratch,
+    materialize,
+    materialize_with_totals,
+    scratch_folder,
+)
 from tests.helpers import rows
 
 
@@ -36,3 +43,17 @@ def test_materializing_pins_values_and_counts_them(spark):
     pinned, totals = materialize_with_totals(drawn, "test", n=F.count("*"))
     assert totals == {"n": 20}
     assert rows(pinned) == rows(pinned.select("id"))
+
+
+def test_a_job_frees_its_own_steps_but_not_its_input_or_result(spark):
+    steps = []
+
+    @frees_scratch
+    def doubled(numbers):
+        steps.append(materialize(numbers.select((F.col("id") * 2).alias("id"))))
+        return steps[0]
+
+    numbers = materialize(spark.range(3))
+    assert rows(doubled(numbers)) == rows(spark.range(0, 6, 2))
+    assert numbers.count() == 3
+    assert not any(Folder(spark, file).exists() for file in steps[0].inputFiles())
