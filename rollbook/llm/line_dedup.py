@@ -35,8 +35,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 
     A run is long if it has `min_lines` lines or `min_words` words, so that one long paragraph is
     enough. Places are ordered by `doc_id` and line, and the earlier one may be in the same
-    document. The first occurrence of every line therefore stays. Lines end at `\\n` and are compared
-    by their words. Blank lines are passed over, and go only if they lie inside a deleted window.
+    document. The first occurrence of every line therefore stays. Lines end at line feeds and are
+    compared by their words. Blank lines are passed over, and go only from inside a deleted run.
 
     Adds `removed_lines`, the sorted numbers of the deleted lines, from 0. A text that loses nothing
     is unchanged, even a null one, and a text that loses everything becomes empty. Repeated rows do
