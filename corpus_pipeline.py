@@ -36,7 +36,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(edited, F.length("text")).otherwise(row["n_chars"]))
-    cleaned = remove_repeated_runs(_boxed(docs, "doc_id", "text"))
+    # The box travels without its text, which would otherwise be shuffled twice.
+    light = F.col("row").withField("text", F.lit(""))
+    cleaned = remove_repeated_runs(_boxed(docs, "doc_id", "text").withColumn("row", light))
     remaining = cleaned.where(~edited | F.col("text").rlike(WORD))
     return remaining.select(row.alias("row")).select("row.*")
 

@@ -4,7 +4,9 @@ Menus, footers and notices betray themselves by appearing in many documents of o
 found by counting hashes of lines, so texts are shuffled only if the cleaned text is asked for.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from rollbook.llm.columns import (
     document_key,
     let,
     plain_text,
-    with_fields,
+    spare_name,
     without_lines,
 )
 from rollbook.operators.joins import lookup_join
@@ -24,7 +26,7 @@ from rollbook.scratch import frees_scratch, materialize
 
 # Characters that are common in markup and spam, and rare in prose.
 _SYMBOL = r"[#*$%&|<>]"
-_WINDOW_WORDS = 3
+_WINDOW = ("first", "second", "third")
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Measure every document, remove its host's boilerplate, and say whether it should be `kept`.
 
-    Adds the fields of `text_statistics`, which describe the original text, and:
+    Adds the counts of `measure_texts`, which describe the original text, and:
 
     - `base_failed`: it has too few words, or too many of them are repeats;
     - `removed_lines`: the sorted numbers of its boilerplate lines, from 0;
@@ -63,8 +65,7 @@ def apply_quality_rules(
     of its own. Texts without words fail, and do not count as documents of their host.
     """
     boilerplate = _boilerplate(docs, rules, as_column(host))
-    measured = with_fields(docs, text_statistics(plain_text()))
-    marked = attach(measured, document_key(), boilerplate)
+    marked = attach(measure_texts(docs), document_key(), boilerplate)
 
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -84,51 +85,48 @@ def apply_quality_rules(
     )
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of counts for a text that is not null.
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """Add counts that describe each text by itself.
 
     `n_words`; `word_chars`, their code points; `n_symbols`; `n_dup_lines`, the lines with a word
     that equal an earlier line; and `n_repeat_words`, the words in any three-word window that the
     text holds more than once.
     """
-
-    def n_repeats(items: Column) -> Column:
-        return F.size(items) - F.size(F.array_distinct(items))
-
-    def statistics(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, n_repeats),
-            "n_repeat_words": let(_sorted_windows(words), _words_in_repeated_windows),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), statistics)
+    # Spark compiles nothing that is inside a lambda, so splitting and sorting are steps apart.
+    text, words = plain_text(), spare_name(docs)
+    split = docs.withColumn(words, F.regexp_extract_all(text, F.lit(WORD), 0))
+    windows = spare_name(split)
+    ordered = split.withColumn(windows, _sorted_windows(F.col(words)))
+
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+        "n_repeat_words": _words_in_repeated_windows(F.col(windows)),
+    }
+    columns = {name: count.cast("long") for name, count in counts.items()}
+    return ordered.withColumns(columns).drop(words, windows)
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Every window with its start, sorted so that equal windows are neighbours."""
-
-    def window(_: Column, start: Column) -> Column:
-        inside = (words[start + offset] for offset in range(_WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", *inside).alias("words"), start.alias("start"))
-
-    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
-    return F.sort_array(F.transform(F.slice(words, 1, n_windows), window))
+    """Every window with its `start`, sorted. Those that run off the end are padded with nulls."""
+    shifted = (F.slice(words, n, F.size(words)).alias(name) for n, name in enumerate(_WINDOW, 1))
+    return F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(0), F.size(words)).alias("start")))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
-    def is_repeated(window: Column, index: Column) -> Column:
-        before, after = (F.get(windows, index + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+    def equals_next(index: Column) -> Column:
+        own, following = windows[index], F.get(windows, index + 1)
+        return reduce(operator.and_, (own[name] == following[name] for name in reversed(_WINDOW)))
 
-    def places(window: Column) -> Column:
-        return F.array(*(window["start"] + offset for offset in range(_WINDOW_WORDS)))
+    def places(index: Column) -> Column:
+        starts = windows[index]["start"], windows[index + 1]["start"]
+        return F.array(*(start + offset for start in starts for offset in range(len(_WINDOW))))
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, is_repeated), places))))
+    repeats = F.filter(F.sequence(F.lit(0), F.size(windows) - 1), equals_next)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
 
 
 @frees_scratch

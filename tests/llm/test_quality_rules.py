@@ -1,10 +1,8 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from rollbook.llm import plans
-from rollbook.llm.quality_rules import QualityRules, apply_quality_rules, text_statistics
+from rollbook.llm.quality_rules import QualityRules, apply_quality_rules, measure_texts
 from tests.helpers import bag, by_key, plan_of, rows
 from tests.llm.brute_force import column_by_id, made_up_words, words_of
 
@@ -26,9 +24,8 @@ def test_statistics_match_the_brute_force(frame):
     scraps = ["a ", "A ", "b ", "𝄞#", "\n", "\r\n", "\x0b", "\u00a0", "<|> "]
     texts = ["".join(rng.choices(scraps, k=rng.randrange(40))) for _ in range(500)]
     docs = frame("doc_id long, text string", *enumerate(texts))
-    measured = docs.select("doc_id", text_statistics(F.col("text")).alias("s"))
     expected = [(n, *statistics(text)) for n, text in enumerate(texts)]
-    assert rows(measured.select("doc_id", "s.*")) == bag(*expected)
+    assert rows(measure_texts(docs).drop("text")) == bag(*expected)
 
 
 def test_lines_common_on_a_host_go_and_depleted_documents_fail(frame):
