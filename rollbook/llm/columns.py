@@ -75,10 +75,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add to each row the columns of the result whose column `key` matches, or else nulls.
 
-    Wrapping the keys gives the join shuffles of its own, which lets Spark split a hot key.
+    The results grow with the corpus, so they are merged and never broadcast, even while they are
+    small. Wrapping the keys gives the join shuffles of its own, which lets Spark split a hot key.
     """
     name = spare_name(rows)
     right = results.withColumn(name, F.struct("key")).drop("key")
     replaced = [column for column in right.columns if column != name]
     left = rows.withColumn(name, F.struct(key.alias("key"))).drop(*replaced)
-    return left.join(right, name, "left").drop(name)
+    return left.join(right.hint("merge"), name, "left").drop(name)

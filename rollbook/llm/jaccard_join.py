@@ -92,7 +92,7 @@ def drop_similar_texts(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     name = spare_name(docs)
     keyed = docs.withColumn(name, document_key())
     kept = group_similar_texts(keyed, join).where("kept").select(name)
-    return keyed.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
+    return keyed.join(kept.hint("merge"), name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 @frees_scratch
