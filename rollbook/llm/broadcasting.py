@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from rollbook.llm.memory import limit_arrow_batches, release_memory
+
 MAX_MODEL_BYTES = 256 * 2**20
 
 
@@ -26,6 +28,7 @@ def broadcast_function(
     if len(payload) > MAX_MODEL_BYTES:
         raise ValueError(f"A model of {len(payload)} bytes is too large to broadcast.")
     shared = spark.sparkContext.broadcast(payload)
+    limit_arrow_batches(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -34,5 +37,7 @@ def broadcast_function(
         for batch in batches:
             rows = zip(*batch) if isinstance(batch, tuple) else zip(batch)
             yield pa.array([local(*(value.as_py() for value in row)) for row in rows], arrow_type)
+        del local
+        release_memory()
 
     return apply_model

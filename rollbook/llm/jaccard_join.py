@@ -37,7 +37,7 @@ from rollbook.scratch import frees_scratch, materialize, materialize_with_totals
 
 # In a tile, a set weighs at least this many shingles. That bounds the matrix of its pairs.
 _MIN_WEIGHT = 256
-_MATRIX_CELLS = 2**22
+_MATRIX_CELLS = 2**20
 _SIZE_CLASSES_PER_DOUBLING = 4
 
 
@@ -52,7 +52,7 @@ class JaccardJoin:
 
     n_words: int = 5
     threshold: float = 0.8
-    batch_bytes: int = 6 * 2**20
+    batch_bytes: int = 4 * 2**20
     crowd_size: int = 8
     tile_shingles: int = 2**18
     size_boundary: int | None = None

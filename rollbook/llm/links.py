@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import attach
+from rollbook.llm.memory import call_and_release
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.joins import lookup_join
 
@@ -47,7 +48,7 @@ def compare_in_tiles(
         .agg(F.max("hosts").alias("is_member"), F.max(~F.col("hosts")).alias("is_probe"))
     )
     tiles = seats.join(nodes, "node").groupBy("block", "lane")
-    return tiles.applyInArrow(lambda tile: compare(tile), schema)
+    return tiles.applyInArrow(lambda tile: call_and_release(compare, tile), schema)
 
 
 def roles(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +71,7 @@ def summarise_links(tile: pa.Table, linked: np.ndarray) -> pa.Table:
             roots[frontier] = start
             frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & (roots < 0))
     nodes = tile["node"].take(involved)
-    n_links = adjacent @ tile["copies"].to_numpy()[involved]
+    n_links = np.einsum("ij,j->i", adjacent, tile["copies"].to_numpy()[involved])
     return pa.table({"node": nodes, "other": nodes.take(roots), "n_links": n_links})
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from rollbook.llm.columns import digest
+from rollbook.llm.memory import call_and_release
 
 # Two sets that are similar enough have this many shingles in common within their prefixes.
 PREFIX_OVERLAP = 2
@@ -63,15 +64,16 @@ def shingle_sets(texts: DataFrame, n_batches: int, n_words: int, similarity: Fra
         .select("batch", F.transform("texts", digest).alias("nodes"), "texts")
     )
     reports = batches.groupBy("batch").applyInArrow(
-        lambda table: _report(table, n_words, n_shards=n_batches),
+        lambda table: call_and_release(_report, table, n_words, n_batches),
         "sender long, shard long, hashes array<int>, counts array<int>",
     )
     answers = reports.groupBy("shard").applyInArrow(
-        _answer, "sender long, shard long, levels array<byte>"
+        lambda table: call_and_release(_answer, table),
+        "sender long, shard long, levels array<byte>",
     )
     answered = batches.groupBy("batch").cogroup(answers.groupBy("sender"))
     return answered.applyInArrow(
-        lambda table, totals: _describe(table, totals, n_words, similarity),
+        lambda table, totals: call_and_release(_describe, table, totals, n_words, similarity),
         from_arrow_schema(_SETS),
     )
 
