@@ -11,7 +11,6 @@ from rollbook.scratch import materialize_with_totals
 from rollbook.students.rules import is_active_student
 
 _FEATURES = ["absent", "absent_lately", "late"]
-_MIN_EXAMPLES = 30
 _RIDGE = 0.01
 # Four months of spring follow five of autumn.
 _SPRING_PER_AUTUMN = 4 / 5
@@ -23,6 +22,9 @@ def forecast_spring_absences(student: DataFrame, attendance: DataFrame, year: in
     A linear model learns how the previous year's spring followed from its autumn, September to
     January, and is applied to this year's autumn. `days_before` is the autumn's absent days.
     `days_actual` is the spring's so far, and has no part in `days_predicted`.
+
+    One example is enough to fit the model. If no student has a record from the previous autumn,
+    there is nothing to learn from, and this autumn's rate of absence is taken to go on.
     """
     per_student = _days_by_student(attendance, year)
     students = student.where(is_active_student()).select("std_oid")
@@ -35,7 +37,7 @@ def forecast_spring_absences(student: DataFrame, attendance: DataFrame, year: in
     def this_year(name: str) -> Column:
         return F.zeroifnull(F.col("this_year")[name])
 
-    if totals["examples"] < _MIN_EXAMPLES:
+    if not totals["examples"]:
         forecast = this_year("absent") * _SPRING_PER_AUTUMN
     else:
         examples = history.where(was_enrolled).select("last_year.*")

@@ -1,32 +1,34 @@
 """The chance that an enrolled student never turns up."""
 
-import json
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold, text_equals
 from rollbook.operators.joins import lookup_join
-from rollbook.scratch import materialize_with_totals
+from rollbook.scratch import materialize_with_totals, scratch_folder
 
-# Codes are typed by hand and have no fixed list. Only the commonest traits get a weight of their
-# own, which fixes the model's size; the others count as average.
-_MAX_TRAITS = 500
 # The precision of the prior on each weight, which keeps rare codes and small schools near zero.
 _SHRINKAGE = 20.0
 
 
 def score_no_shows(
-    enrollment: DataFrame, student: DataFrame, school: DataFrame, cutoff: date
+    enrollment: DataFrame,
+    student: DataFrame,
+    school: DataFrame,
+    cutoff: date,
+    n_weights: int = 2**16,
 ) -> DataFrame:
     """Learn from enrollments before `cutoff`, and give each later one its `p_no_show`.
 
     `label` is 1 for a no-show, 0 for an arrival and null otherwise. It is there to judge the
     scores by, and has no part in them. The model is a logistic regression on categories, so it is
-    trained on counts of equal examples and never iterates over the table itself.
+    trained on counts of equal examples and never iterates over the table itself. Codes are typed by
+    hand and have no fixed list, so every value, however rare, is hashed to one of `n_weights`.
     """
     examples = _examples(enrollment, student, school)
     earlier = examples.where((F.col("enr_date") < cutoff) & F.col("label").isNotNull())
@@ -36,13 +38,19 @@ def score_no_shows(
         examples=F.zeroifnull(F.sum("count")),
         no_shows=F.zeroifnull(F.sum(F.col("count") * F.col("label"))),
     )
-    share = (totals["no_shows"] + 1) / (totals["examples"] + 2)
+    current = examples.where(F.col("enr_date") >= cutoff)
     if totals["no_shows"] in (0, totals["examples"]):
-        chance = F.lit(share)
+        chance = F.lit((totals["no_shows"] + 1) / (totals["examples"] + 2))
     else:
-        penalty = _SHRINKAGE / (totals["examples"] * share * (1 - share))
-        chance = 1 / (1 + F.exp(-_fit_log_odds(counted, penalty)))
-    current = examples.where(F.col("enr_date") >= cutoff)
+        encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_weights)
+        regression = LogisticRegression(
+            weightCol="count", regParam=_SHRINKAGE / totals["examples"], standardization=False
+        )
+        # A model that was just fitted refers to its session, and so cannot be sent to tasks.
+        saved = f"{scratch_folder(counted.sparkSession, 'model')}/model"
+        regression.fit(encoder.transform(counted)).save(saved)
+        current = LogisticRegressionModel.load(saved).transform(encoder.transform(current))
+        chance = vector_to_array("probability")[1]
     return current.select("enr_oid", "label", F.round(chance, 6).alias("p_no_show"))
 
 
@@ -73,21 +81,3 @@ def _examples(enrollment: DataFrame, student: DataFrame, school: DataFrame) -> D
     }
     traits = [F.concat_ws("=", F.lit(name), value) for name, value in features.items()]
     return events.select("enr_oid", "enr_date", "label", F.array(*traits).alias("traits"))
-
-
-def _fit_log_odds(counted: DataFrame, penalty: float) -> Column:
-    """The fitted model, as an expression over `traits`."""
-    frequencies = counted.withColumn("trait", F.explode("traits")).groupBy("trait").sum("count")
-    commonest = frequencies.orderBy(F.desc("sum(count)"), "trait").take(_MAX_TRAITS)
-    traits = [row.trait for row in commonest]
-    encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=penalty, tol=1e-3
-    )
-    model = regression.fit(encoder.transform(counted))
-    weights = F.from_json(
-        F.lit(json.dumps(dict(zip(traits, model.coefficients.toArray())))), "map<string, double>"
-    )
-    return F.aggregate(
-        "traits", F.lit(model.intercept), lambda total, trait: total + F.zeroifnull(weights[trait])
-    )

@@ -5,6 +5,9 @@ pair is equal, one typo apart or different. The evidence in that is how much mor
 among merged records than among strangers. For equal values the latter is the value's own
 frequency, so sharing a rare name says much and sharing a common one little. Fillers, which clerks
 type when they lack a detail, say nothing.
+
+Relatives share a surname, email and phone all at once, which is no three coincidences. So a pair
+is also weighed against the pairs of one household who are clearly different people.
 """
 
 import math
@@ -15,12 +18,13 @@ from itertools import permutations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.frames import local_frame
+from rollbook.frames import local_frame, union_all
 from rollbook.functions.text import exact
 from rollbook.operators.graphs import drop_lone_values, edges_by_shared_value
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, mark_matches
 from rollbook.operators.shape import filled_cells
 from rollbook.scratch import materialize, materialize_with_totals
+from rollbook.session import shuffle_partitions
 
 _COLUMNS = {
     "first_name": "psn_name_first",
@@ -35,28 +39,36 @@ _COLUMNS = {
 _NAMES = ("first_name", "last_name")
 _DETAILS = ("birth_date", "email", "phone")
 _FIELDS = (*_NAMES, *_DETAILS, "gender")
+_HOUSEHOLD_FIELDS = ("last_name", "email", "phone")
 _LEVELS = ("equal", "typo", "different")
 _PADDING = " \t\r\n\N{NO-BREAK SPACE}"
-_STRANGER_PAIRS = 10_000
+# Look-alikes of one signature are paired in lanes of about this many.
+_PROFILES_PER_LANE = 256
 # A detail is a filler if it has this many times the bearers that the field's values average.
 _FILLER_FACTOR = 10
 
 
 @dataclass(frozen=True)
 class _Model:
-    """The log odds that two random records are one person, and what the fields add to them.
+    """The log odds of one person against strangers and against relatives, and what fields add.
 
-    `evidence` has the `weight` of each `field` and `level`, and the `max_bearers` of a real value.
+    `evidence` has the `weight` and `household_weight` of each `field` and `level`, and the
+    `max_bearers` of a real value.
     """
 
     prior: float
+    household_prior: float
     evidence: DataFrame
 
 
-def propose_duplicates(person: DataFrame, min_probability: float = 0.5) -> DataFrame:
+def propose_duplicates(
+    person: DataFrame, min_probability: float = 0.5, stranger_pairs: int = 10_000
+) -> DataFrame:
     """Pairs of records that are not merged but probably one person, with what a clerk needs.
 
-    `psn_oid_a` is the lesser key. `differences` lists the fields on which the two disagree.
+    `psn_oid_a` is the lesser key. `differences` lists the fields on which the two disagree. Records
+    that agree in every field are proposed with the least of them, which then stands for them all.
+    The model learns from all merges and households, and from up to `stranger_pairs` random pairs.
     """
     records, totals = materialize_with_totals(
         _normalized(person),
@@ -66,10 +78,14 @@ def propose_duplicates(person: DataFrame, min_probability: float = 0.5) -> DataF
         **{field: F.count(field) for field in _FIELDS},
         **{f"distinct_{field}": F.approx_count_distinct(field) for field in _DETAILS},
     )
-    model = _learn(records, totals)
     live = records.where(F.col("merged_into").isNull())
-    candidates = _with_records(_candidate_pairs(live), live)
-    return _score(candidates, records, model).where(F.col("probability") >= min_probability)
+    model = _learn(records, live, totals, stranger_pairs)
+    # A pair itself accounts for two bearers of a shared value.
+    bearers = filled_cells(records, _FIELDS).groupBy("column_name", "value").count()
+    common = materialize(bearers.where(F.col("count") > 2).toDF("field", "value", "count"))
+    fillers = common.join(model.evidence, "field").where(F.col("count") > F.col("max_bearers"))
+    candidates = _with_records(_candidate_pairs(live, fillers), live)
+    return _score(candidates, common, model).where(F.col("probability") >= min_probability)
 
 
 def _normalized(person: DataFrame) -> DataFrame:
@@ -83,13 +99,12 @@ def _normalized(person: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
+def _candidate_pairs(records: DataFrame, fillers: DataFrame) -> DataFrame:
     """Keys `a`, `b` of records that share a signature.
 
     To do so they must agree on a birth date, email or phone, and on one name. Then the other name
-    must be at most a typo apart, or else both legal names or a second detail must agree. Everyone
-    with a signature is paired with its least key. That joins up any number of look-alikes in as
-    many pairs, and leaves none out.
+    must be at most a typo apart, or else both legal names or a second detail must agree. Two
+    fillers do not count as two details, since they are no evidence.
     """
 
     def agreeing(*fields: str) -> Column:
@@ -99,21 +114,46 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         F.struct(
             agreeing(detail, name).alias("block"),
             F.col(other_name).alias("other_name"),
+            agreeing(detail).alias("detail"),
             agreeing(other_detail).alias("other_detail"),
         )
         for detail, other_detail in zip(_DETAILS, _DETAILS[1:] + _DETAILS[:1])
         for name, other_name in permutations(_NAMES)
     ]
     legal_names = agreeing(*(f"legal_{name}" for name in _NAMES)).alias("legal_names")
-    members = records.select("psn_oid", legal_names, F.inline(F.array(*blocks)))
-    marks = F.concat(_near_spellings("other_name"), F.array("legal_names", "other_detail"))
-    signatures = (
+    profile = F.xxhash64(F.to_json(F.struct(*_COLUMNS))).alias("profile")
+    members = records.select("psn_oid", profile, legal_names, F.inline(F.array(*blocks)))
+    filler_hashes = fillers.select(F.xxhash64("field", "value").alias("hash"))
+    second_detail = F.when(~(F.col("filler") & F.col("other_filler")), F.col("other_detail"))
+    marks = F.concat(_near_spellings("other_name"), F.array("legal_names", second_detail))
+    signatures = materialize(
         drop_lone_values(members.where(F.col("block").isNotNull()), "block")
-        .select("psn_oid", "block", F.explode(marks).alias("mark"))
+        .transform(mark_matches, filler_hashes, {"detail": "hash"}, "filler")
+        .transform(mark_matches, filler_hashes, {"other_detail": "hash"}, "other_filler")
+        .select("psn_oid", "profile", "block", F.explode(marks).alias("mark"))
         .dropna()
-        .select("psn_oid", F.xxhash64("block", "mark").alias("signature"))
+        .select("psn_oid", "profile", F.xxhash64("block", "mark").alias("signature"))
+    )
+    copies = edges_by_shared_value(signatures.drop("signature").distinct(), "psn_oid", "profile")
+    profiles = signatures.groupBy("signature", "profile").agg(F.min("psn_oid").alias("psn_oid"))
+    return copies.unionByName(_pairs_by_signature(profiles)).distinct()
+
+
+def _pairs_by_signature(profiles: DataFrame) -> DataFrame:
+    """Similarity is not transitive, so each profile must meet every other with its signature."""
+    sizes = profiles.groupBy("signature").count().where(F.col("count") > 1)
+    sized = materialize(lookup_join(profiles, sizes, ["signature"], "inner"), "profiles")
+    lanes = F.ceil(F.col("count") / _PROFILES_PER_LANE)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    visitors = sized.select("signature", every_lane.alias("lane"), F.col("psn_oid").alias("a"))
+    own_lane = F.pmod(F.xxhash64("psn_oid"), lanes)
+    hosts = sized.select("signature", own_lane.alias("lane"), F.col("psn_oid").alias("b"))
+    return (
+        visitors.repartition(shuffle_partitions(profiles.sparkSession), "signature", "lane")
+        .join(hosts, ["signature", "lane"])
+        .where(F.col("a") < F.col("b"))
+        .select("a", "b")
     )
-    return edges_by_shared_value(materialize(signatures), "psn_oid", "signature").distinct()
 
 
 def _near_spellings(name: str) -> Column:
@@ -152,44 +192,58 @@ def _compare_fields(pairs: DataFrame) -> DataFrame:
     return compared.where(F.col("level").isNotNull())
 
 
-def _learn(records: DataFrame, totals: dict[str, int]) -> _Model:
+def _learn(
+    records: DataFrame, live: DataFrame, totals: dict[str, int], stranger_pairs: int
+) -> _Model:
     merges = records.select(F.col("psn_oid").alias("a"), F.col("merged_into").alias("b"))
-    merged = _with_records(merges.where(F.col("a") != F.col("b")), records)
-    examples = merged.withColumn("same", F.lit(True)).unionByName(
-        _stranger_pairs(records).withColumn("same", F.lit(False))
+    clearly_two = (F.col("a.birth_date") != F.col("b.birth_date")) | (
+        F.levenshtein("a.first_name", "b.first_name", 1) < 0
     )
-    counted = _compare_fields(examples).groupBy("same", "field", "level").count()
-    counts = Counter({(same, field, level): n for same, field, level, n in counted.collect()})
-
-    def share(same: bool, field: str, level: str) -> float:
-        compared = sum(counts[same, field, other] for other in _LEVELS)
-        return (counts[same, field, level] + 1) / (compared + len(_LEVELS))
+    kinds = {
+        "same": _with_records(merges.where(F.col("a") != F.col("b")), records),
+        "strangers": _one_pair_per_heap(records, F.pmod(F.hash("psn_oid"), stranger_pairs)),
+        "relatives": _one_pair_per_heap(live.dropna(subset="phone"), "phone").where(clearly_two),
+    }
+    examples = union_all(pairs.withColumn("kind", F.lit(kind)) for kind, pairs in kinds.items())
+    counted = _compare_fields(examples).groupBy("kind", "field", "level").count()
+    counts = Counter({(kind, field, level): n for kind, field, level, n in counted.collect()})
+
+    def share(kind: str, field: str, level: str) -> float:
+        compared = sum(counts[kind, field, other] for other in _LEVELS)
+        return (counts[kind, field, level] + 1) / (compared + len(_LEVELS))
 
     evidence = []
     for field, level in product(_FIELDS, _LEVELS):
+        same, strangers, relatives = (share(kind, field, level) for kind in kinds)
         # Equality is weighed as if the value were unique; scoring corrects for its frequency.
-        chance = 1 / (totals[field] + 1) if level == "equal" else share(False, field, level)
+        chance = 1 / (totals[field] + 1) if level == "equal" else strangers
         n_values = totals.get(f"distinct_{field}")
         max_bearers = _FILLER_FACTOR * totals[field] / n_values if n_values else None
-        evidence.append((field, level, math.log(share(True, field, level) / chance), max_bearers))
-    schema = "field string, level string, weight double, max_bearers double"
+        # What a whole household may share cannot tell its members apart.
+        is_shared = field in _HOUSEHOLD_FIELDS and level == "equal"
+        weights = math.log(same / chance), 0.0 if is_shared else math.log(same / relatives)
+        evidence.append((field, level, *weights, max_bearers))
+    schema = (
+        "field string, level string, weight double, household_weight double, max_bearers double"
+    )
     # As many duplicates are taken to be waiting as have been merged so far.
-    prior = math.log((totals["merges"] + 1) / max(math.comb(totals["persons"], 2), 1))
-    return _Model(prior, local_frame(records.sparkSession, evidence, schema))
+    waiting = totals["merges"] + 1
+    return _Model(
+        math.log(waiting / max(math.comb(totals["persons"], 2), 1)),
+        math.log(waiting / (counts["relatives", "phone", "equal"] + 1)),
+        local_frame(records.sparkSession, evidence, schema),
+    )
 
 
-def _stranger_pairs(records: DataFrame) -> DataFrame:
-    """Random pairs: records are dealt into heaps, and each heap gives its top and bottom one."""
+def _one_pair_per_heap(records: DataFrame, heap: Column | str) -> DataFrame:
+    """Records are dealt into heaps and shuffled, and each heap gives its top and bottom one."""
     record, place = F.struct("*"), F.xxhash64("psn_oid")
-    heaps = records.groupBy(F.pmod(F.hash("psn_oid"), _STRANGER_PAIRS))
+    heaps = records.groupBy(heap)
     pairs = heaps.agg(F.min_by(record, place).alias("a"), F.max_by(record, place).alias("b"))
     return pairs.where(F.col("a.psn_oid") != F.col("b.psn_oid")).select("a", "b")
 
 
-def _score(pairs: DataFrame, records: DataFrame, model: _Model) -> DataFrame:
-    # The pair itself accounts for two bearers of a shared value.
-    bearers = filled_cells(records, _FIELDS).groupBy("column_name", "value").count()
-    common = bearers.where(F.col("count") > 2)
+def _score(pairs: DataFrame, common: DataFrame, model: _Model) -> DataFrame:
     differing = [F.when(F.col("a")[field] != F.col("b")[field], field) for field in _COLUMNS]
     fields = _compare_fields(pairs).select(
         F.col("a.psn_oid").alias("psn_oid_a"),
@@ -203,10 +257,15 @@ def _score(pairs: DataFrame, records: DataFrame, model: _Model) -> DataFrame:
     )
     weight = F.col("weight") - F.zeroifnull(F.ln(F.col("count") - 1))
     is_filler = F.col("count") > F.col("max_bearers")
-    log_odds = model.prior + F.sum(F.when(is_filler, 0.0).otherwise(weight))
+
+    def odds_against(prior: float, evidence: Column) -> Column:
+        return F.exp(-prior - F.sum(F.when(is_filler, 0.0).otherwise(evidence)))
+
+    strangers = odds_against(model.prior, weight)
+    relatives = odds_against(model.household_prior, F.col("household_weight"))
     return (
-        lookup_join(fields, common, {"field": "column_name", "value": "value"})
+        lookup_join(fields, common, ["field", "value"])
         .join(model.evidence, ["field", "level"])
         .groupBy("psn_oid_a", "psn_oid_b", "name_a", "name_b", "differences")
-        .agg(F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
+        .agg(F.round(1 / (1 + strangers + relatives), 6).alias("probability"))
     )

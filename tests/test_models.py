@@ -1,6 +1,7 @@
 """Each model is judged on data that it has not seen, against a simple baseline."""
 
 from datetime import date
+from hashlib import sha256
 
 import pandas as pd
 import pytest
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from rollbook.models.absences import forecast_spring_absences
 from rollbook.models.no_show import score_no_shows
 from rollbook.models.person_matching import propose_duplicates
-from rollbook.operators.graphs import connected_components
 from rollbook.plans import forecasts
 from rollbook.plans.extract import SETTINGS, read_table, read_tables
 from rollbook.plans.persons import match_similar_persons
@@ -111,9 +111,8 @@ def test_hidden_merges_are_proposed_again(spark, data_dir):
     merges = rows(person.where(hidden).select("psn_oid", "psn_merged_oid"))
     to_find = [(a, b) for a, b in merges if a != b and b in live]
 
-    proposed = propose_duplicates(visible).select("psn_oid_a", "psn_oid_b").toDF("a", "b")
-    cluster = dict(connected_components(proposed).drop("size").collect())
-    found = [(a, b) for a, b in to_find if cluster.get(a, a) == cluster.get(b, b)]
+    proposed = rows(propose_duplicates(visible).select("psn_oid_a", "psn_oid_b"))
+    found = [pair for pair in to_find if tuple(sorted(pair)) in proposed]
     assert len(to_find) > 300
     assert len(found) / len(to_find) > 0.85
 
@@ -144,3 +143,61 @@ def test_proposals_are_distinct_pairs_of_unmerged_records(spark, rough_extract):
     assert set(pairs.values()) == {1}
     assert all(a < b for a, b in pairs)
     assert not {key for pair in pairs for key in pair} & {key for (key,) in merged.fetchall()}
+
+
+def test_look_alikes_hide_no_pair_and_fillers_need_no_cap(spark, frame, extract):
+    # Made up for the test: a duplicate behind a twin, two siblings, and a crowd on filler details.
+    born, filler = date(2009, 4, 5), (date(1901, 1, 1), "F", "none@office.invalid", "000")
+    household = ("q@post.example", "555-0100")
+    added = frame(
+        "psn_oid string, psn_name_first string, psn_name_last string, psn_dob date,"
+        " psn_gender_code string, psn_email_01 string, psn_phone_01 string",
+        ("new-0", "Daniel", "Quennell", born, "M", None, None),
+        ("new-1", "Daniela", "Quennell", born, "F", None, None),
+        ("new-2", "Daniele", "Quennell", born, "F", None, None),
+        ("new-3", "Mario", "Quillon", date(1970, 1, 2), "M", *household),
+        ("new-4", "Maria", "Quillon", None, "F", *household),
+        *((f"new-x{n}", sha256(bytes(n)).hexdigest()[:12], "Doe", *filler) for n in range(5000)),
+    )
+    person = read_table(spark, extract, "person").unionByName(added, allowMissingColumns=True)
+    proposed = propose_duplicates(person, min_probability=0).where("psn_oid_a LIKE 'new-%'")
+    chance = {(row.psn_oid_a, row.psn_oid_b): row.probability for row in proposed.collect()}
+    assert len(chance) == 4
+    assert chance["new-1", "new-2"] > max(0.5, chance["new-0", "new-1"])
+    assert chance["new-3", "new-4"] < 0.5
+
+
+def test_a_forecast_from_ten_examples_follows_their_labels(frame):
+    student = frame(
+        "std_oid string, std_enrollment_status string", *((str(n), "Active") for n in range(10))
+    )
+
+    def forecast(spring_per_autumn: int) -> float:
+        per_month = {(2019, 10): 1, (2020, 3): spring_per_autumn, (2020, 10): 1}
+        attendance = frame(
+            "att_std_oid string, att_date date, att_absent_ind boolean, att_tardy_ind boolean",
+            *(
+                (str(n), date(*month, day + 1), True, False)
+                for n in range(10)
+                for month, factor in per_month.items()
+                for day in range((n + 1) * factor)
+            ),
+        )
+        forecasts = forecast_spring_absences(student, attendance, 2021)
+        return forecasts.where("days_before = 10").first().days_predicted
+
+    assert [forecast(factor) for factor in (0, 3)] == pytest.approx([0, 30], abs=0.1)
+
+
+def test_a_rare_code_among_thousands_affects_its_score(frame):
+    earlier, later = date(2019, 10, 1), date(2020, 10, 1)
+    events = [(f"code {n // 2}", earlier, ("Arrived", "No Show")[n % 2]) for n in range(4000)]
+    events += [("rare", earlier, "No Show"), ("rare", later, None), ("code 7", later, None)]
+    enrollment = frame(
+        "enr_oid int, enr_code string, enr_date date, enr_arrival_status string",
+        *((n, *event) for n, event in enumerate(events)),
+    ).withColumns(dict.fromkeys(["enr_std_oid", "enr_skl_oid", "enr_type"], F.lit("x")))
+    student = frame("std_oid string, std_yog int")
+    school = frame("skl_oid string, skl_level_code string")
+    rare, usual = score_no_shows(enrollment, student, school, later).orderBy("enr_oid").collect()
+    assert rare.p_no_show > usual.p_no_show + 0.002
