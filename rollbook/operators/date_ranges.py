@@ -5,6 +5,7 @@ meet in one task, they have first been reduced to one row per start day. The cal
 however many rows the key has.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import lookup_join
 from rollbook.session import shuffle_partitions
 
-# Ranges of one key that start on one day are paired in lanes of about this many.
+# A key gets another lane for every so many ranges.
 _RANGES_PER_LANE = 256
 
 
@@ -77,43 +78,42 @@ def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], row_id: str) -> Da
     """The pairs of one key's ranges that share a day, as the structs `a` and `b`.
 
     `row_id` must be unique; `a` has the lesser one. Two ranges overlap exactly if one covers the
-    other's first day. So each range is joined only to those that start on a day it covers, and
-    the work follows the number of overlaps, not the square of a key's rows. Ranges that start
-    together are dealt into lanes, which spreads a crowded day over many tasks.
+    other's first day. Calendars are cut into buckets of 1, 2, 4, ... days, so that a range lies in
+    at most two buckets of about its own length, and meets only the ranges that start there. A key
+    with many ranges is also dealt over a square of lanes, which spreads a crowded day over tasks.
     """
-    valid = ranges.where(F.col("start") <= F.col("end"))
-    lanes = F.ceil(F.col("count") / _RANGES_PER_LANE)
-    start_days = (
-        valid.groupBy(*keys, F.col("start").alias("day"))
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.struct("day", lanes.alias("lanes"))).alias("days"),
-            F.sum("count").alias("n_ranges"),
-        )
-        .where(F.col("n_ranges") > 1)
+    days = F.datediff("end", "start")
+    scale = F.when(days == 0, 0).otherwise(F.length(F.bin(days))).alias("scale")
+    valid = ranges.where(days >= 0).select(*keys, F.struct("*").alias("range"), scale)
+    n_tasks = shuffle_partitions(ranges.sparkSession)
+    lanes = F.least(F.ceil(F.count("*") / _RANGES_PER_LANE), F.lit(math.isqrt(n_tasks) + 1))
+    per_key = valid.groupBy(*keys).agg(
+        F.collect_set("scale").alias("scales"), F.count("*").alias("count"), lanes.alias("lanes")
     )
-    own = F.col("range")
-    covered = F.filter("days", lambda start: start["day"].between(own["start"], own["end"]))
-    on_days = lookup_join(
-        valid.select(*keys, F.struct("*").alias("range")), start_days, keys, "inner"
-    ).select(*keys, own, F.inline(covered))
+    rivals = lookup_join(valid, per_key.where(F.col("count") > 1), keys, "inner")
+
+    def bucket(end: str) -> Column:
+        return F.expr(f"shiftright(unix_date(range.`{end}`), scale)")
 
-    meeting = [*keys, "day", "lane"]
+    own_lane = F.pmod(F.xxhash64(F.col("range")[row_id]), F.col("lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    meeting = [*keys, "scale", "bucket", "row", "column"]
     covering = (
-        on_days.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .select(*meeting, own.alias("x"))
-        .repartition(shuffle_partitions(ranges.sparkSession), *meeting)
+        rivals.withColumn("bucket", F.explode(F.sequence(bucket("start"), bucket("end"))))
+        .withColumns({"row": own_lane, "column": every_lane})
+        .select(*meeting, F.col("range").alias("x"))
+        .repartition(n_tasks, *meeting)
     )
     starting = (
-        on_days.where(F.col("day") == own["start"])
-        .withColumn("lane", F.pmod(F.xxhash64(own[row_id]), F.col("lanes")))
-        .select(*meeting, own.alias("y"))
+        rivals.withColumn("scale", F.explode("scales"))
+        .withColumns({"bucket": bucket("start"), "row": every_lane, "column": own_lane})
+        .select(*meeting, F.col("range").alias("y"))
     )
     x, y = F.col("x"), F.col("y")
     in_order = x[row_id] < y[row_id]
     return (
         covering.join(starting, meeting)
+        .where(y["start"].between(x["start"], x["end"]))
         .where((x["start"] < y["start"]) | in_order)
         .select(
             F.when(in_order, x).otherwise(y).alias("a"), F.when(in_order, y).otherwise(x).alias("b")
