@@ -4,8 +4,25 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
+
+from rollbook.functions.names import as_column
 
 
 def differing_fields(a: Column, b: Column, fields: Iterable[str]) -> Column:
     """The `fields` in which two structs differ, in order and joined by commas. Null equals null."""
     return F.concat_ws(",", *(F.when(~a[name].eqNullSafe(b[name]), name) for name in fields))
+
+
+def row_digest(schema: StructType) -> Column:
+    """The SHA-256 of a row's columns. Null, empty and shifted values all give different ones."""
+
+    def spelled(field: StructField) -> Column:
+        value = as_column(field.name)
+        if isinstance(field.dataType, BinaryType):
+            return F.hex(value)
+        if isinstance(field.dataType, AtomicType):
+            return value.cast("string")
+        return F.to_json(F.array(value))
+
+    return F.unhex(F.sha2(F.to_json(F.array(*map(spelled, schema))), 256))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.names import canonical_names
-from rollbook.operators.changes import compare_rows
+from rollbook.functions.names import as_column, canonical_names
+from rollbook.functions.structs import row_digest
+from rollbook.operators.shape import EXACT, normalize_collation
 from rollbook.quality.profiles import Tables, column_totals, per_table
 from rollbook.replication.dictionary import DataDictionary, column_rules
 
@@ -33,20 +34,29 @@ def compare_with_dictionary(tables: Tables, dictionary: DataDictionary) -> DataF
 def reconcile(source: DataFrame, replica: DataFrame, key: str, by: str) -> DataFrame:
     """Count, for each value of `by`, the keys that a replica has right, wrong, not at all or extra.
 
-    All columns are compared exactly. Where the two disagree on `by`, the source's value counts.
+    All columns are compared exactly, through a digest, so that only a few bytes of each row are
+    shuffled. Where the two disagree on `by`, the source's value counts.
     """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        summary = F.struct(as_column(by).alias("group"), row_digest(source.schema).alias("digest"))
+        return normalize_collation(rows, EXACT).select(as_column(key), summary.alias(name))
+
+    old, new = F.col("_source"), F.col("_replica")
     outcomes = {
-        "n_equal": "same",
-        "n_different": "changed",
-        "n_missing": "removed",
-        "n_extra": "added",
+        "n_equal": old == new,
+        "n_different": old != new,
+        "n_missing": new.isNull(),
+        "n_extra": old.isNull(),
     }
-    change = F.col("change")
     return (
-        compare_rows(source, replica, key)
-        .groupBy(F.coalesce("old", "new")[by].alias(by))
+        side(source, "_source")
+        .unionByName(side(replica, "_replica"), allowMissingColumns=True)
+        .groupBy(as_column(key))
+        .agg(F.max(old).alias("_source"), F.max(new).alias("_replica"))
+        .groupBy(F.coalesce(old, new)["group"].alias(by))
         .agg(
-            *(F.count_if(change == outcome).alias(name) for name, outcome in outcomes.items()),
-            F.bool_and(change == "same").alias("in_sync"),
+            *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()),
+            F.bool_and(old.eqNullSafe(new)).alias("in_sync"),
         )
     )

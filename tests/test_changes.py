@@ -10,7 +10,7 @@ from rollbook.replication.dictionary import collect_rules
 from rollbook.replication.incremental import ChangeReplica
 from rollbook.replication.replica import rename_stored_columns, shape_replica
 from tests.extracts import dictionary_of
-from tests.helpers import bag, by_key, rows
+from tests.helpers import bag, by_key, plan_of, rows
 
 LOG = ChangeLog(key="oid")
 TABLE = "oid string, name string, note string"
@@ -122,3 +122,15 @@ def test_reconcile_counts_each_key_once_under_the_sources_group(frame):
         ("b", 0, 0, 1, 1, False),
         ("c", 0, 1, 0, 0, False),
     )
+
+
+def test_reconcile_shuffles_digests_that_keep_similar_rows_apart(frame):
+    schema = "id int, school string, remark string, other string, at timestamp_ntz"
+    noon = datetime(2021, 6, 1, 12)
+    variants = [("x", None), (None, "x"), ("x", ""), ("x", "null"), ("X", None), ('x",null', None)]
+    copies = [(*texts, noon) for texts in variants] + [("x", None, noon.replace(microsecond=1))]
+    source = frame(schema, *((n, "a", *copies[0]) for n in range(len(copies))))
+    replica = normalize_collation(frame(schema, *((n, "a", *c) for n, c in enumerate(copies))))
+    result = reconcile(source, replica, "id", by="school")
+    assert rows(result) == bag(("a", 1, 6, 0, 0, False))
+    assert not any(") Exchange" in s and "remark" in s for s in plan_of(result).split("\n\n"))
