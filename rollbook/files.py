@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any Hadoop file system."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,8 +47,21 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(self.url(path))
+        try:
+            if self.location.startswith("file:"):
+                # A local rename would overwrite. Making a link fails if the name is taken.
+                os.link(draft.toUri().getPath(), self._path(path).toUri().getPath())
+            elif self.exists(path) or not self._fs.rename(draft, self._path(path)):
+                raise FileExistsError(self.url(path))
+        finally:
+            self._fs.delete(draft, False)
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path that is not taken yet."""
+        target = self._path(new_path)
+        self._fs.mkdirs(target.getParent())
+        if self.exists(new_path) or not self._fs.rename(self._path(path), target):
+            raise OSError(f"Could not move {self.url(path)} to {self.url(new_path)}.")
 
     def _path(self, path: str):
         return self._new_path(self.url(path))

@@ -145,7 +145,8 @@ class Store:
         """Make a snapshot the table's current state, in one step.
 
         A newly staged snapshot replaces whatever is there. One that was derived from a published
-        snapshot is refused if the table has changed since, as that change would be lost.
+        snapshot is refused if the table has changed since, as that change would be lost. That is
+        certain on HDFS and local disks. On an object store, run one writer per table.
         """
         folder = table_folder(snapshot.table)
         version = (snapshot.version or self._last_version(folder)) + 1

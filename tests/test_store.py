@@ -1,4 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -60,6 +62,23 @@ def test_the_later_of_two_racing_appends_is_refused(store, spark):
     assert rows(store.read("t")) == bag((0,), (1,))
 
 
+def test_of_two_simultaneous_writers_exactly_one_is_accepted(store, spark):
+    store.write_table("t", spark.range(1))
+    together = Barrier(2)
+
+    def publish(snapshot):
+        together.wait()
+        return store.publish(snapshot)
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(60):
+            start = store.snapshot("t")
+            attempts = [pool.submit(publish, start.with_notes({"by": n})) for n in (1, 2)]
+            [refusal] = filter(None, (attempt.exception() for attempt in attempts))
+            [accepted] = (attempt.result() for attempt in attempts if not attempt.exception())
+            assert isinstance(refusal, ConcurrentWriteError) and store.snapshot("t") == accepted
+
+
 def test_any_table_name_stays_inside_the_store(store, spark, tmp_path):
     names = ["../up", "a/b", "a b", "a_b", "_hidden", "é*", "x" * 400, "x" * 401]
     for number, name in enumerate(names):
