@@ -22,13 +22,15 @@ class Lookup:
     """A table to copy from. `on` and `assign` both map target columns to columns of `rows`.
 
     Of several rows with one key, the greatest in `order_by` is used. Ties go to the greatest
-    values, so that results are repeatable.
+    values, so that results are repeatable. `one_to_one` promises that no two target rows share a
+    key. The join then has no hot key, and may share its shuffles with the steps around it.
     """
 
     rows: DataFrame
     on: Mapping[str, str]
     assign: Mapping[str, str]
     order_by: Sequence[str] = ()
+    one_to_one: bool = False
 
 
 def update_from_lookups(
@@ -46,7 +48,11 @@ def update_from_lookups(
     values = {name: F.lit(value) for name, value in (constants or {}).items()}
     for number, lookup in enumerate(lookups):
         match = f"_match_{number}"
-        joined = lookup_join(joined, _one_row_per_key(lookup, match), lookup.on)
+        matches = _one_row_per_key(lookup, match)
+        if lookup.one_to_one:
+            joined = joined.join(matches.toDF(*lookup.on, match), list(lookup.on), "left")
+        else:
+            joined = lookup_join(joined, matches, lookup.on)
         matched &= F.col(match).isNotNull()
         values |= {name: F.col(match)[name] for name in lookup.assign}
     updates = {
@@ -57,10 +63,16 @@ def update_from_lookups(
 
 
 def flag_membership(
-    target: DataFrame, members: DataFrame, on: Mapping[str, str], flag: str, value: Any = 1
+    target: DataFrame,
+    members: DataFrame,
+    on: Mapping[str, str],
+    flag: str,
+    value: Any = 1,
+    one_to_one: bool = False,
 ) -> DataFrame:
     """Set `flag` in the rows that have at least one match in `members`. It is never cleared."""
-    return update_from_lookups(target, [Lookup(members, on, {})], constants={flag: value})
+    lookup = Lookup(members, on, {}, one_to_one=one_to_one)
+    return update_from_lookups(target, [lookup], constants={flag: value})
 
 
 def update_from_history(

@@ -38,7 +38,9 @@ def follow_person_changes(
 
     def update(changes: DataFrame, _: int) -> None:
         latest = log.latest(changes.where(~log.is_delete()), list(PERSON_DETAILS.values()))
-        updated = update_details(blank, latest, school, PERSON_DETAILS | {"last_seq": log.sequence})
+        touched = blank.join(latest, F.col("std_psn_oid") == F.col(log.key), "left_semi")
+        details = PERSON_DETAILS | {"last_seq": log.sequence}
+        updated = update_details(touched, latest, school, details)
         students.merge(updated.where(F.col("last_seq").isNotNull()))
 
     return start_updating(feed.read(store.spark), feed, store, table, update)

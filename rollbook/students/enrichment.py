@@ -65,15 +65,16 @@ def enrich_students(tables: StudentTables, settings: EnrichmentSettings) -> Data
     """Apply all three updates. Every student gives one row, with all other columns unchanged.
 
     The updates join on different keys, so they run on the few columns that they touch. The wide
-    remainder of the table is then shuffled just once, to pick up the result.
+    remainder of the table is then shuffled just once, to pick up the result. The flag comes last,
+    because its join leaves the rows partitioned as that step needs them.
     """
     filled = [*PERSON_DETAILS, *SCHOOL_DETAILS, ONLINE_FLAG, ARRIVAL_STATUS]
     student = _with_columns(tables.student, filled)
     updated = (
         pick(student, ["std_oid", *INPUT_COLUMNS["student"], *filled])
+        .transform(update_details, tables.person, tables.school)
         .transform(update_arrival_status, tables.student_enrollment, settings.cutoff)
         .transform(flag_online_members, tables.student_school, tables.school, settings)
-        .transform(update_details, tables.person, tables.school)
     )
     joined = student.drop(*filled).join(pick(updated, ["std_oid", *filled]), "std_oid", "left")
     return pick(joined, student.columns)
@@ -115,6 +116,7 @@ def flag_online_members(
         current_online_memberships(student_school, school, settings),
         on={"std_oid": "ssk_std_oid"},
         flag=ONLINE_FLAG,
+        one_to_one=True,
     )
 
 
@@ -126,6 +128,7 @@ def update_arrival_status(student: DataFrame, enrollment: DataFrame, cutoff: dat
             enrollment,
             on={"std_oid": "enr_std_oid", "std_skl_oid": "enr_skl_oid"},
             assign={ARRIVAL_STATUS: "enr_arrival_status"},
+            one_to_one=True,
         ),
         date_column="enr_date",
         cutoff=cutoff,
