@@ -14,13 +14,7 @@ from rollbook.functions.lists import create_split_function
 from rollbook.plans.publishing import REPORTS, publish_report
 from rollbook.replication.dictionary import DataDictionary
 from rollbook.replication.loader import Loader
-from rollbook.replication.registry import (
-    CADENCES,
-    DEFAULT_CADENCE,
-    StoreExistsError,
-    init_store,
-    register_table,
-)
+from rollbook.replication.registry import CADENCES, DEFAULT_CADENCE, init_store, register_table
 from rollbook.replication.replica import (
     ReplicaSource,
     convert_stored_collation,
@@ -29,7 +23,7 @@ from rollbook.replication.replica import (
 from rollbook.session import build_session
 from rollbook.sources import MissingTableError, Source, open_source
 from rollbook.store import Store
-from rollbook.students.nightly import build_student_store, for_enrichment, publish_enriched_students
+from rollbook.students.nightly import build_student_store, publish_enriched_students, refresh_store
 from rollbook.students.rosters import build_rosters, export_rosters
 from rollbook.students.rules import EnrichmentSettings
 
@@ -43,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("rollbook").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         args.run(Store(spark or build_session(), args.store), args)
-    except (MissingTableError, StoreExistsError, FileNotFoundError, AnalysisException) as error:
+    except (MissingTableError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -64,8 +58,8 @@ def _load(store: Store, args: argparse.Namespace) -> None:
 
 
 def _refresh(store: Store, args: argparse.Namespace) -> None:
-    """reload the tables that are due at a cadence"""
-    _show(_loader(store, args).refresh_cadence(args.cadence, args.run_id))
+    """reload the tables that are due at a cadence, and enrich students again"""
+    _show(refresh_store(_loader(store, args), _settings(args), args.cadence, args.run_id))
 
 
 def _enrich(store: Store, args: argparse.Namespace) -> None:
@@ -84,11 +78,11 @@ def _report(store: Store, args: argparse.Namespace) -> None:
     publish_report(args.name, source, store, _settings(args))
 
 
-def _rosters(store: Store, _: argparse.Namespace) -> None:
+def _rosters(store: Store, args: argparse.Namespace) -> None:
     """publish each school's roster from the replicas, and list the folders"""
     rosters = build_rosters(*map(ReplicaSource(store).read, ("student", "person", "school")))
-    for folder in export_rosters(rosters, store).folders:
-        print(store.folder.url(folder))
+    for folder in export_rosters(rosters, args.destination):
+        print(folder)
 
 
 def _rename(store: Store, args: argparse.Namespace) -> None:
@@ -114,16 +108,26 @@ def _unused(store: Store, _: argparse.Namespace) -> None:
 
 
 def _sql(store: Store, args: argparse.Namespace) -> None:
-    """query the stored tables by name, and show the first rows"""
+    """query the stored tables by name, and show the first rows or store them all"""
     store.create_views()
     create_split_function(store.spark)
-    _show(store.spark.sql(args.query))
+    result = store.spark.sql(args.query)
+    if args.into:
+        store.write_table(args.into, result)
+    else:
+        _show(result)
 
 
 def _source(store: Store, args: argparse.Namespace) -> Source:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else None
     return open_source(
-        store.spark, args.source, options=options, schema=args.jdbc_schema, slices=args.jdbc_slices
+        store.spark,
+        args.source,
+        options=options,
+        schema=args.jdbc_schema,
+        default_schema=args.jdbc_default_schema,
+        slices=args.jdbc_slices,
+        slice_columns=dict(args.jdbc_slice_column),
     )
 
 
@@ -131,8 +135,7 @@ def _loader(store: Store, args: argparse.Namespace) -> Loader:
     source = _source(store, args)
     dictionary = None if args.no_dictionary else DataDictionary.read(source)
     groups = {name: tables.split(",") for name, tables in args.group}
-    loader = Loader(source, store, dictionary, groups)
-    return for_enrichment(loader) if args.for_enrichment else loader
+    return Loader(source, store, dictionary, groups)
 
 
 def _settings(args: argparse.Namespace) -> EnrichmentSettings:
@@ -149,6 +152,15 @@ def _source_arguments(required: bool) -> argparse.ArgumentParser:
     source.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
     source.add_argument("--jdbc-schema", help="look for tables in this schema only")
     source.add_argument("--jdbc-slices", type=int, default=8, help="connections per table")
+    source.add_argument("--jdbc-default-schema", help="the schema of tables named without one")
+    source.add_argument(
+        "--jdbc-slice-column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="slice this table by another column than its first",
+    )
     return source
 
 
@@ -161,14 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--run-id", help="repeat a run under the same id to resume it")
     loading.add_argument("--group", nargs=2, action="append", default=[], metavar=("NAME", "LIST"))
     loading.add_argument("--no-dictionary", action="store_true", help="copy all columns, unrenamed")
-    loading.add_argument(
-        "--for-enrichment", action="store_true", help="store the student tables as nightly does"
-    )
 
     defaults = EnrichmentSettings()
     enriching = argparse.ArgumentParser(add_help=False)
     enriching.add_argument("--as-of", type=date.fromisoformat, default=defaults.as_of)
-    enriching.add_argument("--cutoff", type=date.fromisoformat, default=defaults.cutoff)
+    enriching.add_argument("--cutoff", type=date.fromisoformat, help="default: first school day")
     enriching.add_argument("--school-pattern", default=defaults.school_pattern)
 
     parser = argparse.ArgumentParser(prog="rollbook")
@@ -190,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, loading).add_argument(
         "request", help="FULL, init, TOP10, a group's name, or tables separated by commas"
     )
-    command("refresh", _refresh, loading).add_argument(
+    command("refresh", _refresh, loading, enriching).add_argument(
         "cadence", nargs="?", default=DEFAULT_CADENCE, type=str.lower, choices=CADENCES
     )
     command("enrich", _enrich, enriching)
@@ -198,10 +207,12 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, _source_arguments(required=False), enriching).add_argument(
         "name", choices=REPORTS, metavar="NAME", help=", ".join(sorted(REPORTS))
     )
-    command("rosters", _rosters)
+    command("rosters", _rosters).add_argument("destination", help="the export's folder")
     command("rename", _rename, table, source)
     command("collate", _collate, table)
     command("tables", _tables)
     command("unused", _unused)
-    command("sql", _sql).add_argument("query")
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--into", metavar="TABLE", help="store the whole result as this table")
     return parser

@@ -14,6 +14,12 @@ def canonical_name(name: str) -> str:
     return name.rstrip(" ").upper()
 
 
+def split_table_name(name: str) -> tuple[str, str]:
+    """The canonical schema and table of `schema.table`. A bare name has an empty schema."""
+    schema, _, table = name.rpartition(".")
+    return canonical_name(schema), canonical_name(table)
+
+
 def canonical_names(names: Column | str) -> Column:
     """`canonical_name` for a column that holds names."""
     return F.upper(F.rtrim(names).cast("string"))

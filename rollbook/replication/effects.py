@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.frames import local_frame
 from rollbook.quality.profiles import column_totals, per_table
-from rollbook.replication.incremental import MONTH
+from rollbook.replication.layout import MONTH
 from rollbook.replication.replica import read_with_source_names, source_columns
 from rollbook.sources import Source
 from rollbook.store import Snapshot, Store

@@ -1,6 +1,11 @@
-"""Refreshes that write less than the whole table."""
+"""Refreshes that write less than the whole table.
 
-from collections.abc import Sequence
+They take rows under the source's column names, and store them in the replica's own shape, which
+a full load may have given it from the dictionary.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,12 +15,47 @@ from rollbook.frames import union_all
 from rollbook.functions.names import as_column, quote
 from rollbook.functions.times import local_time, month_of
 from rollbook.operators.changes import ChangeLog
-from rollbook.replication.replica import SOURCE_COLUMNS, source_columns
+from rollbook.operators.shape import EXACT, normalize_collation
+from rollbook.replication.layout import DELETED, LAST_SEQ, MONTH, RUN_NO, Layout, Upkeep
+from rollbook.replication.replica import (
+    SOURCE_COLUMNS,
+    Replica,
+    read_with_source_names,
+    shape_like,
+    source_columns,
+)
 from rollbook.store import KeyedTable, Snapshot, Store
 
-RUN_NO = "run_no"
-MONTH = "month"
 NO_MONTH = "none"
+# The note that marks a replica which was given just a few rows, as a trial.
+IS_TRIAL = "is_trial"
+_HIGH_WATER = "high_water"
+
+
+def stage_replica(
+    store: Store,
+    table: str,
+    replica: Replica,
+    layout: Layout,
+    watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Snapshot:
+    """Stage a whole replica, ready for its upkeep. `watch` may observe the rows as written."""
+    rows, by = replica.rows, layout.by and replica.stored_name(layout.by)
+    match layout.upkeep:
+        case Upkeep.APPENDED:
+            rows, seen = _observe_times(rows.withColumn(RUN_NO, F.lit(1)), by)
+            staged = store.stage(table, watch(rows))
+            staged = staged.with_notes({RUN_NO: 1, _HIGH_WATER: seen.get["latest"]})
+        case Upkeep.MONTHLY:
+            staged = store.stage(table, watch(_for_month_folders(_with_month(rows, by))), MONTH)
+        case Upkeep.KEYED:
+            state = {DELETED: F.lit(False), LAST_SEQ: F.lit(None).cast("long")}
+            staged = store.stage(table, watch(rows.dropDuplicates([by]).withColumns(state)))
+            staged = replace(staged, key=by, order_by=[LAST_SEQ], deleted_flag=DELETED)
+        case _:
+            staged = store.stage(table, watch(rows))
+    columns = [*replica.source_columns, *layout.bookkeeping]
+    return staged.with_notes({SOURCE_COLUMNS: columns} | layout.as_notes())
 
 
 def append_new_rows(store: Store, table: str, rows: DataFrame, modified: str) -> Snapshot:
@@ -25,27 +65,26 @@ def append_new_rows(store: Store, table: str, rows: DataFrame, modified: str) ->
     each carries `run_no`, the run that stored it. The greatest time stored is published together
     with the rows, so a run needs neither the previous run's memory nor a scan of the replica.
     """
-    time = as_column(modified)
     stored = store.find(table)
-    run_no, high_water = 1, None
-    if stored:
-        if RUN_NO not in stored.notes:
-            raise ValueError(f"{stored.table} was not created by appending; drop it first.")
-        run_no, high_water = stored.notes[RUN_NO] + 1, stored.notes["high_water"]
-        rows = rows.where(time > high_water if high_water else time.isNotNull())
-
-    seen = Observation()
-    new_rows = rows.withColumn(RUN_NO, F.lit(run_no)).observe(
-        seen, F.max(time).cast("string").alias("latest")
-    )
-    staged = store.stage_append(stored, new_rows) if stored else store.stage(table, new_rows)
-    notes = {RUN_NO: run_no, "high_water": seen.get["latest"] or high_water}
-    return store.publish(staged.with_notes(notes))
+    if stored and RUN_NO not in stored.notes:
+        raise ValueError(f"{stored.table} was not created by appending; drop it first.")
+    if stored is None or stored.notes.get(IS_TRIAL):
+        replica = Replica(rows, rows.columns)
+        return _create(store, table, replica, Upkeep.APPENDED, modified)
+
+    time, high_water = as_column(modified), stored.notes[_HIGH_WATER]
+    run_no = stored.notes[RUN_NO] + 1
+    later = rows.where(time > high_water if high_water else time.isNotNull())
+    new_rows, seen = _observe_times(later.withColumn(RUN_NO, F.lit(run_no)), modified)
+    staged = store.stage_append(stored, shape_like(new_rows, stored))
+    if latest := seen.get["latest"]:
+        return store.publish(staged.with_notes({RUN_NO: run_no, _HIGH_WATER: latest}))
+    return store.publish(stored.with_notes({RUN_NO: run_no}))
 
 
 def load_by_month(store: Store, table: str, rows: DataFrame, day: str) -> Snapshot:
     """Store `rows` in one folder per `month` of the column `day`; `none` takes the null days."""
-    return store.write_table(table, _for_month_folders(_with_month(rows, day)), partition_by=MONTH)
+    return _create(store, table, Replica(rows, rows.columns), Upkeep.MONTHLY, day)
 
 
 def reload_changed_months(
@@ -68,12 +107,13 @@ def repair_months(store: Store, table: str, rows: DataFrame, day: str) -> list[s
     tables once, but shuffles neither.
     """
     dated = _with_month(rows, day)
+    stored = normalize_collation(read_with_source_names(store, table), EXACT)
     # The hash function skips nulls, so it is told where they are.
-    parts = ", ".join(f"{quote(name)}, isnull({quote(name)})" for name in rows.columns)
+    parts = ", ".join(f"{quote(name)}, isnull({quote(name)})" for name in stored.columns)
     row_hash = F.expr(f"xxhash64({parts})").cast("decimal(28,0)")
     both = union_all(
         df.select(MONTH, F.lit(sign).alias("sign"), row_hash.alias("hash"))
-        for sign, df in ((1, dated), (-1, store.read(table)))
+        for sign, df in ((1, normalize_collation(dated, EXACT)), (-1, stored))
     )
     differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("hash")) != 0)
     drifted = both.groupBy(MONTH).agg(differs.alias("differs")).where("differs")
@@ -99,26 +139,18 @@ class ChangeReplica:
         If its columns have been renamed, `physical_names` tells what the log calls them. So this
         takes the two parts of what `shape_replica` returns.
         """
-        names = list(physical_names or rows.columns)
-        key = dict(zip(map(str.lower, names), rows.columns))[self._log.key.lower()]
-        state = {"deleted": F.lit(False), "last_seq": F.lit(None).cast("long")}
-        KeyedTable(self.store, self.table).create(
-            rows.dropDuplicates([key]).withColumns(state),
-            key,
-            order_by=["last_seq"],
-            deleted_flag="deleted",
-            notes={SOURCE_COLUMNS: [*names, *state]},
-        )
+        replica = Replica(rows, list(physical_names or rows.columns))
+        _create(self.store, self.table, replica, Upkeep.KEYED, self._log.key)
 
     def merge(self, changes: DataFrame) -> None:
         log, stored = self._log, self.store.snapshot(self.table)
         always = {
             log.key.lower(): as_column(log.key),
-            "deleted": log.is_delete(),
-            "last_seq": as_column(log.sequence),
+            DELETED: log.is_delete(),
+            LAST_SEQ: as_column(log.sequence),
         }
         values = [
-            always[name] if name in always else F.when(~always["deleted"], as_column(name))
+            always[name] if name in always else F.when(~always[DELETED], as_column(name))
             for name in map(str.lower, source_columns(stored))
         ]
         rows = changes.select(values).toDF(*stored.schema.names).to(stored.schema.toNullable())
@@ -126,7 +158,18 @@ class ChangeReplica:
 
     def read(self, include_deleted: bool = False) -> DataFrame:
         rows = self.store.read(self.table, include_deleted)
-        return rows if include_deleted else rows.drop("deleted")
+        return rows if include_deleted else rows.drop(DELETED)
+
+
+def _create(store: Store, table: str, replica: Replica, upkeep: Upkeep, by: str) -> Snapshot:
+    """Start a replica afresh under an upkeep. The columns that loads must keep are remembered."""
+    layout = replace(Layout.of(store.find(table)), upkeep=upkeep, by=by)
+    return store.publish(stage_replica(store, table, replica, layout))
+
+
+def _observe_times(rows: DataFrame, modified: str) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    return rows.observe(seen, F.max(as_column(modified)).cast("string").alias("latest")), seen
 
 
 def _reload_months(
@@ -134,8 +177,9 @@ def _reload_months(
 ) -> list[str]:
     months = sorted(row[MONTH] for row in changed.select(MONTH).distinct().collect())
     if months:
-        reloaded = _for_month_folders(dated.where(_in_months(as_column(day), months)))
-        store.publish(store.stage_partitions(store.snapshot(table), reloaded, cleared=months))
+        stored = store.snapshot(table)
+        reloaded = shape_like(dated.where(_in_months(as_column(day), months)), stored)
+        store.publish(store.stage_partitions(stored, _for_month_folders(reloaded), cleared=months))
     return months
 
 

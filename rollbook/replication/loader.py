@@ -1,12 +1,13 @@
 """The loader: copies whole tables from a source into the store.
 
 Each table is one scan, one projection and one write. Rows go from the source through the executors
-to the store without a shuffle, and are counted on the way.
+to the store, and are counted on the way. Only tables that are kept by key or month are shuffled.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from rollbook.concurrency import DEFAULT_TABLES_AT_ONCE, for_each_table
 from rollbook.frames import local_frame
-from rollbook.functions.names import as_column, canonical_name, quote
+from rollbook.functions.names import as_column, canonical_name, quote, split_table_name
 from rollbook.replication.dictionary import DataDictionary, TableRules, collect_rules
+from rollbook.replication.incremental import IS_TRIAL, stage_replica
+from rollbook.replication.layout import Layout, Upkeep, View
 from rollbook.replication.registry import DEFAULT_CADENCE, REGISTRY_TABLE, registered_tables
-from rollbook.replication.replica import SOURCE_COLUMNS, Replica, shape_replica, source_columns
+from rollbook.replication.replica import Replica, shape_replica, source_columns
 from rollbook.sources import MissingTableError, Source
 from rollbook.store import Snapshot, Store
 
@@ -42,7 +45,11 @@ class Loader:
 
     The `dictionary` chooses and names the columns; without one, tables are copied whole. `groups`
     names sets of tables. `keep` lists, by table, columns to copy whatever the dictionary says.
-    `views` gives, by table, a projection to copy in place of the table's active columns.
+    `views` gives, by table, a projection to copy in place of the table's active columns; it is
+    stamped with `extracted_at`, or else the time of the load. A table may be named `schema.table`.
+
+    The store remembers each table's view, kept columns and upkeep, so a later load that names none
+    of them leaves the table fit for the jobs that use it. Streamed tables are left alone.
 
     Every load returns a report with one row per table, in name order: its `status`, and the rows
     and columns of its replica. The status is `loaded`, `missing` if the source lacks the table, or
@@ -58,7 +65,8 @@ class Loader:
     dictionary: DataDictionary | None = None
     groups: Mapping[str, Sequence[str]] = field(default_factory=dict)
     keep: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    views: Mapping[str, Transform] = field(default_factory=dict)
+    views: Mapping[str, View] = field(default_factory=dict)
+    extracted_at: datetime | None = None
     count_values: bool = False
     tables_at_once: int = DEFAULT_TABLES_AT_ONCE
 
@@ -95,7 +103,7 @@ class Loader:
             # This reads partitions in turn until it has enough; a plain limit would open them all.
             return rows.coalesce(1).limit(n)
 
-        return self._run(self._registered(), choose_rows=top)
+        return self._run(self._registered(), trial_rows=top)
 
     def load_group(self, name: str, run_id: str | None = None) -> DataFrame:
         """Load the tables of one of `groups`."""
@@ -125,27 +133,34 @@ class Loader:
         self,
         tables: Iterable[str],
         run_id: str | None = None,
-        choose_rows: Transform = lambda rows: rows,
+        trial_rows: Transform | None = None,
         only_changed_columns: bool = False,
     ) -> DataFrame:
-        names = sorted({canonical_name(table) for table in tables} - {""})
-        rules = collect_rules(self.dictionary, names)
+        names = sorted({self.source.replica_name(table) for table in tables} - {""})
+        bare_names = {name: split_table_name(name)[1] for name in names}
+        rules = collect_rules(self.dictionary, list(bare_names.values()))
         finished = self._published_by(run_id, names)
         attempt = 1 + max((done.notes["attempt"] for done in finished.values()), default=0)
 
         def load_table(table: str) -> _Outcome:
             if table in finished:
                 return _Outcome("kept", finished[table])
+            stored = self.store.find(table)
+            layout = self._layout(table, stored)
+            if layout.upkeep == Upkeep.STREAMED:
+                return _Outcome("kept", stored)
             try:
-                replica = self._plan(table, rules.get(table))
+                replica = self._plan(table, rules.get(bare_names[table]), layout)
             except MissingTableError:
                 _log.warning("%s is not in the source", table)
                 return _Outcome("missing")
-            stored = self.store.find(table) if only_changed_columns else None
-            if stored and set(source_columns(stored)) == set(replica.source_columns):
+            columns = {*replica.source_columns, *layout.bookkeeping}
+            if only_changed_columns and stored and set(source_columns(stored)) == columns:
                 return _Outcome("kept", stored)
-            notes = {SOURCE_COLUMNS: replica.source_columns, "run_id": run_id, "attempt": attempt}
-            return _Outcome("loaded", self._write(table, choose_rows(replica.rows), notes))
+            if trial_rows:
+                replica = replica._replace(rows=trial_rows(replica.rows))
+            notes = {"run_id": run_id, "attempt": attempt, IS_TRIAL: trial_rows is not None}
+            return _Outcome("loaded", self._write(table, replica, layout, notes))
 
         outcomes = for_each_table(self.store.spark, names, load_table, self.tables_at_once)
         return self._report(outcomes)
@@ -156,18 +171,27 @@ class Loader:
         stored = filter(None, map(self.store.find, tables))
         return {s.table: s for s in stored if s.notes.get("run_id") == run_id}
 
-    def _plan(self, table: str, rules: TableRules) -> Replica:
+    def _layout(self, table: str, stored: Snapshot | None) -> Layout:
+        recorded = Layout.of(stored)
+        keep = sorted({*recorded.keep, *(_entry(self.keep, table) or ())})
+        return replace(recorded, keep=keep, view=_entry(self.views, table) or recorded.view)
+
+    def _plan(self, table: str, rules: TableRules, layout: Layout) -> Replica:
         rows = self.source.read(table)
-        if view := _entry(self.views, table):
-            rows = view(rows)
+        if layout.view:
+            rows = layout.view.apply(rows, self.extracted_at)
             return shape_replica(rows, rules, keep=rows.columns)
-        return shape_replica(rows, rules, keep=_entry(self.keep, table) or ())
+        return shape_replica(rows, rules, keep=filter(None, [*layout.keep, layout.by]))
 
-    def _write(self, table: str, rows: DataFrame, notes: dict[str, Any]) -> Snapshot:
-        counted = ["*", *map(quote, rows.columns)] if self.count_values else ["*"]
+    def _write(
+        self, table: str, replica: Replica, layout: Layout, notes: dict[str, Any]
+    ) -> Snapshot:
+        counted = ["*", *map(quote, replica.rows.columns)] if self.count_values else ["*"]
         counts = F.expr(f"array({', '.join(f'count({what})' for what in counted)}) AS counts")
         observation = Observation()
-        staged = self.store.stage(table, rows.observe(observation, counts))
+        staged = stage_replica(
+            self.store, table, replica, layout, lambda rows: rows.observe(observation, counts)
+        )
         n_rows, *n_filled = observation.get["counts"]
         totals = {"n_rows": n_rows, "n_values": sum(n_filled) if self.count_values else None}
         _log.info("%s: %d rows", table, n_rows)

@@ -6,8 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rollbook.frames import local_frame
-from rollbook.functions.names import canonical_name
+from rollbook.frames import local_frame, pick
+from rollbook.functions.names import split_table_name
 from rollbook.operators.shape import normalize_collation
 from rollbook.replication.dictionary import (
     DataDictionary,
@@ -16,6 +16,7 @@ from rollbook.replication.dictionary import (
     rename_from_dictionary,
     select_active_fields,
 )
+from rollbook.replication.layout import Layout
 from rollbook.sources import Source
 from rollbook.store import Snapshot, Store
 
@@ -27,6 +28,11 @@ class Replica(NamedTuple):
     rows: DataFrame
     source_columns: list[str]
 
+    def stored_name(self, physical_name: str) -> str:
+        """What `rows` calls one of the source's columns."""
+        names = dict(zip(map(str.lower, self.source_columns), self.rows.columns))
+        return names[physical_name.lower()]
+
 
 def shape_replica(df: DataFrame, rules: TableRules, keep: Iterable[str] = ()) -> Replica:
     """A source table as the store holds it. This is one projection, in batch or streaming.
@@ -49,10 +55,17 @@ def read_with_source_names(store: Store, table: str | Snapshot) -> DataFrame:
     return store.read(snapshot).toDF(*source_columns(snapshot))
 
 
+def shape_like(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Rows with physical column names, in the columns, names and collations of a stored table."""
+    named = pick(rows, source_columns(snapshot)).toDF(*snapshot.schema.names)
+    return named.to(snapshot.schema.toNullable())
+
+
 class ReplicaSource(Source):
     """A store's replicas as they are now, under their physical column names.
 
-    Jobs that were written for the source system can run on this, and spare it the load.
+    Jobs that were written for the source system can run on this, and spare it the load. They do
+    not see the columns that a replica's upkeep adds.
     """
 
     def __init__(self, store: Store) -> None:
@@ -63,7 +76,8 @@ class ReplicaSource(Source):
         return list(self._replicas)
 
     def _scan(self, name: str) -> DataFrame:
-        return read_with_source_names(self._store, self._replicas[name])
+        replica = self._replicas[name]
+        return read_with_source_names(self._store, replica).drop(*Layout.of(replica).bookkeeping)
 
 
 def read_replicas(store: Store) -> dict[str, DataFrame]:
@@ -84,7 +98,8 @@ def list_stored_columns(store: Store) -> DataFrame:
 
 def rename_stored_columns(store: Store, table: str, dictionary: DataDictionary) -> bool:
     """Give a stored table's columns their current dictionary names. Tells whether any changed."""
-    rules = collect_rules(dictionary, [table]).get(canonical_name(table))
+    _, bare_name = split_table_name(table)
+    rules = collect_rules(dictionary, [bare_name]).get(bare_name)
     return _reshape(store, store.snapshot(table), lambda rows: rename_from_dictionary(rows, rules))
 
 

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.sources.base import MissingTableError, Source
 from rollbook.sources.catalog import CatalogSource
 from rollbook.sources.database import DatabaseSource
+from rollbook.sources.frames import FrameSource
 from rollbook.sources.parquet import ParquetSource
 
 __all__ = [
     "CatalogSource",
     "DatabaseSource",
+    "FrameSource",
     "MissingTableError",
     "ParquetSource",
     "Source",

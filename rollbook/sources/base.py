@@ -1,11 +1,11 @@
 """What every source offers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.names import canonical_name
+from rollbook.functions.names import canonical_name, split_table_name
 
 
 class MissingTableError(LookupError):
@@ -13,7 +13,12 @@ class MissingTableError(LookupError):
 
 
 class Source(ABC):
-    """A set of tables, whose names match without regard to case or trailing spaces."""
+    """A set of tables, whose names match without regard to case or trailing spaces.
+
+    A name may be written as `schema.table`. A bare one means the `default_schema`.
+    """
+
+    default_schema = "dbo"
 
     @abstractmethod
     def table_names(self) -> list[str]:
@@ -25,28 +30,36 @@ class Source(ABC):
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table, with the schema that the source gives it."""
-        return self._scan(find_name(table, self.table_names()))
+        return self._scan(find_name(table, self.table_names(), self.replica_name))
+
+    def replica_name(self, table: str) -> str:
+        """The canonical name under which a table is stored: bare if it is in the default schema."""
+        schema, name = split_table_name(table)
+        return name if schema in ("", canonical_name(self.default_schema)) else f"{schema}.{name}"
 
     def only(self, tables: Iterable[str]) -> "Source":
         """This source as if it had no other tables than these."""
-        return _Subset(self, set(map(canonical_name, tables)))
+        return _Subset(self, set(map(self.replica_name, tables)))
 
 
 class _Subset(Source):
     def __init__(self, source: Source, tables: set[str]) -> None:
         self._source = source
         self._tables = tables
+        self.default_schema = source.default_schema
 
     def table_names(self) -> list[str]:
-        return [name for name in self._source.table_names() if canonical_name(name) in self._tables]
+        return [n for n in self._source.table_names() if self.replica_name(n) in self._tables]
 
     def _scan(self, name: str) -> DataFrame:
         return self._source.read(name)
 
 
-def find_name(wanted: str, names: Iterable[str]) -> str:
+def find_name(
+    wanted: str, names: Iterable[str], canonical: Callable[[str], str] = canonical_name
+) -> str:
     """The name that matches `wanted`. If several do, only the exact spelling will serve."""
-    matches = [name for name in names if canonical_name(name) == canonical_name(wanted)]
+    matches = [name for name in names if canonical(name) == canonical(wanted)]
     if not matches:
         raise MissingTableError(f"There is no table {wanted!r}.")
     if len(matches) == 1:

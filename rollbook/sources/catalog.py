@@ -11,7 +11,7 @@ class CatalogSource(Source):
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         self._spark = spark
-        self._database = database
+        self._database = self.default_schema = database
 
     def table_names(self) -> list[str]:
         tables = self._spark.catalog.listTables(self._database)

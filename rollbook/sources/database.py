@@ -29,6 +29,8 @@ _DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 class DatabaseSource(Source):
     """The user tables of a database, optionally those of one `schema`.
 
+    Bare names mean `default_schema`. Unless given, that is the only schema with tables, or `dbo`.
+
     A table is read over `slices` connections, each taking a range of its first column, or of the
     text or numeric column that `slice_columns` names for it. That should be an indexed key. The
     database picks the cuts itself, so slices are even and follow its own collation. `options` go
@@ -46,22 +48,34 @@ class DatabaseSource(Source):
         schema: str | None = None,
         slices: int = 8,
         slice_columns: Mapping[str, str] | None = None,
+        default_schema: str | None = None,
     ) -> None:
         self._spark = spark
         self._url = url
         self._options = {**_DEFAULT_OPTIONS, **(options or {})}
         self._schema = schema
         self._slices = slices
-        self._slice_columns = {canonical_name(t): c for t, c in (slice_columns or {}).items()}
+        self._slice_columns = slice_columns or {}
+        self._default_schema = default_schema
+
+    @cached_property
+    def default_schema(self) -> str:
+        schemas = {schema for schema, _ in self._user_tables}
+        usual = schemas.pop() if len(schemas) == 1 else Source.default_schema
+        return self._default_schema or usual
 
     def table_names(self) -> list[str]:
-        return [name for _, name in self._user_tables]
+        default = canonical_name(self.default_schema)
+        return [
+            table if canonical_name(schema) == default else f"{schema}.{table}"
+            for schema, table in self._user_tables
+        ]
 
     def _scan(self, name: str) -> DataFrame:
-        schema = next(schema for schema, table in self._user_tables if table == name)
-        table = f"{_identifier(schema)}.{_identifier(name)}"
+        table = ".".join(map(_identifier, self._user_tables[self.table_names().index(name)]))
         whole = self._spark.read.jdbc(self._url, table, properties=self._options)
-        chosen = self._slice_columns.get(canonical_name(name), whole.columns[0])
+        slice_columns = {self.replica_name(t): c for t, c in self._slice_columns.items()}
+        chosen = slice_columns.get(self.replica_name(name), whole.columns[0])
         column = {canonical_name(f.name): f for f in whole.schema}[canonical_name(chosen)]
         cuts = self._find_cuts(table, column)
         if not cuts:

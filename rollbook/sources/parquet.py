@@ -9,7 +9,10 @@ _SUFFIX = ".parquet"
 
 
 class ParquetSource(Source):
-    """A folder with a file or subfolder `<table>.parquet` per table, listed when it is opened."""
+    """A folder with a file or subfolder `<table>.parquet` per table, listed when it is opened.
+
+    A table outside the default schema is `<schema>.<table>.parquet`.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark

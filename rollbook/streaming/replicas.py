@@ -11,6 +11,7 @@ from rollbook.functions.times import hour_start
 from rollbook.operators.changes import ChangeLog
 from rollbook.replication.dictionary import DataDictionary, collect_rules
 from rollbook.replication.incremental import ChangeReplica
+from rollbook.replication.layout import Layout, Upkeep
 from rollbook.replication.replica import SOURCE_COLUMNS, shape_replica
 from rollbook.store import KeyedTable, Store
 from rollbook.streaming.feed import Feed, start_appending, start_updating
@@ -28,7 +29,8 @@ def replicate_new_rows(
     rules = collect_rules(dictionary, [table]).get(canonical_name(table))
     unseen = first_per_key(feed.read(store.spark), feed.schema.names[0])
     rows, source_columns = shape_replica(unseen, rules, keep)
-    return start_appending(rows, feed, store, table, {SOURCE_COLUMNS: source_columns})
+    notes = {SOURCE_COLUMNS: source_columns} | Layout(Upkeep.STREAMED).as_notes()
+    return start_appending(rows, feed, store, table, notes)
 
 
 def replicate_changes(feed: Feed, replica: ChangeReplica) -> StreamingQuery:

@@ -1,21 +1,24 @@
-"""The nightly run: from the source's tables to the published, enriched students."""
+"""The scheduled runs: from the source's tables to the published, enriched students."""
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import canonical_name
 from rollbook.replication.loader import Loader
+from rollbook.replication.registry import DEFAULT_CADENCE
 from rollbook.replication.replica import SOURCE_COLUMNS, read_with_source_names, source_columns
 from rollbook.sources import MissingTableError
 from rollbook.store import Snapshot, Store
 from rollbook.students.enrichment import ENRICHED_TABLE, INPUT_COLUMNS, enrich_students
 from rollbook.students.rules import EnrichmentSettings
 from rollbook.students.tables import StudentTables
-from rollbook.students.view import student_view
+from rollbook.students.view import STUDENT_VIEW
+
+# The note in which the enriched table records the version of the student replica that it is from.
+_STUDENT_VERSION = "student_version"
 
 
 def for_enrichment(loader: Loader, extracted_at: datetime | None = None) -> Loader:
@@ -23,23 +26,30 @@ def for_enrichment(loader: Loader, extracted_at: datetime | None = None) -> Load
     keep = {canonical_name(table): list(columns) for table, columns in loader.keep.items()}
     for table, columns in INPUT_COLUMNS.items():
         keep.setdefault(canonical_name(table), []).extend(columns)
-    views = {**loader.views, "student": partial(student_view, extracted_at=extracted_at)}
-    return replace(loader, keep=keep, views=views)
+    views = {**loader.views, "student": STUDENT_VIEW}
+    return replace(loader, keep=keep, views=views, extracted_at=extracted_at or loader.extracted_at)
 
 
-def publish_enriched_students(store: Store, settings: EnrichmentSettings) -> Snapshot:
+def publish_enriched_students(
+    store: Store, settings: EnrichmentSettings, keep_values: bool = False
+) -> Snapshot:
     """Enrich students from the stored replicas, and publish them under the replica's names.
 
     The result is a table of its own, so that a reload of the replica never shows readers students
-    who are not yet enriched. It is only as fresh as the five replicas are.
+    who are not yet enriched. It is only as fresh as the five replicas are. With `keep_values`,
+    students who no longer match keep what they had, unless their own replica was reloaded since.
     """
     replicas = {table: store.snapshot(table) for table in StudentTables._fields}
     tables = StudentTables.read(lambda table: read_with_source_names(store, replicas[table]))
+    version, earlier = replicas["student"].version, store.find(ENRICHED_TABLE)
+    if keep_values and earlier and earlier.notes.get(_STUDENT_VERSION) == version:
+        tables = tables._replace(student=read_with_source_names(store, earlier))
     enriched = enrich_students(tables, settings)
     labels = dict(zip(source_columns(replicas["student"]), replicas["student"].schema.names))
     labelled = enriched.toDF(*(labels.get(name, name) for name in enriched.columns))
     staged = store.stage(ENRICHED_TABLE, labelled)
-    return store.publish(staged.with_notes({SOURCE_COLUMNS: enriched.columns}))
+    notes = {SOURCE_COLUMNS: enriched.columns, _STUDENT_VERSION: version}
+    return store.publish(staged.with_notes(notes))
 
 
 def build_student_store(
@@ -57,3 +67,20 @@ def build_student_store(
         raise MissingTableError(f"The source lacks {[row.table_name for row in missing]}.")
     publish_enriched_students(loader.store, settings)
     return report
+
+
+def refresh_store(
+    loader: Loader,
+    settings: EnrichmentSettings,
+    cadence: str = DEFAULT_CADENCE,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Reload the due tables and then, if the store has enriched students, publish those anew.
+
+    Returns the loader's report. A table that the source lacks is reported and stops nothing. If a
+    table fails to load, the enriched students stay as they were.
+    """
+    report = loader.refresh_cadence(cadence, run_id)
+    if loader.store.find(ENRICHED_TABLE):
+        publish_enriched_students(loader.store, settings, keep_values=True)
+    return report

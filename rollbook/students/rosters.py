@@ -1,15 +1,18 @@
 """What schools are sent: rosters and headcounts."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.files import Folder
 from rollbook.frames import local_frame
 from rollbook.functions.names import as_column
 from rollbook.functions.text import exact, fold
 from rollbook.operators.ordering import number_rows
 from rollbook.scratch import materialize
 from rollbook.session import shuffle_partitions
-from rollbook.store import Snapshot, Store
 from rollbook.students.enrichment import (
     ONLINE_FLAG,
     flag_online_members,
@@ -18,7 +21,6 @@ from rollbook.students.enrichment import (
 )
 from rollbook.students.rules import EnrichmentSettings, is_active_student
 
-ROSTER_TABLE = "school_rosters"
 ROSTER_FOLDER = "school"
 STUDENTS_PER_FILE = 1_000_000
 
@@ -45,13 +47,35 @@ def build_rosters(student: DataFrame, person: DataFrame, school: DataFrame) -> D
     return numbered.select("skl_oid", "roster_no", *listed.columns[1:])
 
 
-def export_rosters(rosters: DataFrame, destination: Store) -> Snapshot:
-    """Publish a folder `school=<key>` for each school, in place of the previous export."""
+def export_rosters(rosters: DataFrame, destination: str) -> list[str]:
+    """Deliver `<destination>/school=<key>` for each school and no other, and list these folders.
+
+    The export is written beside the destination and then moved into place, so a failed write leaves
+    the last one as it was. That is kept under `<destination>.previous`; nothing is deleted. A
+    destination that holds anything but an export is refused.
+    """
+    spark = rosters.sparkSession
+    export = Folder(spark, destination)
+
+    def contents() -> list[str]:
+        return [name for name in export.names() if name != "_SUCCESS"]
+
+    if not all(name.startswith(f"{ROSTER_FOLDER}=") for name in contents()):
+        raise FileExistsError(f"{export.location} holds something other than rosters.")
+    location, _, name = export.location.rpartition("/")
+    parent = Folder(spark, f"{location}/")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    draft = f"{name}.draft-{run}"
+
     file_no = F.floor((F.col("roster_no") - 1) / STUDENTS_PER_FILE)
-    spread = rosters.repartition(shuffle_partitions(destination.spark), "skl_oid", file_no)
+    spread = rosters.repartition(shuffle_partitions(spark), "skl_oid", file_no)
     in_folders = spread.withColumn(ROSTER_FOLDER, F.col("skl_oid"))
     in_order = in_folders.sortWithinPartitions(ROSTER_FOLDER, "roster_no")
-    return destination.write_table(ROSTER_TABLE, in_order, partition_by=ROSTER_FOLDER)
+    in_order.write.parquet(parent.url(draft), partitionBy=ROSTER_FOLDER)
+    if export.exists():
+        parent.move(name, f"{name}.previous/{run}")
+    parent.move(draft, name)
+    return [export.url(name) for name in contents()]
 
 
 def count_students(

@@ -1,7 +1,7 @@
 """The district's definitions, shared by every job so that their numbers agree."""
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 
@@ -9,8 +9,6 @@ from rollbook.functions.text import text_equals
 from rollbook.operators.filters import active_on, filter_text
 from rollbook.operators.joins import lookup_join
 
-# The first day of the school year that the defaults describe.
-SCHOOL_YEAR_START = date(2020, 9, 8)
 # The district's online schools all have this word in their names.
 ONLINE_SCHOOL_PATTERN = "%Isidore%"
 
@@ -18,13 +16,24 @@ ONLINE_SCHOOL_PATTERN = "%Isidore%"
 @dataclass(frozen=True)
 class EnrichmentSettings:
     """`as_of` is the day on which memberships must hold, today by default. Enrollments count from
-    `cutoff` on. Online schools are those whose name matches `school_pattern`.
+    `cutoff` on, by default the start of that day's school year. Online schools are those whose name
+    matches `school_pattern`.
     """
 
     as_of: date = field(default_factory=date.today)
-    cutoff: date = SCHOOL_YEAR_START
+    cutoff: date | None = None
     school_pattern: str = ONLINE_SCHOOL_PATTERN
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "cutoff", self.cutoff or school_year_start(self.as_of))
+
+
+def school_year_start(day: date) -> date:
+    """The latest first day of school up to `day`. School starts after September's first Monday."""
+    septembers = (date(year, 9, 1) for year in (day.year - 1, day.year))
+    starts = (first + timedelta(-first.weekday() % 7 + 1) for first in septembers)
+    return max(start for start in starts if start <= day)
+
 
 def is_active_student() -> Column:
     return text_equals("std_enrollment_status", "Active")

@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from rollbook.operators.shape import project_with_placeholders, stamp_load_time
+from rollbook.replication.layout import View
 
 # The source's own student columns, in its order: first the keys, then the attributes.
 _NAMED_COLUMNS = """
@@ -68,8 +68,9 @@ ADDED_COLUMNS = StructType(
     ]
 )
 
+STUDENT_VIEW = View(COPIED_COLUMNS, ADDED_COLUMNS, stamp=EXTRACTED_AT)
+
 
 def student_view(student: DataFrame, extracted_at: datetime | None = None) -> DataFrame:
     """The source's students in the 191-column layout, stamped and ready for enrichment."""
-    projected = project_with_placeholders(student, COPIED_COLUMNS, ADDED_COLUMNS)
-    return stamp_load_time(projected, extracted_at, EXTRACTED_AT)
+    return STUDENT_VIEW.apply(student, extracted_at)

@@ -1,6 +1,8 @@
 import pytest
 
+from rollbook import cli
 from rollbook.cli import main
+from rollbook.sources import FrameSource
 
 
 @pytest.fixture
@@ -12,7 +14,7 @@ def run(spark, store, capsys):
     return command
 
 
-def test_from_an_empty_folder_to_a_query(run, store, small_extract):
+def test_from_an_empty_folder_to_a_query(run, store, small_extract, tmp_path):
     source = ("--source", small_extract)
     run("init", "--preload", f"{small_extract}/replication_registry.parquet")
     run("register", "school", "--cadence", "Half")
@@ -23,7 +25,7 @@ def test_from_an_empty_folder_to_a_query(run, store, small_extract):
 
     run("report", "school_headcounts", "--as-of", "2021-06-01")
     assert store.read("school_headcounts").where("level = 'district'").first().n_isidore > 0
-    assert "/school=SKL" in run("rosters")
+    assert "/school=SKL" in run("rosters", str(tmp_path / "rosters"))
 
     run("enrich", "--school-pattern", "no such school")
     assert "false" in run("sql", online)
@@ -45,3 +47,26 @@ def test_mistakes_end_with_a_message_and_a_failure_status(run, capsys):
         run("init")
     assert stopped.value.code == 1
     assert "already a store" in capsys.readouterr().err
+
+
+def test_a_refresh_keeps_the_student_layout_and_enriches_again(run, store, small_extract):
+    arguments = ("--source", small_extract, "--as-of", "2021-06-01")
+    run("init")
+    run("register", "student", "--cadence", "hourly")
+    run("nightly", *arguments)
+    run("refresh", *arguments)
+    for table in ("student", "student_enriched"):
+        assert (store.snapshot(table).version, len(store.read(table).columns)) == (2, 191)
+    assert store.read("student_enriched").where("Isidore = 1 AND timestamp IS NOT NULL").count()
+
+
+def test_a_query_can_store_its_whole_result(run, store):
+    run("sql", "SELECT * FROM range(2500)", "--into", "numbers")
+    assert store.read("numbers").count() == 2500
+
+
+def test_slice_columns_reach_the_database_source(run, monkeypatch):
+    settings = {}
+    monkeypatch.setattr(cli, "open_source", lambda *_, **s: settings.update(s) or FrameSource())
+    run("load", "t", "--source", "jdbc:none", "--no-dictionary", "--jdbc-slice-column", "t", "id")
+    assert settings["slice_columns"] == {"t": "id"}

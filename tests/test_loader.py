@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import TablesFailedError
+from rollbook.operators.changes import ChangeLog
 from rollbook.plans.loading import load_top_ten
 from rollbook.replication.effects import effects_by_column, effects_by_month
 from rollbook.replication.incremental import (
+    ChangeReplica,
     append_new_rows,
     load_by_month,
     reload_changed_months,
@@ -24,22 +26,12 @@ from rollbook.replication.registry import (
     register_table,
     work_lists,
 )
-from rollbook.sources import Source
+from rollbook.replication.replica import ReplicaSource
+from rollbook.sources import FrameSource
 from tests.extracts import dictionary_of
 from tests.helpers import bag, by_key, duck, rows
 
 
-class FrameSource(Source):
-    def __init__(self, **tables: DataFrame) -> None:
-        self.tables = tables
-
-    def table_names(self) -> list[str]:
-        return list(self.tables)
-
-    def _scan(self, name: str) -> DataFrame:
-        return self.tables[name]
-
-
 @pytest.fixture
 def registry(frame):
     return frame(
@@ -180,6 +172,7 @@ def test_appending_goes_on_from_what_is_stored(store, frame):
         last = append_new_rows(store, "t", frame(schema, *entered[:seen]), "modified")
     assert rows(store.read("t").select("id", "run_no")) == bag((1, 1), (2, 2), (2, 2), (3, 4))
     assert last.folders[0] == first.folders[0]
+    assert len(last.folders) == 3
 
 
 def test_appending_refuses_a_table_that_another_job_wrote(store, frame):
@@ -222,3 +215,46 @@ def test_repair_finds_changes_that_left_no_modified_time(store, frame):
         ("2021-03", True, 1, 3),
         ("2021-04", True, 1, 0),
     )
+
+
+@pytest.mark.parametrize("upkeep", ["keyed", "appended", "monthly"])
+def test_upkeep_goes_on_after_a_full_load_that_applies_the_dictionary(spark, store, frame, upkeep):
+    schema = "oid string, name string, day date, retired int"
+    first, second = ("k", "Ann", date(2021, 1, 5), 0), ("K", "Bo", date(2021, 2, 5), 0)
+    before, after = frame(schema, first), frame(schema, first, second)
+    keyed = ChangeReplica(store, "t", ChangeLog("oid"))
+    create, refresh = {
+        "keyed": (
+            lambda: keyed.create(before),
+            lambda: keyed.merge(after.withColumns({"chg_seq": F.lit(1), "chg_op": F.lit("U")})),
+        ),
+        "appended": (
+            lambda: append_new_rows(store, "t", before, "day"),
+            lambda: append_new_rows(store, "t", after, "day"),
+        ),
+        "monthly": (
+            lambda: load_by_month(store, "t", before, "day"),
+            lambda: repair_months(store, "t", after, "day"),
+        ),
+    }[upkeep]
+    init_store(spark, store.folder.location)
+    register_table(store, "t")
+    create()
+    dictionary = dictionary_of(spark, "t", {"name": "name", "label": "Usual Name"})
+    for mode in ("init", "TOP10", "FULL"):
+        Loader(FrameSource(t=before), store, dictionary).load(mode)
+    loaded = store.snapshot("t")
+
+    refresh()
+    assert set(loaded.folders) <= set(store.snapshot("t").folders)
+    # The dictionary lacks the day, so it stays only where the upkeep goes by it.
+    width = 2 if upkeep == "keyed" else 3
+    assert rows(ReplicaSource(store).read("t")) == bag(first[:width], second[:width])
+    assert store.read("t").where("Usual_Name = 'BO'").count() == 1
+
+
+def test_tables_of_one_name_in_two_schemas_stay_apart(spark, store):
+    source = FrameSource({"pupil": spark.range(1), "tmp.pupil": spark.range(2)})
+    report = Loader(source, store).load("pupil,DBO.Pupil,Tmp .pupil ,old.pupil")
+    assert sizes(report) == [("OLD.PUPIL", None), ("PUPIL", 1), ("TMP.PUPIL", 2)]
+    assert [ReplicaSource(store).read(f"{s}.pupil").count() for s in ("dbo", "tmp")] == [1, 2]

@@ -3,6 +3,7 @@ import uuid
 from datetime import date, datetime
 from decimal import Decimal
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -109,6 +110,25 @@ def test_database_slices_are_even_however_the_keys_are_spread(spark, database):
     assert [row["count"] for row in sizes.collect()] == [100] * 4
 
 
+def test_database_tables_are_found_in_any_schema(spark, database):
+    spark.range(1).write.jdbc(database, "DBO.T")
+    spark.range(2).write.jdbc(database, "TMP.T")
+    source = DatabaseSource(spark, database)
+    assert [source.read(name).count() for name in ("t", "dbo.t", "tmp.t")] == [1, 1, 2]
+
+
+def test_the_standard_sql_runs_on_a_second_engine(spark, monkeypatch):
+    with duckdb.connect() as engine:
+        engine.execute("CREATE SCHEMA tmp")
+        engine.execute("CREATE TABLE pupil AS SELECT range AS id FROM range(100)")
+        engine.execute("CREATE TABLE tmp.pupil (id INT)")
+        engine.execute("CREATE VIEW pupils AS FROM pupil")
+        source = DatabaseSource(spark, "jdbc:other:", slices=4, default_schema="MAIN")
+        monkeypatch.setattr(source, "_ask", lambda query: engine.execute(query).fetchall())
+        assert sorted(source.table_names()) == ["pupil", "tmp.pupil"]
+        assert source._find_cuts("pupil", spark.range(0).schema["id"]) == [24, 49, 74]
+
+
 def test_an_empty_database_table(spark, database):
     spark.range(0).write.jdbc(database, "T")
     assert read_source(spark, database, "t").count() == 0

@@ -18,7 +18,7 @@ from rollbook.students.enrichment import (
     update_arrival_status,
 )
 from rollbook.students.nightly import build_student_store
-from rollbook.students.rosters import ROSTER_TABLE, build_rosters, count_students, export_rosters
+from rollbook.students.rosters import build_rosters, count_students, export_rosters
 from rollbook.students.rules import EnrichmentSettings
 from rollbook.students.sample import sample_students
 from rollbook.students.view import student_view
@@ -95,17 +95,36 @@ def test_nothing_is_enriched_while_a_table_is_missing(spark, store, small_extrac
     assert store.table_names() == ["SCHOOL"]
 
 
-def test_each_roster_folder_holds_one_school_and_a_rerun_replaces_all(spark, tables, store):
+def test_each_roster_folder_holds_one_school_and_a_rerun_replaces_all(spark, tables, tmp_path):
+    destination = str(tmp_path / "rosters")
     rosters = build_rosters(tables.student, tables.person, tables.school)
     first, second = sorted({row.skl_oid for row in rosters.where("roster_no > 1").collect()})[:2]
-    export = export_rosters(rosters.where(rosters.skl_oid.isin(first, second)), store)
-    for school, folder in zip((first, second), export.folders, strict=True):
+    export = export_rosters(rosters.where(rosters.skl_oid.isin(first, second)), destination)
+    for school, folder in zip((first, second), export, strict=True):
         assert folder.endswith(f"school={school}")
-        delivered = spark.read.parquet(store.folder.url(folder)).collect()
+        delivered = spark.read.parquet(folder).collect()
         assert delivered == rosters.where(rosters.skl_oid == school).orderBy("roster_no").collect()
 
-    export_rosters(rosters.where(rosters.skl_oid == second), store)
-    assert set(rows(store.read(ROSTER_TABLE).select("skl_oid"))) == {(second,)}
+    remaining = rosters.where(rosters.skl_oid == second)
+    assert export_rosters(remaining, destination) == export[1:]
+    assert rows(spark.read.parquet(destination).drop("school")) == rows(remaining)
+    assert len(list(tmp_path.glob("rosters.previous/*/school=*"))) == 2
+    with pytest.raises(FileExistsError, match="other than rosters"):
+        export_rosters(remaining, str(tmp_path))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_enrichment_needs_nine_shuffles_if_only_school_is_small(tables):
+    plan = plan_of(enrich_students(tables._replace(school=F.broadcast(tables.school)), SETTINGS))
+    assert plan.count(") Exchange") <= 9
+
+
+@pytest.mark.parametrize(
+    ("day", "cutoff"),
+    [("2021-06-01", "2020-09-08"), ("2025-09-01", "2024-09-03"), ("2025-09-02", "2025-09-02")],
+)
+def test_the_cutoff_follows_the_day(day, cutoff):
+    assert str(EnrichmentSettings(date.fromisoformat(day)).cutoff) == cutoff
 
 
 def test_a_district_without_students_still_has_its_total(tables):
