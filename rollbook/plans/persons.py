@@ -1,13 +1,17 @@
 """Person records: how they change, and which of them are one human being."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollbook.frames import union_all
 from rollbook.models.person_matching import propose_duplicates
 from rollbook.operators.changes import net_changes, version_history
+from rollbook.operators.joins import lookup_join
 from rollbook.plans import sql_parts as sql
 from rollbook.plans.extract import Extract, read_table, read_tables, trial_store
+from rollbook.students.merges import repoint, trace_merges
 from rollbook.students.persons import cluster_duplicates, find_survivors, match_display_names
-from rollbook.students.tables import PERSON_CHANGES
+from rollbook.students.tables import PERSON_CHANGES, REFERENCES
 
 TRACKED_COLUMNS = ("psn_legal_last", "psn_email_01", "psn_status_canada")
 
@@ -111,6 +115,62 @@ LEFT JOIN (SELECT DISTINCT psn_oid FROM person) survivor ON survivor.psn_oid = l
 """
 
 
+def apply_person_merges(spark: SparkSession, extract: Extract) -> DataFrame:
+    """Store students and contacts pointing to surviving persons, and show whom each now reaches."""
+    tables = read_tables(spark, extract, ["person", "person_review", *REFERENCES["person"]])
+    merges, store = trace_merges(tables["person"], tables["person_review"]), trial_store(spark)
+    trails = []
+    for table, reference in REFERENCES["person"].items():
+        before = tables[table]
+        after = store.read(store.write_table(table, repoint(before, reference, merges)))
+        old, new = (
+            rows.select(rows.columns[0], reference).toDF("row_key", name).distinct()
+            for rows, name in ((before, "old_psn_oid"), (after, "new_psn_oid"))
+        )
+        table_name = F.lit(table.upper()).alias("table_name")
+        trails.append(old.join(new, "row_key").select(table_name, "*"))
+    details = tables["person"].select(
+        "psn_oid", F.col("psn_legal_last").alias("legal_surname"), "psn_email_01"
+    )
+    return (
+        union_all(trails)
+        .transform(lookup_join, merges.drop("survivor_oid"), {"old_psn_oid": "psn_oid"})
+        .transform(lookup_join, details.distinct(), {"new_psn_oid": "psn_oid"})
+        .fillna({"outcome": "no_person"})
+    )
+
+
+APPLY_PERSON_MERGES_SQL = """
+WITH RECURSIVE
+persons AS (
+    SELECT DISTINCT psn_oid, psn_legal_last, psn_email_01,
+           coalesce((SELECT arg_max(rvw_other_oid, rvw_id) FROM person_review
+                     WHERE rvw_psn_oid = psn_oid AND rvw_same_ind AND rvw_other_oid IS NOT NULL),
+                    psn_merged_oid) AS successor
+    FROM person
+),
+paths AS (
+    SELECT psn_oid AS first_oid, psn_oid AS last_oid FROM persons WHERE successor IS NULL
+    UNION ALL
+    SELECT psn_oid, NULL FROM persons WHERE successor NOT IN (SELECT psn_oid FROM persons)
+),
+ends AS (
+    FROM paths UNION ALL SELECT psn_oid, last_oid FROM persons JOIN ends ON successor = first_oid
+),
+refs(table_name, row_key, old_psn_oid) AS (
+    SELECT 'STUDENT', std_oid, std_psn_oid FROM student
+    UNION SELECT 'STUDENT_CONTACT', ctj_oid, ctj_psn_oid FROM student_contact
+)
+SELECT refs.*, coalesce(last_oid, old_psn_oid) AS new_psn_oid,
+       CASE WHEN psn_oid IS NULL THEN 'no_person' WHEN first_oid IS NULL THEN 'loop'
+            WHEN last_oid IS NULL THEN 'dangling' WHEN last_oid = first_oid THEN 'unchanged'
+            ELSE 'repointed' END AS outcome,
+       psn_legal_last AS legal_surname, psn_email_01
+FROM refs LEFT JOIN ends ON first_oid = old_psn_oid
+LEFT JOIN persons ON psn_oid = coalesce(last_oid, old_psn_oid)
+"""
+
+
 def duplicate_person_clusters(spark: SparkSession, extract: Extract) -> DataFrame:
     """The people who are registered more than once."""
     return cluster_duplicates(read_table(spark, extract, "person"))

@@ -6,6 +6,7 @@ from rollbook.store import Snapshot, Store
 from rollbook.students.rules import EnrichmentSettings
 
 _WITH_SETTINGS = (
+    reports.attendance_rates,
     reports.school_headcounts,
     reports.daily_membership_counts,
     reports.monthly_absence_by_membership,
@@ -18,6 +19,7 @@ _WITH_SETTINGS = (
 _WITHOUT_SETTINGS = (
     reports.attendance_as_of_enrollment,
     reports.attendance_corrections,
+    reports.consecutive_absence_runs,
     reports.contact_households,
     reports.enrollment_spells,
     reports.overlapping_memberships,

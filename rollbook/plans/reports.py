@@ -1,10 +1,14 @@
 """Reports and exports for schools."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import sql_parts as sql
-from rollbook.plans.extract import SETTINGS, Extract, read_table, read_tables, trial_store
+from rollbook.plans.extract import SETTINGS, Extract, read_table, read_tables
+from rollbook.scratch import scratch_folder
 from rollbook.students.attendance import CORRECTABLE_COLUMNS, absences_by_month, find_corrections
+from rollbook.students.calendar import find_absence_runs, rate_attendance
 from rollbook.students.contacts import build_contact_lists, find_households
 from rollbook.students.enrollment import build_spells, enrollment_in_force
 from rollbook.students.memberships import find_double_memberships, members_per_day
@@ -15,8 +19,9 @@ from rollbook.students.rules import EnrichmentSettings
 def export_school_rosters(spark: SparkSession, extract: Extract) -> DataFrame:
     """Write each school's numbered roster to its own folder, and show what was written."""
     rosters = build_rosters(**read_tables(spark, extract, ["student", "person", "school"]))
-    destination = trial_store(spark)
-    return destination.read(export_rosters(rosters, destination)).drop(ROSTER_FOLDER)
+    destination = f"{scratch_folder(spark, 'export')}/rosters"
+    export_rosters(rosters, destination)
+    return spark.read.schema(rosters.schema).parquet(destination).drop(ROSTER_FOLDER)
 
 
 EXPORT_SCHOOL_ROSTERS_SQL = f"""
@@ -157,6 +162,55 @@ FROM absences JOIN student ON std_oid = att_std_oid GROUP BY ALL
 """
 
 
+def attendance_rates(
+    spark: SparkSession, extract: Extract, settings: EnrichmentSettings = SETTINGS
+) -> DataFrame:
+    """Each student's attendance rate at each school, from the cutoff to the last finished day."""
+    names = ["school_calendar", "student_school", "student_attendance"]
+    last_day = settings.as_of - timedelta(1)
+    return rate_attendance(*read_tables(spark, extract, names).values(), settings.cutoff, last_day)
+
+
+ATTENDANCE_RATES_SQL = f"""
+WITH {sql.SESSIONS_AND_ABSENCES},
+member_days AS (
+    SELECT DISTINCT ssk_std_oid AS std_oid, skl_oid, day
+    FROM student_school JOIN sessions
+      ON skl_oid = ssk_skl_oid AND day BETWEEN ssk_start_date AND ssk_end_date
+    WHERE {sql.HAS_ARRIVED} AND ssk_std_oid IS NOT NULL
+      AND day BETWEEN '2020-09-08' AND '2021-05-31'
+)
+SELECT std_oid, skl_oid, count(*)::INT AS days_member,
+       coalesce(sum(att_portion_absent), 0)::DECIMAL(20, 4) AS days_absent,
+       (days_member - days_absent)::DOUBLE / days_member AS attendance_rate,
+       10 * days_absent >= days_member AS chronic
+FROM member_days LEFT JOIN absences ON att_std_oid = std_oid AND att_date = day
+GROUP BY std_oid, skl_oid
+"""
+
+
+def consecutive_absence_runs(spark: SparkSession, extract: Extract) -> DataFrame:
+    """The runs of three or more school days that a student missed, for follow-up."""
+    tables = read_tables(spark, extract, ["school_calendar", "student_attendance"])
+    return find_absence_runs(*tables.values())
+
+
+CONSECUTIVE_ABSENCE_RUNS_SQL = f"""
+WITH {sql.SESSIONS_AND_ABSENCES},
+missed AS (
+    SELECT *, day_before IS DISTINCT FROM
+              lag(day) OVER (PARTITION BY att_std_oid, att_skl_oid ORDER BY day) AS starts_run
+    FROM (SELECT *, lag(day) OVER (PARTITION BY skl_oid ORDER BY day) AS day_before FROM sessions)
+    JOIN absences ON att_skl_oid = skl_oid AND att_date = day
+)
+SELECT att_std_oid, att_skl_oid, min(day) AS first_day, max(day) AS last_day,
+       count(*)::INT AS n_days, (count(*) FILTER (att_excused_ind IS NOT TRUE))::INT AS n_unexcused
+FROM (SELECT *, sum(starts_run::INT) OVER (PARTITION BY att_std_oid, att_skl_oid ORDER BY day) run
+      FROM missed)
+GROUP BY att_std_oid, att_skl_oid, run HAVING count(*) >= 3
+"""
+
+
 def attendance_corrections(spark: SparkSession, extract: Extract) -> DataFrame:
     """The student days whose attendance was entered again, and what the correction changed."""
     return find_corrections(read_table(spark, extract, "student_attendance"))

@@ -131,3 +131,15 @@ person_now AS (
     UNION
     SELECT *, NULL FROM person ANTI JOIN last_changes USING (psn_oid)
 )"""
+
+# sessions: each school's days in session. absences: student days whose last record is an absence.
+SESSIONS_AND_ABSENCES = """
+sessions AS (
+    SELECT DISTINCT cal_skl_oid AS skl_oid, cal_date AS day FROM school_calendar
+    WHERE cal_in_session_ind AND cal_date IS NOT NULL
+),
+absences AS (
+    FROM student_attendance WHERE att_std_oid IS NOT NULL
+    QUALIFY att_absent_ind AND 1 = row_number() OVER (
+        PARTITION BY att_std_oid, att_date ORDER BY att_last_modified DESC NULLS LAST, att_oid DESC)
+)"""

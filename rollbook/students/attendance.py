@@ -1,5 +1,7 @@
 """Absence reporting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +20,22 @@ CORRECTABLE_COLUMNS = (
 )
 
 
-def confirmed_absences(attendance: DataFrame) -> DataFrame:
-    """One row per student and day whose last-entered record is an absence.
+def confirmed_absences(
+    attendance: DataFrame, details: Sequence[str] = ("att_portion_absent",)
+) -> DataFrame:
+    """One row per student and day whose last-entered record is an absence, with its `details`.
 
     Clerks correct a record by entering another for the same day, so earlier ones do not count.
     """
     student_day = ["att_std_oid", "att_date"]
     entry_order = ["att_last_modified", "att_oid"]
     records = attendance.dropna(subset=student_day).select(
-        *student_day, *entry_order, "att_absent_ind", "att_portion_absent"
+        *student_day, *entry_order, "att_absent_ind", *details
     )
     return (
         latest_per_key(records, student_day, entry_order)
         .where("att_absent_ind")
-        .select(F.col("att_std_oid").alias("std_oid"), "att_date", "att_portion_absent")
+        .select(F.col("att_std_oid").alias("std_oid"), "att_date", *details)
     )
 
 

@@ -19,6 +19,9 @@ REPEATING_TABLES = (
     "student_enrollment",
     "student_attendance",
     "student_contact",
+    "school_calendar",
+    "student_attendance_later",
+    "person_review",
 )
 _NEVER_NULL = {"chg_op", "chg_time", "chg_received", "psn_oid"}
 

@@ -12,8 +12,10 @@ from rollbook.replication.replica import ReplicaSource
 from rollbook.students.tables import SOURCE_TABLES
 from tests.helpers import duck, rows
 
-# These read the dictionary or the change log, or describe columns that replicas leave out.
+# These read tables that are not replicated here, or describe columns that replicas leave out.
 NEED_THE_SOURCE = {
+    "attendance_rates",
+    "consecutive_absence_runs",
     "dictionary_drift",
     "frequent_join_values",
     "person_refresh_diff",
