@@ -16,6 +16,7 @@ from rollbook.plans.extract import (
 )
 from rollbook.quality.profiles import column_totals, per_table, profile_collation
 from rollbook.replication.dictionary import resolve_dictionary
+from rollbook.replication.loader import ALL_COLUMNS
 from rollbook.replication.replica import convert_stored_collation, list_stored_columns
 from rollbook.replication.validation import list_failures, validate_tables
 from rollbook.students.custom_fields import read_custom_fields
@@ -64,8 +65,7 @@ WHERE table_name = 'PERSON' AND kept AND position > 1
 
 def rename_replica_columns(spark: SparkSession, extract: Extract) -> DataFrame:
     """Store the source tables with all columns, renamed, and list each column's two names."""
-    unchanged = {table: lambda rows: rows for table in SOURCE_TABLES}
-    loader = trial_loader(spark, extract, views=unchanged)
+    loader = trial_loader(spark, extract, keep=dict.fromkeys(SOURCE_TABLES, [ALL_COLUMNS]))
     loader.load_tables(SOURCE_TABLES)
     totals = per_table({table: loader.store.read(table) for table in SOURCE_TABLES}, column_totals)
     place = ["table_name", "position"]

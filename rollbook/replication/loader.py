@@ -29,6 +29,8 @@ REPORT_SCHEMA = (
     " n_rows bigint, n_columns int, n_values bigint, attempt int"
 )
 
+ALL_COLUMNS = "*"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
@@ -44,9 +46,10 @@ class Loader:
     """Replicates tables of `source` into `store`.
 
     The `dictionary` chooses and names the columns; without one, tables are copied whole. `groups`
-    names sets of tables. `keep` lists, by table, columns to copy whatever the dictionary says.
-    `views` gives, by table, a projection to copy in place of the table's active columns; it is
-    stamped with `extracted_at`, or else the time of the load. A table may be named `schema.table`.
+    names sets of tables. `keep` lists, by table, columns to copy whatever the dictionary says, or
+    `ALL_COLUMNS`. `views` gives, by table, a projection to copy in place of the table's active
+    columns; it is stamped with `extracted_at`, or else the time of the load. A table may be named
+    `schema.table`.
 
     The store remembers each table's view, kept columns and upkeep, so a later load that names none
     of them leaves the table fit for the jobs that use it. Streamed tables are left alone.
@@ -180,6 +183,7 @@ class Loader:
         rows = self.source.read(table)
         if layout.view:
             rows = layout.view.apply(rows, self.extracted_at)
+        if layout.view or ALL_COLUMNS in layout.keep:
             return shape_replica(rows, rules, keep=rows.columns)
         return shape_replica(rows, rules, keep=filter(None, [*layout.keep, layout.by]))
 
