@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.frames import union_all
-from rollbook.operators.filters import active_on, filter_text
+from rollbook.operators.filters import active_on, text_test
 from rollbook.operators.lists import normalize_list, ordered_list, split_rows
 from rollbook.operators.ordering import number_rows
 from rollbook.plans import sql_parts as sql
@@ -23,13 +22,13 @@ TEXT_TESTS = {
 
 def filter_text_ignore_case(spark: SparkSession, extract: Extract) -> DataFrame:
     """The students who pass each of five case-insensitive tests, with the tested value."""
+    passed = [
+        F.when(text_test(*test), F.struct(F.lit(name).alias("test"), F.col(test[0]).alias("value")))
+        for name, test in TEXT_TESTS.items()
+    ]
+    results = F.inline(F.array_compact(F.array(*passed)))
     student = read_table(spark, extract, "student")
-    return union_all(
-        filter_text(student, column, operator, value).select(
-            F.lit(test).alias("test"), "std_oid", F.col(column).alias("value")
-        )
-        for test, (column, operator, value) in TEXT_TESTS.items()
-    )
+    return student.select("std_oid", results).select("test", "std_oid", "value")
 
 
 FILTER_TEXT_IGNORE_CASE_SQL = f"""
