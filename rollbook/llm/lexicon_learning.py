@@ -3,12 +3,12 @@
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.broadcasting import broadcast_function
 from rollbook.llm.columns import valid_text
-from rollbook.llm.toxicity import COMMON_EXCEPTIONS, PADDING_WORDS, Lexicon, fold
+from rollbook.llm.toxicity import COMMON_EXCEPTIONS, PADDING_WORDS, STEM_MARK, Lexicon, fold
 from rollbook.scratch import frees_scratch, materialize, materialize_with_totals
 
 # A toxic word is taken to make its document toxic nine times in ten, and about one word in a
@@ -17,6 +17,10 @@ _TOXIC_WORD_EFFECT = 0.9
 _PRIOR_LOG_ODDS = math.log(1 / 1000)
 _MIN_LOG_ODDS = -1.0
 
+# A stem has this many letters, and begins at least three different words of toxic examples.
+_STEM_LENGTHS = range(5, 13)
+_MIN_FORMS = 3
+
 # A toxic example vouches for its two likeliest words, and for one more per hundred words.
 _MIN_VOTES = 2
 _WORDS_PER_VOTE = 100
@@ -32,12 +36,15 @@ def learn_lexicon(
     max_examples: int = 100_000,
     max_terms: int = 100_000,
 ) -> Lexicon:
-    """Find the words that mark the documents whose label `toxic` is 1 rather than 0.
+    """Find the words and stems that mark the documents whose label `toxic` is 1 rather than 0.
 
-    It learns from at most `max_examples` labelled ids, chosen by hash. A word's weight is the
-    probability that it is a toxic word, times the share of its documents that are toxic. A much
-    copied toxic text makes all its rare words look toxic, so a word is kept only if some example
-    has few likelier ones. The lexicon holds the best `max_terms` words at most.
+    It learns from at most `max_examples` labelled ids, chosen by hash. A term's weight is the
+    probability that it is a toxic term, times the share of its documents that are toxic. A stem
+    pools the evidence of the words that it begins and stands in for them where it is likelier, so
+    it also catches inflections that no example has. Those of its words that are mostly in clean
+    examples join the `exceptions`. A much copied toxic text makes all its rare words look toxic,
+    so a term is kept only if some example has few likelier ones. The lexicon holds the best
+    `max_terms` terms at most, and as many learned exceptions.
 
     Null ids, null labels and labels without a document are ignored. Equal texts count once, and
     are toxic if any of their labels is. Without both kinds of example the lexicon is empty.
@@ -45,32 +52,42 @@ def learn_lexicon(
     terms = _terms(docs, labels, max_examples, max_terms).collect()
     if not terms:
         return Lexicon({}, exceptions)
-    weights = {term["word"]: term["weight"] for term in terms}
-    return Lexicon(weights, exceptions, _MIDPOINT_SHARE * terms[0]["median_density"])
+    weights = {row["term"]: row["weight"] for row in terms if row["weight"]}
+    harmless = sorted(row["term"] for row in terms if not row["weight"])
+    return Lexicon(weights, [*exceptions, *harmless], _MIDPOINT_SHARE * terms[0]["median_density"])
 
 
 @frees_scratch
 def _terms(docs: DataFrame, labels: DataFrame, max_examples: int, max_terms: int) -> DataFrame:
+    """Each `term` with its `weight`, which is 0 for an exception."""
     examples = materialize(_examples(docs, labels, max_examples), "examples")
-    candidates = _candidates(examples).orderBy(F.desc("log_odds"), "word").limit(max_terms)
+    counts, totals = _word_counts(examples)
+    candidates = _candidates(counts, totals).orderBy(F.desc("log_odds"), "term").limit(max_terms)
+    likeliest = F.max(F.struct("log_odds", "term", "weight")).alias("likeliest")
     matches = (
         examples.where("toxic")
         .select(F.xxhash64("folded").alias("example"), F.split("folded", " ").alias("words"))
-        .select("example", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-        .join(F.broadcast(candidates), "word")
+        .select("example", F.size("words").alias("n_words"), F.posexplode("words"))
+        .withColumnRenamed("col", "word")
+        .withColumn("term", F.explode(_terms_matching(F.col("word"))))
+        .join(F.broadcast(candidates), "term")
+        .groupBy("example", "n_words", "pos", "word")
+        .agg(likeliest)
+        .select("example", "n_words", "word", "likeliest.*")
     )
     by_likelihood = Window.partitionBy("example").orderBy(F.desc("log_odds"), "word")
     has_vote = F.dense_rank().over(by_likelihood) <= _MIN_VOTES + F.col("n_words") / _WORDS_PER_VOTE
     matches = materialize(matches.withColumn("has_vote", has_vote), "matches")
-    terms = matches.where("has_vote").select("word", "weight").distinct()
+    terms = matches.where("has_vote").select("term", "weight").distinct()
     densities = (
-        matches.join(F.broadcast(terms), "word", "left_semi")
+        matches.join(F.broadcast(terms), "term", "left_semi")
         .groupBy("example")
         .agg(F.sum(F.col("weight") / (F.col("n_words") + PADDING_WORDS)).alias("density"))
     )
     # Rounding hides the order in which the weights were added up.
     median = densities.agg(F.round(F.median("density"), 12)).first()[0]
-    return terms.withColumn("median_density", F.lit(median).cast("double"))
+    entries = terms.unionByName(_harmless_forms(counts, terms, max_terms))
+    return entries.withColumn("median_density", F.lit(median).cast("double"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -93,10 +110,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _candidates(examples: DataFrame) -> DataFrame:
-    """Words whose documents are explained better by their being toxic than by chance."""
+def _terms_matching(word: Column) -> Column:
+    """The word itself, and the stems that it begins with."""
+    stems = (F.concat(F.substring(word, 1, length), F.lit(STEM_MARK)) for length in _STEM_LENGTHS)
+    n_stems = F.greatest(F.length(word) - _STEM_LENGTHS.start + 1, F.lit(0))
+    return F.slice(F.array(word, *stems), 1, 1 + n_stems)
+
+
+def _word_counts(examples: DataFrame) -> tuple[DataFrame, dict]:
+    """The number of toxic and of clean examples that have each word, and the sums of these."""
     words = examples.select("toxic", F.explode(F.array_distinct(F.split("folded", " "))))
-    counts, totals = materialize_with_totals(
+    return materialize_with_totals(
         words.groupBy(F.col("col").alias("word")).agg(
             F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
         ),
@@ -104,6 +128,10 @@ def _candidates(examples: DataFrame) -> DataFrame:
         toxic=F.sum("n_toxic"),
         clean=F.sum("n_clean"),
     )
+
+
+def _candidates(counts: DataFrame, totals: dict) -> DataFrame:
+    """Terms whose documents are explained better by their being toxic than by chance."""
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     log_odds = F.lit(-math.inf)
     if totals["toxic"] and totals["clean"]:
@@ -115,6 +143,32 @@ def _candidates(examples: DataFrame) -> DataFrame:
             + n_clean * math.log((1 - precision) / (1 - chance))
         )
     weight = n_toxic / (n_toxic + n_clean) / (1 + F.exp(-log_odds))
-    return counts.where((log_odds > _MIN_LOG_ODDS) & (n_toxic > 1)).select(
-        "word", log_odds.alias("log_odds"), weight.alias("weight")
+    pooled = (
+        counts.withColumn("term", F.explode(_terms_matching(F.col("word"))))
+        .groupBy("term")
+        .agg(
+            F.count_if(n_toxic > 0).alias("n_forms"),
+            F.sum(n_toxic).alias("n_toxic"),
+            F.sum(n_clean).alias("n_clean"),
+        )
+    )
+    is_stem = F.col("term").endswith(STEM_MARK)
+    is_attested = F.when(is_stem, F.col("n_forms") >= _MIN_FORMS).otherwise(n_toxic > 1)
+    return pooled.where((log_odds > _MIN_LOG_ODDS) & is_attested).select(
+        "term", log_odds.alias("log_odds"), weight.alias("weight")
+    )
+
+
+def _harmless_forms(counts: DataFrame, terms: DataFrame, max_terms: int) -> DataFrame:
+    """The words that only a stem matches and that are mostly in clean examples, with weight 0."""
+    return (
+        counts.where("n_clean > n_toxic")
+        .join(F.broadcast(terms.select(F.col("term").alias("word"))), "word", "left_anti")
+        .withColumn("term", F.explode(_terms_matching(F.col("word"))))
+        .join(F.broadcast(terms), "term", "left_semi")
+        .select("word", "n_clean")
+        .distinct()
+        .orderBy(F.desc("n_clean"), "word")
+        .limit(max_terms)
+        .select(F.col("word").alias("term"), F.lit(0.0).alias("weight"))
     )

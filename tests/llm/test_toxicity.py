@@ -75,6 +75,20 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_copied_rant(frame):
     assert lexicon.assess("what a v0rp, you SNARP").score > 0.5
 
 
+def test_a_stem_catches_unseen_inflections_and_spares_its_harmless_words(frame):
+    rng = random.Random(11)
+    insults = [f"snarp{first}{second}" for first in "aeou" for second in "dmnst"]
+    marks = [*((word, 1) for word in insults), *[("snarpwood", 0)] * 3, *[("", 0)] * 300]
+    docs = [(n, " ".join([*made_up_words(rng, 50, 300), w])) for n, (w, _) in enumerate(marks)]
+    lexicon = learn_lexicon(
+        frame("doc_id long, text string", *docs),
+        frame("doc_id long, toxic int", *((n, label) for n, (_, label) in enumerate(marks))),
+    )
+    assert set(lexicon.weights) == {"snarp*"}
+    assert lexicon.assess("you SN4RPISH fellow").score > 0.5
+    assert lexicon.assess("a chair of snarpwood").score == 0
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
 def test_nothing_is_learned_without_both_kinds_of_example(frame, labels):
     docs = frame("doc_id long, text string", (1, "idiot"))
