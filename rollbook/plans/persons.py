@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.frames import union_all
+from rollbook.models.match_accuracy import compare_with_reviews
 from rollbook.models.person_matching import propose_duplicates
 from rollbook.operators.changes import net_changes, version_history
 from rollbook.operators.joins import lookup_join
@@ -200,3 +201,9 @@ FROM reached GROUP BY a HAVING count(*) > 1
 def match_similar_persons(spark: SparkSession, extract: Extract) -> DataFrame:
     """Likely duplicates among the persons who are not merged yet, for a clerk to review."""
     return propose_duplicates(read_table(spark, extract, "person"))
+
+
+def duplicate_proposal_accuracy(spark: SparkSession, extract: Extract) -> DataFrame:
+    """What the clerks made of the pairs that the model scores. It never sees their reviews."""
+    person, reviews = read_tables(spark, extract, ["person", "person_review"]).values()
+    return compare_with_reviews(propose_duplicates(person, min_probability=0), reviews)

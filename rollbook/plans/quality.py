@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import sql_parts as sql
 from rollbook.plans.extract import Extract, read_dictionary, read_table, read_tables
-from rollbook.quality.drift import compare_with_dictionary
+from rollbook.quality.drift import compare_with_dictionary, find_silent_changes
 from rollbook.quality.estimates import (
     cut_key_ranges,
     estimate_cardinality,
@@ -134,3 +134,27 @@ def balanced_key_ranges(spark: SparkSession, extract: Extract, n_ranges: int = 1
 def frequent_join_values(spark: SparkSession, extract: Extract) -> DataFrame:
     """The values that hold a hundredth or more of a join column."""
     return find_frequent_values(read_tables(spark, extract, JOIN_COLUMNS), JOIN_COLUMNS)
+
+
+def silent_attendance_changes(spark: SparkSession, extract: Extract) -> DataFrame:
+    """The attendance rows that were deleted, or edited with no new time, between two extracts."""
+    tables = read_tables(spark, extract, ["student_attendance_later", "student_attendance"])
+    return find_silent_changes(*tables.values(), key="att_oid", stamp="att_last_modified")
+
+
+SILENT_ATTENDANCE_CHANGES_SQL = """
+WITH earlier AS (SELECT DISTINCT * FROM student_attendance),
+later AS (SELECT DISTINCT * FROM student_attendance_later)
+SELECT att_oid, 'removed' AS change, NULL AS changed_columns
+FROM earlier ANTI JOIN later USING (att_oid)
+UNION ALL
+SELECT att_oid, 'changed', array_to_string(
+    [name FOR name IN json_keys(was) IF (was ->> name) IS DISTINCT FROM (became ->> name)], ','
+)
+FROM (
+    SELECT att_oid, to_json(earlier) AS was, to_json(later) AS became
+    FROM earlier JOIN later USING (att_oid)
+    WHERE earlier.att_last_modified IS NOT DISTINCT FROM later.att_last_modified
+)
+WHERE was::VARCHAR <> became::VARCHAR
+"""

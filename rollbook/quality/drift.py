@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.names import as_column, canonical_names
 from rollbook.functions.structs import row_digest
+from rollbook.operators.changes import compare_rows
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.shape import EXACT, normalize_collation
 from rollbook.quality.profiles import Tables, column_totals, per_table
 from rollbook.replication.dictionary import DataDictionary, column_rules
+from rollbook.scratch import materialize
 
 
 def compare_with_dictionary(tables: Tables, dictionary: DataDictionary) -> DataFrame:
@@ -37,11 +40,6 @@ def reconcile(source: DataFrame, replica: DataFrame, key: str, by: str) -> DataF
     All columns are compared exactly, through a digest, so that only a few bytes of each row are
     shuffled. Where the two disagree on `by`, the source's value counts.
     """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        summary = F.struct(as_column(by).alias("group"), row_digest(source.schema).alias("digest"))
-        return normalize_collation(rows, EXACT).select(as_column(key), summary.alias(name))
-
     old, new = F.col("_source"), F.col("_replica")
     outcomes = {
         "n_equal": old == new,
@@ -50,13 +48,40 @@ def reconcile(source: DataFrame, replica: DataFrame, key: str, by: str) -> DataF
         "n_extra": old.isNull(),
     }
     return (
-        side(source, "_source")
-        .unionByName(side(replica, "_replica"), allowMissingColumns=True)
-        .groupBy(as_column(key))
-        .agg(F.max(old).alias("_source"), F.max(new).alias("_replica"))
-        .groupBy(F.coalesce(old, new)["group"].alias(by))
+        _summaries_by_key(source, replica, key, by)
+        .groupBy(F.coalesce(old, new)["value"].alias(by))
         .agg(
             *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()),
             F.bool_and(old.eqNullSafe(new)).alias("in_sync"),
         )
     )
+
+
+def find_silent_changes(source: DataFrame, replica: DataFrame, key: str, stamp: str) -> DataFrame:
+    """The keys that the source deleted, or edited without touching their modified time `stamp`.
+
+    A refresh that goes by that time never sees these. `change` is `removed` or `changed`, and
+    `changed_columns` names what was edited. Values are compared exactly, and rows with one key
+    count as copies. Digests find the keys, so only their rows are shuffled whole.
+    """
+    now, before = F.col("_source"), F.col("_replica")
+    edited = now["value"].eqNullSafe(before["value"]) & (now["digest"] != before["digest"])
+    summaries = _summaries_by_key(source, replica, key, stamp)
+    keys = materialize(summaries.where(now.isNull() | edited).select(as_column(key)), "silent")
+    old, new = (lookup_join(rows, keys, [key], "left_semi") for rows in (replica, source))
+    return compare_rows(old, new, key).select(as_column(key), "change", "changed_columns")
+
+
+def _summaries_by_key(source: DataFrame, replica: DataFrame, key: str, column: str) -> DataFrame:
+    """Each key's `_source` and `_replica`: the `value` of `column` and the row's `digest`."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        parts = as_column(column).alias("value"), row_digest(source.schema).alias("digest")
+        return normalize_collation(rows, EXACT).select(as_column(key), F.struct(*parts).alias(name))
+
+    return (
+        side(source, "_source")
+        .unionByName(side(replica, "_replica"), allowMissingColumns=True)
+        .groupBy(as_column(key))
+        .agg(F.max("_source").alias("_source"), F.max("_replica").alias("_replica"))
+    )
