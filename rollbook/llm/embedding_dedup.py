@@ -8,6 +8,10 @@ A fixed window would lose links wherever vectors crowd together. So the window r
 least to the start of the vector's run: the stretch of vectors that agree in the leading bits. Two
 vectors at an angle t share a run with probability (1 - t / pi) ** bits, whatever the other vectors
 are, and that fixes the number of passes.
+
+Neighbours first compare sketches, their hashes of the first few passes. A vector is sent only where
+it has a neighbour with a close sketch, so what a pass shuffles for all other vectors does not grow
+with their dimension.
 """
 
 import math
@@ -24,10 +28,11 @@ from rollbook.llm.columns import digest
 from rollbook.llm.links import (
     LINKS,
     attach_groups,
-    compare_in_tiles,
+    compare_seated,
     copy_counts,
     group_nodes,
     roles,
+    seat_in_tiles,
     summarise_links,
 )
 from rollbook.operators.joins import lookup_join
@@ -35,6 +40,9 @@ from rollbook.operators.ordering import number_rows
 from rollbook.scratch import frees_scratch, materialize
 
 _KEY_BITS = 48
+_SKETCH_KEYS = 5
+# The part of the allowed misses that goes to the sketches. The rest goes to the passes.
+_SKETCH_MISS_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -63,8 +71,23 @@ class ProjectionSearch:
         return min(max(n_vectors // self.run_size, 1).bit_length(), _KEY_BITS)
 
     def n_passes(self, run_bits: int) -> int:
-        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** run_bits
-        return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
+        allowed = (1 - self.recall) * (1 - _SKETCH_MISS_SHARE)
+        missed = 1 - (1 - self._flip_chance) ** run_bits
+        return math.ceil(math.log(allowed, missed)) if missed else 1
+
+    def max_flips(self, sketch_bits: int) -> int:
+        """In how many bits two sketches may differ and still have their vectors compared."""
+        allowed, flip = (1 - self.recall) * _SKETCH_MISS_SHARE, self._flip_chance
+        for n in range(sketch_bits, 0, -1):
+            allowed -= math.comb(sketch_bits, n) * flip**n * (1 - flip) ** (sketch_bits - n)
+            if allowed < 0:
+                return n
+        return 0
+
+    @property
+    def _flip_chance(self) -> float:
+        """How likely a pair at the threshold is to differ in any one bit of its hashes."""
+        return math.acos(self.threshold) / math.pi
 
 
 def group_similar_vectors(
@@ -92,7 +115,8 @@ def group_similar_vectors(
 @frees_scratch
 def _groups(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     run_bits = search.run_bits(vectors.count())
-    keys = _sort_keys(F.col("embedding"), search.n_passes(run_bits), search.seed)
+    n_passes = search.n_passes(run_bits)
+    keys = _sort_keys(F.col("embedding"), n_passes, search.seed)
     distinct = vectors.groupBy("node", "embedding").agg(*copy_counts("vec_id"))
     nodes = materialize(distinct.withColumn("keys", keys), "vectors")
 
@@ -104,10 +128,11 @@ def _groups(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     )
     ranked = number_rows(entries, ["pass", "dimension", "key", "node"], name="rank")
     members, probes = _windows(ranked.withColumn("run", run_of(F.col("key"))), search)
+    seats = _screen(seat_in_tiles(members, probes), nodes, min(n_passes, _SKETCH_KEYS), search)
     payload = nodes.select("node", "copies", "embedding", F.transform("keys", run_of).alias("runs"))
     compare = partial(_compare, threshold=search.threshold)
     found = materialize(
-        compare_in_tiles(members, probes, payload, compare, f"{LINKS}, is_pair boolean"), "links"
+        compare_seated(seats, payload, compare, f"{LINKS}, is_pair boolean"), "links"
     )
     links = found.where(~F.col("is_pair")).unionByName(found.where("is_pair").distinct())
     return group_nodes(nodes.select("node", "first_id", "copies"), links)
@@ -155,6 +180,23 @@ def _windows(ranked: DataFrame, search: ProjectionSearch) -> tuple[DataFrame, Da
     return ranked.select(block(own), "node"), visits.select(block(F.col("visited")), lane, "node")
 
 
+def _screen(seats: DataFrame, nodes: DataFrame, n_keys: int, search: ProjectionSearch) -> DataFrame:
+    """The seats of the vectors that may have a link in their tile, going by `n_keys` sort keys."""
+    sketches = nodes.select("node", F.slice("keys", 1, n_keys).alias("sketch"))
+    screen = partial(_with_close_sketch, max_flips=search.max_flips(n_keys * _KEY_BITS))
+    return materialize(compare_seated(seats, sketches, screen, seats.schema), "seats")
+
+
+def _with_close_sketch(tile: pa.Table, max_flips: int) -> pa.Table:
+    probes, members = roles(tile)
+    keys = tile["sketch"].combine_chunks().flatten().to_numpy()
+    signs = np.unpackbits(keys.view(np.uint8)).reshape(len(tile), -1).astype(np.float32) * 2 - 1
+    close = signs[probes] @ signs[members].T >= signs.shape[1] - 2 * max_flips
+    close &= probes[:, None] != members
+    kept = np.union1d(probes[close.any(axis=1)], members[close.any(axis=0)])
+    return tile.drop_columns("sketch").take(kept)
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """The links of a tile, in a form that counts each once over all passes.
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.llm.columns import attach
 from rollbook.llm.memory import call_and_release
@@ -38,15 +39,29 @@ def compare_in_tiles(
 
     A tile has one row per node, with `block`, `is_member`, `is_probe` and the columns of `nodes`.
     """
+    return compare_seated(seat_in_tiles(members, probes), nodes, compare, schema)
+
+
+def seat_in_tiles(members: DataFrame, probes: DataFrame) -> DataFrame:
+    """A row for each `node` of each tile (block, lane), with `is_member` and `is_probe`."""
     lanes = probes.select("block", "lane").distinct()
     hosts = lookup_join(lanes, members.select("block", "node"), ["block"], "inner")
     guests = probes.select("block", "lane", "node")
-    seats = (
+    return (
         hosts.withColumn("hosts", F.lit(True))
         .unionByName(guests.withColumn("hosts", F.lit(False)))
         .groupBy("block", "lane", "node")
         .agg(F.max("hosts").alias("is_member"), F.max(~F.col("hosts")).alias("is_probe"))
     )
+
+
+def compare_seated(
+    seats: DataFrame,
+    nodes: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Give the `seats` the columns of their `nodes`, and call `compare` on each tile."""
     tiles = seats.join(nodes, "node").groupBy("block", "lane")
     return tiles.applyInArrow(lambda tile: call_and_release(compare, tile), schema)
 

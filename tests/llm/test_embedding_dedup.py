@@ -52,6 +52,14 @@ def test_pairs_at_the_threshold_are_found_at_the_promised_rate_and_none_below_it
     assert max(n_links for n_links, _ in found.values()) == 1
 
 
+def test_sketches_let_links_through_and_hold_strangers_back():
+    rng = np.random.default_rng(3)
+    limit = ProjectionSearch().max_flips(240)
+    linked, unrelated = rng.binomial(240, [[math.acos(0.9) / math.pi], [0.5]], (2, 10**5))
+    assert linked.max() <= limit < unrelated.min()
+    assert ProjectionSearch(threshold=1).max_flips(240) == 0
+
+
 def test_odd_vectors_ids_and_columns(frame):
     unusable = [None, [], [0.0, 0.0], [1.0, None, 2.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     linked = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300]), (21, [1e-300, 2e-300])]
