@@ -26,6 +26,7 @@ _WITHOUT_SETTINGS = (
     reports.student_contact_lists,
     persons.display_name_matches,
     persons.duplicate_person_clusters,
+    persons.duplicate_proposal_accuracy,
     persons.match_similar_persons,
     persons.person_refresh_diff,
     persons.resolve_merged_persons,
@@ -37,6 +38,7 @@ _WITHOUT_SETTINGS = (
     quality.key_integrity,
     quality.orphan_references,
     quality.profile_text_columns,
+    quality.silent_attendance_changes,
     quality.spelling_variants,
     replicas.typed_custom_fields,
 )

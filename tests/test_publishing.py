@@ -17,9 +17,11 @@ NEED_THE_SOURCE = {
     "attendance_rates",
     "consecutive_absence_runs",
     "dictionary_drift",
+    "duplicate_proposal_accuracy",
     "frequent_join_values",
     "person_refresh_diff",
     "profile_text_columns",
+    "silent_attendance_changes",
     "typed_custom_fields",
 }
 FROM_REPLICAS = sorted(REPORTS.keys() - NEED_THE_SOURCE)
