@@ -13,6 +13,12 @@ from rollbook.operators.updates import (
 from rollbook.session import temporary_settings
 from tests.helpers import bag, plan_of, rows
 
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def test_a_key_with_a_null_part_matches_nothing(frame):
     left = frame("a string, b int", ("x", 1), ("X", 1), ("x", None), (None, None))
@@ -40,18 +46,25 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string")
     facts = spark.range(90_000, numPartitions=8).select(key.alias("k"), F.rand(1).alias("payload"))
     lookup = spark.range(1_000).groupBy(F.col("id").cast("string").alias("k")).count()
-    thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with temporary_settings(spark, thresholds):
+    with temporary_settings(spark, SMALL_SKEW_LIMITS):
         plain, splittable = facts.join(lookup, "k", "left"), lookup_join(facts, lookup, ["k"])
         assert rows(splittable) == rows(plain)
     assert "skew=true" in plan_of(splittable)
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_flood_of_null_keys_is_split_like_any_hot_key(spark, how):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    facts = spark.range(90_000, numPartitions=8).select(key.alias("k"), F.rand(1).alias("payload"))
+    lookup = spark.range(1_000).groupBy(F.col("id").alias("k")).count()
+    with temporary_settings(spark, SMALL_SKEW_LIMITS):
+        joined = lookup_join(facts, lookup, ["k"], how)
+        assert rows(joined) == rows(facts.join(lookup, "k", how))
+    assert "skew=true" in plan_of(joined)
+
+
 def test_update_needs_every_lookup_and_copies_nulls(frame):
     target = frame(
         "id int, p string, `Last name` string collate UTF8_LCASE, s string, code string, run int",
