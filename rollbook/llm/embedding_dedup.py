@@ -32,7 +32,6 @@ from rollbook.llm.links import (
     copy_counts,
     group_nodes,
     roles,
-    seat_in_tiles,
     summarise_links,
 )
 from rollbook.operators.joins import lookup_join
@@ -123,12 +122,13 @@ def _groups(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     def run_of(key: Column) -> Column:
         return F.shiftright(key, _KEY_BITS - run_bits)
 
-    entries = nodes.select(
-        "node", F.size("embedding").alias("dimension"), F.posexplode("keys").alias("pass", "key")
-    )
+    # The passes know a vector by its number, which compresses far better than its digest.
+    hashed = nodes.select("node", F.size("embedding"), "keys").toDF("digest", "dimension", "keys")
+    numbered = number_rows(hashed, ["digest"], name="node")
+    entries = numbered.select("node", "dimension", F.posexplode("keys").alias("pass", "key"))
     ranked = number_rows(entries, ["pass", "dimension", "key", "node"], name="rank")
-    members, probes = _windows(ranked.withColumn("run", run_of(F.col("key"))), search)
-    seats = _screen(seat_in_tiles(members, probes), nodes, min(n_passes, _SKETCH_KEYS), search)
+    seats = _seats(ranked.withColumn("run", run_of(F.col("key"))), search)
+    seats = _screen(seats, numbered, min(n_passes, _SKETCH_KEYS), search)
     payload = nodes.select("node", "copies", "embedding", F.transform("keys", run_of).alias("runs"))
     compare = partial(_compare, threshold=search.threshold)
     found = materialize(
@@ -159,8 +159,12 @@ def _sort_keys(embedding: Column, n_passes: int, seed: int) -> Column:
     return project(embedding)
 
 
-def _windows(ranked: DataFrame, search: ProjectionSearch) -> tuple[DataFrame, DataFrame]:
-    """The block of which each entry is a member, and the blocks that it probes."""
+def _seats(ranked: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Seat each entry as a member of its own block, and as a probe of every block in its window.
+
+    The runs and the extra lanes are far fewer than the entries. They are written down, so that
+    Spark knows their sizes and shuffles the entries only if they are too large to broadcast.
+    """
 
     def block_number(rank: Column) -> Column:
         return F.floor(rank / search.block_size)
@@ -169,22 +173,32 @@ def _windows(ranked: DataFrame, search: ProjectionSearch) -> tuple[DataFrame, Da
         return F.struct("pass", "dimension", number.alias("number")).alias("block")
 
     run = ["pass", "dimension", "run"]
-    starts = ranked.groupBy(run).agg(F.min("rank").alias("run_start"))
-    own = block_number(F.col("rank"))
+    starts = materialize(ranked.groupBy(run).agg(F.min("rank").alias("run_start")), "runs")
+    own, visited = block_number(F.col("rank")), F.col("visited")
     first = block_number(F.least("run_start", F.col("rank") - search.window))
     visits = lookup_join(ranked, starts, run, "inner").withColumn(
         "visited", F.explode(F.sequence(first, own))
     )
     # A block's own vectors share a lane with those of the next. Each later block has its own.
-    lane = F.greatest(own - F.col("visited") - 1, F.lit(0)).alias("lane")
-    return ranked.select(block(own), "node"), visits.select(block(F.col("visited")), lane, "node")
+    lane = F.greatest(own - visited - 1, F.lit(0)).alias("lane")
+    probes = visits.select(block(visited), lane, "node", (visited == own).alias("is_member"))
+    extra_lanes = materialize(probes.where("lane > 0").select("block", "lane").distinct(), "lanes")
+    hosts = lookup_join(ranked.select(block(own), "node"), extra_lanes, ["block"], "inner")
+    return probes.withColumn("is_probe", F.lit(True)).unionByName(
+        hosts.withColumns({"is_member": F.lit(True), "is_probe": F.lit(False)})
+    )
 
 
 def _screen(seats: DataFrame, nodes: DataFrame, n_keys: int, search: ProjectionSearch) -> DataFrame:
-    """The seats of the vectors that may have a link in their tile, going by `n_keys` sort keys."""
+    """The seats of the vectors that may have a link in their tile, going by `n_keys` sort keys.
+
+    In these seats `node` is the vector's digest again.
+    """
     sketches = nodes.select("node", F.slice("keys", 1, n_keys).alias("sketch"))
     screen = partial(_with_close_sketch, max_flips=search.max_flips(n_keys * _KEY_BITS))
-    return materialize(compare_seated(seats, sketches, screen, seats.schema), "seats")
+    close = compare_seated(seats, sketches, screen, seats.schema)
+    named = close.join(nodes.select("node", "digest"), "node").drop("node")
+    return materialize(named.withColumnRenamed("digest", "node"), "seats")
 
 
 def _with_close_sketch(tile: pa.Table, max_flips: int) -> pa.Table:
