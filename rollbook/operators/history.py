@@ -70,12 +70,16 @@ def as_of_join(
     timeline = rows.unionByName(placed, allowMissingColumns=True)
     is_row = F.col("_event").isNull()
     events_first = [row_time, is_row, F.col("_event")[tiebreak]]
+    # Sorting by the other columns too puts copies side by side, so they need no hash table.
+    others = rows.drop(*places).columns
+    compared = [row_time, *others, "_event"]
+    is_copy = F.struct(*map(as_column, compared)).eqNullSafe(F.col("_previous"))
     return (
-        OrderedGroups.of(timeline, list(on), events_first, distinct=True)
-        .with_columns(event=last_filled("_event"))
+        OrderedGroups.of(timeline, list(on), [*events_first, *others])
+        .with_columns(event=last_filled("_event"), _previous=previous_row(*compared))
         .rows()
-        .where(is_row)
-        .drop("_event")
+        .where(is_row & ~is_copy)
+        .drop("_event", "_previous")
     )
 
 

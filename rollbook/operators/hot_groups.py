@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import as_column
-from rollbook.session import shuffle_partitions
+from rollbook.operators.spread import Spread
 
 HOT_GROUP = "_hot_group"
 
@@ -26,8 +26,8 @@ class Split(NamedTuple):
     hot: DataFrame | None
 
 
-def split_hot_groups(df: DataFrame, keys: Sequence[str]) -> Split:
-    """Set apart the rows of groups that would fill half of a shuffle partition or more.
+def split_hot_groups(df: DataFrame, keys: Sequence[str], spread: Spread | None = None) -> Split:
+    """Set apart the rows of groups that would fill half a task of the table's `spread` or more.
 
     Hot rows gain the column `HOT_GROUP`, which numbers their groups. Without keys the whole table
     is one hot group. Sizes are estimated from a sample, which only decides the route that a group
@@ -36,7 +36,7 @@ def split_hot_groups(df: DataFrame, keys: Sequence[str]) -> Split:
     if not keys:
         return Split(None, df.withColumn(HOT_GROUP, F.lit(0)))
     keyed = df.withColumn("_key", F.struct(*map(as_column, keys)))
-    hot_keys = _find_hot_keys(keyed.select("_key"))
+    hot_keys = _find_hot_keys(keyed.select("_key"), spread or Spread.of(df))
     if hot_keys is None:
         return Split(df, None)
     return Split(
@@ -45,13 +45,12 @@ def split_hot_groups(df: DataFrame, keys: Sequence[str]) -> Split:
     )
 
 
-def _find_hot_keys(keys: DataFrame) -> DataFrame | None:
-    """The numbered hot keys. By their size, there are at most about two per shuffle partition."""
+def _find_hot_keys(keys: DataFrame, spread: Spread) -> DataFrame | None:
+    """The numbered hot keys. By their size, there are at most about two per task."""
     spark = keys.sparkSession
-    n_rows = keys.count()
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    hot_rows = max(min_rows, n_rows / shuffle_partitions(spark) / 2, 1)
-    if n_rows < hot_rows:
+    hot_rows = max(min_rows, spread.n_rows / spread.n_tasks / 2, 1)
+    if spread.n_rows < hot_rows:
         return None
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / hot_rows)
     sizes = keys.sample(fraction=fraction, seed=0).groupBy("_key").count()

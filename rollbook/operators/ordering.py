@@ -4,8 +4,9 @@ Spark gives each window partition to one task. That is right for ordinary groups
 route here too. A hot group is instead sorted across many tasks, into slices. Each slice is worked
 on by itself, and a one-row summary of it carries what the other slices need to know.
 
-Slices are contiguous in sort order, so there are at most as many (group, slice) pairs as shuffle
-partitions plus hot groups. That bounds every summary that is broadcast below.
+On both routes the number of tasks follows the number of rows, which bounds the memory of a task.
+Slices are contiguous in sort order, so there are at most as many (group, slice) pairs as tasks
+plus hot groups. That bounds every summary that is broadcast below.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from rollbook.frames import union_all
 from rollbook.functions.names import as_column
 from rollbook.operators.hot_groups import HOT_GROUP, split_hot_groups
+from rollbook.operators.spread import Spread
 from rollbook.scratch import materialize
 
 _SLICE = "_slice"
@@ -121,32 +123,31 @@ class OrderedGroups:
     ordinary: DataFrame | None
     sliced: DataFrame | None
     window: WindowSpec
+    spread: Spread
 
     @classmethod
     def of(
-        cls,
-        df: DataFrame,
-        keys: Sequence[str],
-        order_by: Sequence[Column | str],
-        distinct: bool = False,
+        cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
     ) -> OrderedGroups:
-        """Group and order `df`. With `distinct`, repeated rows count once."""
+        """Group and order `df`."""
         grouping = [as_column(key) for key in keys]
         order = [as_column(column) for column in order_by]
-        ordinary, hot = split_hot_groups(df, keys)
-        if ordinary is not None and distinct:
-            # Copies share a group, so the shuffle for the window also brings them together.
-            ordinary = ordinary.repartition(*grouping).distinct()
+        spread = Spread.of(df)
+        ordinary, hot = split_hot_groups(df, keys, spread)
+        if ordinary is not None:
+            ordinary = spread.by_key(ordinary, grouping)
         if hot is not None:
-            hot = _sort_into_slices(hot.distinct() if distinct else hot, order)
-        return cls(ordinary, hot, Window.partitionBy(*grouping).orderBy(*order))
+            hot = _sort_into_slices(hot, order, spread)
+        return cls(ordinary, hot, Window.partitionBy(*grouping).orderBy(*order), spread)
 
     def where(self, condition: Column) -> OrderedGroups:
         return self._map(lambda df: df.where(condition), lambda df: df.where(condition))
 
     def with_columns(self, **values: WindowValue) -> OrderedGroups:
         whole = {name: value.within(self.window) for name, value in values.items()}
-        return self._map(lambda df: df.withColumns(whole), lambda df: _add_by_slice(df, values))
+        return self._map(
+            lambda df: df.withColumns(whole), lambda df: _add_by_slice(df, values, self.spread)
+        )
 
     def rows(self) -> DataFrame:
         parts = [part for part in (self.ordinary, self.sliced) if part is not None]
@@ -157,17 +158,18 @@ class OrderedGroups:
             None if self.ordinary is None else on_ordinary(self.ordinary),
             None if self.sliced is None else on_sliced(self.sliced),
             self.window,
+            self.spread,
         )
 
 
-def _sort_into_slices(hot: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _sort_into_slices(hot: DataFrame, order: Sequence[Column], spread: Spread) -> DataFrame:
     """Sort across tasks, and label each row with its slice and a position that counts up in it.
 
     Ties are broken by the partition that a row came from, which lets even a flood of identical
     rows spread out. The labels are written down because a second sort might cut elsewhere.
     """
     marked = hot.withColumn("_origin", F.spark_partition_id())
-    ordered = marked.orderBy(HOT_GROUP, *order, "_origin").drop("_origin")
+    ordered = spread.in_order(marked, [HOT_GROUP, *order, "_origin"]).drop("_origin")
     labels = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(labels), "slices")
 
@@ -186,7 +188,7 @@ def _number_sliced(sliced: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _add_by_slice(sliced: DataFrame, values: dict[str, WindowValue]) -> DataFrame:
+def _add_by_slice(sliced: DataFrame, values: dict[str, WindowValue], spread: Spread) -> DataFrame:
     summaries = sliced.groupBy(_SLICE_KEY).agg(
         *(value.summary.alias(name) for name, value in values.items())
     )
@@ -199,7 +201,8 @@ def _add_by_slice(sliced: DataFrame, values: dict[str, WindowValue]) -> DataFram
         name: value.combine(value.within(in_slice), F.col("_carried")[name])
         for name, value in values.items()
     }
-    return sliced.join(F.broadcast(carried), _SLICE_KEY).withColumns(columns).drop("_carried")
+    apart = spread.by_number(sliced, _SLICE)
+    return apart.join(F.broadcast(carried), _SLICE_KEY).withColumns(columns).drop("_carried")
 
 
 def _slices_in_order() -> WindowSpec:
